@@ -46,7 +46,7 @@ def with_distance_speed(df: DataFrame) -> DataFrame:
     )
 
 
-def live_documents(trips: DataFrame) -> DataFrame:
+def live_documents(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Search documents for the live index, 17 columns in index order.
 
     Times are truncated to dates after the calendar parts are taken from them,
@@ -60,7 +60,7 @@ def live_documents(trips: DataFrame) -> DataFrame:
             "pickup_location": geo_point(F.col("pickup_longitude"), F.col("pickup_latitude")),
             "dropoff_location": geo_point(F.col("dropoff_longitude"), F.col("dropoff_latitude")),
         }
-    ).select(*LIVE_DOCUMENT_COLUMNS)
+    ).select(*LIVE_DOCUMENT_COLUMNS, *keep)
 
 
 def batch_documents(trips: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def upsert_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     existing = _table(spark, tables_dir, "indexed_trips")
     fresh = enrich.live_documents(_table(spark, tables_dir, "trips")).filter(F.col("id").isNotNull())
     fresh = fresh.withColumn("indexed_at", F.current_timestamp())
-    return search.merge_documents(existing, fresh, ["indexed_at"], ["indexed_at"])
+    return search.merge_documents(existing, fresh, ["indexed_at"], ["indexed_at"], existing.columns)
 
 
 def sql_trip_functions(spark: SparkSession, tables_dir: str) -> DataFrame:

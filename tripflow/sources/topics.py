@@ -34,6 +34,16 @@ def read_topic(
     return reader.load().select(*MESSAGE_SCHEMA.fieldNames())
 
 
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream reads folders; a single landed file is read as its folder filtered to that name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None
+
+
 def read_landed_topic(
     spark: SparkSession,
     path: str,
@@ -50,7 +60,10 @@ def read_landed_topic(
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = reader.parquet(path)
+        folder, name = _stream_location(spark, path)
+        if name is not None:
+            reader = reader.option("pathGlobFilter", name)
+        df = reader.parquet(folder)
     else:
         df = spark.read.parquet(path)
     df = df.select(*MESSAGE_SCHEMA.fieldNames())
