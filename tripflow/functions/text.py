@@ -20,8 +20,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
+# Blanks ignored around numbers: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def _strip_whitespace(s: Column) -> Column:
-    return F.regexp_replace(s, r"^\s+|\s+$", "")
+    return F.btrim(s, F.lit(WHITESPACE))
 
 
 def trim_spaces(s: Column) -> Column:

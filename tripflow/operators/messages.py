@@ -65,8 +65,7 @@ def late_message_report(messages: DataFrame, late_after_s: int = LATE_AFTER_S) -
     )
     lag_us = F.unix_micros("timestamp") - F.unix_micros(F.col("_event"))
     return (
-        distinct_deliveries(messages)
-        .select("topic", "timestamp", event.alias("_event"))
+        distinct_deliveries(messages.select("topic", "partition", "offset", "timestamp", event.alias("_event")))
         .filter(F.col("_event").isNotNull())
         .groupBy("topic", F.to_date("_event").alias("event_date"))
         .agg(
@@ -91,7 +90,9 @@ def top_terminals(messages: DataFrame, k: int = 10) -> DataFrame:
     The share's denominator is a scalar subquery over the same messages, and the
     ranking keeps only ``k`` rows per task before a single small merge.
     """
-    distinct = distinct_deliveries(messages).select(F.col("key").cast("string").alias("key"))
+    distinct = distinct_deliveries(messages.select("topic", "partition", "offset", "key")).select(
+        F.col("key").cast("string").alias("key")
+    )
     total = distinct.agg(F.count(F.lit(1)))
     top = (
         distinct.filter(F.col("key").isNotNull())
@@ -121,8 +122,8 @@ def pending_messages(messages: DataFrame, checkpoints: DataFrame, query_name: st
     committed = checkpoints.filter((F.col("query_name") == query_name) & (F.col("topic") == topic)).select(
         "partition", "committed_offset"
     )
-    msgs = distinct_deliveries(messages.filter(F.col("topic") == topic))
-    return (
+    msgs = messages.filter(F.col("topic") == topic)
+    pending = (
         msgs.join(committed, "partition", "left")
         .filter(F.col("committed_offset").isNull() | (F.col("offset") > F.col("committed_offset")))
         .select(
@@ -134,6 +135,7 @@ def pending_messages(messages: DataFrame, checkpoints: DataFrame, query_name: st
             "timestamp",
         )
     )
+    return distinct_deliveries(pending)
 
 
 QUARANTINE_REASONS = ["null_value", "field_count", "bad_id", "bad_number", "bad_time"]
@@ -146,8 +148,8 @@ def quarantine_decisions(messages: DataFrame) -> DataFrame:
     carriage return is removed; an id that is empty or the header's 'id'; a number
     that does not parse; a time that does not parse.  NaN coordinates pass.
     """
-    decoded = distinct_deliveries(messages, ("partition", "offset")).select(
-        "partition", "offset", F.col("value").cast("string").alias("value")
+    decoded = distinct_deliveries(
+        messages.select("partition", "offset", F.col("value").cast("string").alias("value"))
     )
     v = F.col("value")
     trimmed = F.regexp_replace(v, "\r$", "")

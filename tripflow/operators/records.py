@@ -34,14 +34,17 @@ def decode_messages(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_deliveries(df: DataFrame, keys: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+def distinct_deliveries(df: DataFrame) -> DataFrame:
     """One row per message position: a message delivered twice is counted once.
 
-    Copies of one position are identical rows, so any copy may be kept.  The
-    de-duplication is an aggregate that combines map-side, so a heavily repeated
-    position costs no more than a single row after the first stage.
+    Copies of one (topic, partition, offset) are identical rows, so after the
+    caller has projected the columns it needs (positions and values derived from
+    the message), a whole-row ``distinct`` keeps exactly one copy per position.
+    It runs as a hash aggregate keyed on those columns that combines copies
+    map-side, never as a sort of the raw log; project before calling it so only
+    small columns cross the shuffle.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def _field(tokens: Column, position: int) -> Column:

@@ -34,8 +34,12 @@ def weekday_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Labelled messages are counted once per message position, parsed, and rolled
     up by pickup weekday (Sunday = 1) and hour.
     """
-    msgs = records.distinct_deliveries(_messages(spark, tables_dir, LABELLED_TOPIC), ("partition", "offset"))
-    return rollups.weekday_hour_summary(records.parse_messages(msgs, LABELLED))
+    parsed = records.parse_messages(_messages(spark, tables_dir, LABELLED_TOPIC), LABELLED)
+    needed = parsed.select(
+        "partition", "offset", "pickup_datetime", "trip_duration",
+        "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+    )
+    return rollups.weekday_hour_summary(records.distinct_deliveries(needed))
 
 
 WEEKDAY_HOUR_SUMMARY_SQL = f"""
@@ -178,6 +182,42 @@ WHERE c.committed_offset IS NULL OR m."offset" > c.committed_offset
 """
 
 
+def quarantine_bad_records(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Split labelled messages into accepted trips and quarantined records with their first failing check.
+
+    Accepted records are parsed and appended to a trip table (``out/trips``);
+    quarantined ones keep their raw text and reason (``out/quarantine``,
+    partitioned by reason); the counts per reason are written to
+    ``out/counts``.  The decisions are computed once and persisted for the
+    three outputs.  Returns every message position with its reason (NULL when
+    accepted), read back from the written outputs.
+    """
+    from pyspark import StorageLevel
+
+    from tripflow.session import run_dir
+
+    out = out or run_dir(spark, "quarantine_bad_records")
+    decided = msg_ops.quarantine_decisions(_messages(spark, tables_dir, LABELLED_TOPIC)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        decided.filter(F.col("reason").isNull()).select(*LABELLED.names).write.mode("overwrite").parquet(f"{out}/trips")
+        decided.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason").write.mode(
+            "overwrite"
+        ).partitionBy("reason").parquet(f"{out}/quarantine")
+        decided.groupBy("reason").agg(F.count(F.lit(1)).alias("messages")).write.mode("overwrite").parquet(
+            f"{out}/counts"
+        )
+        decided.filter(F.col("reason").isNull()).select(
+            "partition", "offset", "value", F.lit(None).cast("string").alias("reason")
+        ).write.mode("overwrite").parquet(f"{out}/accepted_positions")
+    finally:
+        decided.unpersist()
+    return spark.read.parquet(f"{out}/accepted_positions").unionByName(
+        spark.read.parquet(f"{out}/quarantine").select("partition", "offset", "value", "reason")
+    )
+
+
 QUARANTINE_DECISIONS_SQL = f"""
 WITH m AS (SELECT DISTINCT partition, "offset", decode(value) AS value FROM trip_messages WHERE topic = '{LABELLED_TOPIC}'),
 p AS (SELECT partition, "offset", value, len(string_split(regexp_replace(value, '\\r$', ''), ',')) AS n,

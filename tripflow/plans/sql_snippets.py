@@ -7,7 +7,7 @@ jobs compute with.
 
 from __future__ import annotations
 
-WS_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+WS_STRIP = "trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 DECIMAL_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 TIME_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
