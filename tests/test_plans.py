@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from tripflow.operators import records
+from tripflow.operators.enrich import live_documents
 from tripflow.plans import messages, scores, search, trip_tables
+from tripflow.schemas import LABELLED, PICKUP_ONLY, UNLABELLED
+from tripflow.sources import read_landed_topic
+from tripflow.sources.files import spread
 
 
 def _plan(df) -> str:
@@ -24,7 +29,7 @@ def test_no_python_evaluation(spark, small_dir, job):
 
 
 SHUFFLE_FREE = [
-    messages.parse_labelled_records, messages.decode_messages, trip_tables.enrich_both_ends,
+    messages.decode_messages, trip_tables.enrich_both_ends,
     trip_tables.haversine_distance, trip_tables.trip_features, scores.encode_calendar_records,
 ]
 
@@ -34,6 +39,21 @@ def test_parsing_and_enrichment_do_not_shuffle(spark, small_dir, job):
     assert "Exchange" not in _plan(job(spark, small_dir))
 
 
+@pytest.mark.parametrize("layout", [LABELLED, UNLABELLED, PICKUP_ONLY], ids=lambda l: l.name)
+def test_record_parsing_does_not_shuffle(spark, small_dir, layout):
+    msgs = read_landed_topic(spark, f"{small_dir}/trip_messages.parquet", "trips-labelled")
+    parsed = live_documents(records.parse_messages(msgs, LABELLED)) if layout is LABELLED else records.parse_messages(msgs, layout)
+    assert "Exchange" not in _plan(parsed)
+
+
+def test_spread_only_touches_inputs_with_few_splits(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+
+
 def test_topic_filter_and_columns_reach_the_scan(spark, small_dir):
     plan = _plan(messages.parse_pickup_fields(spark, small_dir))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,trips-labelled)]" in plan
