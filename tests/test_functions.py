@@ -238,3 +238,14 @@ def test_sql_functions_equal_column_functions(spark):
         assert r["s"] == r["k"]
     names = spark.sql("SELECT switch_tr(3) AS a, switch_day_func(3) AS b, switch_month(2) AS c, switch_tr(0) AS d").first()
     assert (names["a"], names["b"], names["c"], names["d"]) == ("Salı", "Salı", "Subat", None)
+
+
+def test_filter_threshold_and_project(spark):
+    from tripflow.operators.records import project
+    from tripflow.operators.scores import filter_threshold
+
+    df = spark.createDataFrame([(1, 800.0), (2, 700.0), (3, None), (4, float("nan")), (5, 10.0)], "i int, p double")
+    assert [r["i"] for r in filter_threshold(df, "p", ">", 700).collect()] == [1]
+    assert [r["i"] for r in filter_threshold(df, "p", "<", 700).collect()] == [5]
+    out = project(df, keep=["i", "p"], drop=["p"], rename={"i": "label"})
+    assert out.columns == ["label"]

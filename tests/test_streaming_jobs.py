@@ -87,3 +87,49 @@ def test_live_index_replay_adds_no_documents(spark, small_dir):
     jobs.live_index(stream, f"{run}/out", f"{run}/cp2", trigger=AVAILABLE_NOW)
     view = jobs.live_index_view(spark, f"{run}/out", spark.read.parquet(f"{small_dir}/indexed_trips.parquet"))
     assert view.count() == view.select("id").distinct().count()
+
+
+def _small_model(spark, small_dir):
+    from tripflow.models import duration
+    from tripflow.operators.enrich import trip_features
+
+    rows = duration.training_rows(trip_features(spark.read.parquet(f"{small_dir}/trips.parquet")))
+    return duration.fit_model(rows)
+
+
+def test_stream_scoring_equals_batch_scoring(spark, small_dir):
+    from tripflow.models import duration
+
+    model = _small_model(spark, small_dir)
+    run = tempfile.mkdtemp(prefix="tripflow-score-")
+    path = f"{small_dir}/trip_messages.parquet"
+    jobs.stream_score(read_landed_topic(spark, path, "trips-unlabelled", stream=True), model, f"{run}/out",
+                      f"{run}/cp", trigger=AVAILABLE_NOW)
+    streamed = spark.read.parquet(f"{run}/out").drop("batch_id")
+    batch_rows = jobs.feature_stream(read_landed_topic(spark, path, "trips-unlabelled")).filter(duration.features_valid())
+    batch = duration.score(model, batch_rows).select(*jobs.SCORED_COLUMNS)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
+
+
+def test_live_eta_routes_each_message_once_and_reports_drops(spark, small_dir):
+    from tripflow.models import duration
+
+    model = _small_model(spark, small_dir)
+    run = tempfile.mkdtemp(prefix="tripflow-eta-")
+    path = f"{small_dir}/trip_messages.parquet"
+    jobs.live_eta(read_landed_topic(spark, path, "trips-unlabelled", stream=True), model, f"{run}/out", f"{run}/cp",
+                  trigger=AVAILABLE_NOW)
+    routed = jobs.live_eta_view(spark, f"{run}/out")
+    assert routed.count() == routed.select("partition", "offset").distinct().count()
+    wrong = routed.filter(
+        ((F.col("prediction") > 700) & (F.col("topic") != "taxi-trip-dur-gt700"))
+        | ((F.col("prediction") <= 700) & (F.col("topic") != "taxi-trip-dur-lt700"))
+    )
+    assert wrong.count() == 0
+    feats = jobs.feature_stream(read_landed_topic(spark, path, "trips-unlabelled"))
+    dropped = jobs.live_eta_dropped(spark, f"{run}/out").agg(F.sum("dropped")).first()[0]
+    assert dropped == feats.filter(~duration.features_valid()).count()
+    assert routed.count() + dropped == feats.count()
+    values = routed.select("value").collect()
+    assert all(len(r["value"].split(",")) == 6 for r in values)

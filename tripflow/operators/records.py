@@ -152,3 +152,14 @@ def enrich_distance(df: DataFrame) -> DataFrame:
             F.col("pickup_longitude"), F.col("pickup_latitude"), F.col("dropoff_longitude"), F.col("dropoff_latitude")
         ),
     )
+
+
+def project(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
+            rename: dict[str, str] | None = None) -> DataFrame:
+    """Select, drop and rename columns in one projection (e.g. trip_duration -> label, vectors out before export)."""
+    out = df.select(*keep) if keep else df
+    if drop:
+        out = out.drop(*drop)
+    if rename:
+        out = out.withColumnsRenamed(rename)
+    return out

@@ -44,6 +44,18 @@ def long_trips(scored: DataFrame, threshold: float = ROUTING_THRESHOLD_S, predic
     return scored.filter(usable_prediction(p) & (p > F.lit(float(threshold))))
 
 
+def filter_threshold(df: DataFrame, column: str, op: str, value: float) -> DataFrame:
+    """Rows whose ``column`` is strictly above (``'>'``) or below (``'<'``) ``value``; NULL and NaN never pass."""
+    c = F.col(column)
+    if op == ">":
+        cond = c > F.lit(float(value))
+    elif op == "<":
+        cond = c < F.lit(float(value))
+    else:
+        raise ValueError("op must be '>' or '<'")
+    return df.filter(usable_prediction(c) & cond)
+
+
 def agreed_labels(trips: DataFrame, with_hour: bool = False) -> DataFrame:
     """One true duration per trip id, from rows with a known duration.
 

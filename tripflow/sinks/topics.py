@@ -50,3 +50,21 @@ def stream_to_topic(stream: DataFrame, servers: str, checkpoint: str, topic: str
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def kafka_publisher(servers: str, topic: str | None = None):
+    """A ``foreachBatch`` publisher sending ``key`` and ``value`` to Kafka (per-row ``topic`` when unset)."""
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        write_topic(df.select("key", "value", *(["topic"] if topic is None else [])), servers, topic)
+
+    return publish
+
+
+def landed_publisher(path: str, topic: str | None = None):
+    """A ``foreachBatch`` publisher writing to a landed topic folder, one folder per micro-batch."""
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        write_landed_topic(df, path, topic=topic, batch_id=batch_id)
+
+    return publish

@@ -26,6 +26,7 @@ from tripflow.operators import enrich, records, rollups, scores, search
 from tripflow.operators.enrich import trip_features
 from tripflow.schemas import FEATURES, LABELLED, LIVE_DOCUMENT_COLUMNS, MESSAGE_SCHEMA, PICKUP_ONLY, UNLABELLED
 from tripflow.sinks import write_landed_index, write_landed_topic
+from tripflow.sinks.topics import landed_publisher
 from tripflow.streaming.runner import Trigger, batch_writer, read_batches, run
 
 VERSION = ["timestamp", "partition", "offset"]
@@ -53,14 +54,16 @@ def live_document_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def live_index(messages: DataFrame, out: str, checkpoint: str, mapping: dict[str, str] | None = None,
-               trigger: Trigger = Trigger(processing_time="10 seconds"), dedupe: bool = True):
+               trigger: Trigger = Trigger(processing_time="10 seconds"), dedupe: bool = True, publish=None):
     """Index labelled messages as enriched documents, one per trip id, every 10 seconds.
 
     Each micro-batch keeps the newest document per trip id (greatest message
     timestamp, partition, offset) and writes it twice: to the document store
     (``out/docs``) that :func:`live_index_view` reads, and as JSON bodies
     conformed to the index mapping with the index's field names (``out/bodies``),
-    which is what the search index receives, keyed by trip id.
+    which is what the search index receives, keyed by trip id.  ``publish`` (for
+    example :func:`tripflow.sinks.index.index_publisher`) additionally sends the
+    conformed documents to a live search index.
     """
     write_docs = batch_writer(f"{out}/docs")
 
@@ -73,6 +76,8 @@ def live_index(messages: DataFrame, out: str, checkpoint: str, mapping: dict[str
             if mapping:
                 body = search.conform_to_mapping(body, mapping)
             write_landed_index(body, f"{out}/bodies", batch_id)
+            if publish is not None:
+                publish(body, batch_id)
         finally:
             newest.unpersist()
 
@@ -95,13 +100,14 @@ def calendar_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def calendar_relay(messages: DataFrame, out: str, checkpoint: str, topic: str = CALENDAR_TOPIC,
-                   trigger: Trigger = Trigger(), dedupe: bool = True):
-    """Relay labelled messages as calendar records to a second topic, message keys unchanged."""
+                   trigger: Trigger = Trigger(), dedupe: bool = True, publish=None):
+    """Relay labelled messages as calendar records to a second topic, message keys unchanged.
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        write_landed_topic(df, out, topic=topic, batch_id=batch_id)
-
-    return run(calendar_stream(messages, dedupe), on_batch, checkpoint, trigger)
+    Records go to the landed topic folder ``out``, or to ``publish`` (for example
+    :func:`tripflow.sinks.topics.kafka_publisher`) when one is given.
+    """
+    publish = publish or landed_publisher(out, topic)
+    return run(calendar_stream(messages, dedupe), publish, checkpoint, trigger)
 
 
 def calendar_relay_view(spark: SparkSession, out: str) -> DataFrame:
@@ -165,13 +171,16 @@ ROUTED_COLUMNS = ["partition", "offset", "id", "topic", "value", "prediction"]
 
 
 def live_eta(messages: DataFrame, model, out: str, checkpoint: str, trigger: Trigger = Trigger(),
-             ties: str = "short", dedupe: bool = True):
+             ties: str = "short", dedupe: bool = True, publish=None):
     """Score unlabelled messages and route each to the long-trip or short-trip topic at 700 seconds.
 
     Each micro-batch counts the messages dropped for invalid features (written
     to ``out/dropped``), scores the rest, and publishes every prediction in one
-    write to the topic chosen per row, keyed by trip id (``out/topics``).
+    write to the topic chosen per row, keyed by trip id (``out/topics``, or
+    ``publish`` such as :func:`tripflow.sinks.topics.kafka_publisher`).  The
+    model is loaded once by the caller and shipped with the plan.
     """
+    publish = publish or landed_publisher(f"{out}/topics")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -182,10 +191,9 @@ def live_eta(messages: DataFrame, model, out: str, checkpoint: str, trigger: Tri
             )
             scored = duration.score(model, df.filter(duration.features_valid()))
             routed = scores.route(scored, ties=ties).withColumn("value", records.encode_prediction(scored))
-            write_landed_topic(
+            publish(
                 routed.select(F.col("id").alias("key"), "value", "topic", "partition", "offset", "id", "prediction"),
-                f"{out}/topics",
-                batch_id=batch_id,
+                batch_id,
             )
         finally:
             df.unpersist()
