@@ -1,4 +1,4 @@
-"""Streaming jobs: results equal reference SQL over the same log, and a restarted query resumes cleanly."""
+"""Streaming jobs: results equal equivalent SQL over the same log, and a restarted query resumes cleanly."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_stream_matches_reference_sql(spark, request, which, job, sql):
+def test_stream_matches_equivalent_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
 

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that the tests compare jobs with.
+"""Building blocks of the equivalent SQL (DuckDB dialect) that the tests compare jobs with.
 
 The tables are registered as views under their own names.  Trip times are stored
 as UTC instants; ``timezone('UTC', …)`` turns them into the wall-clock times the
