@@ -75,7 +75,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("~nan",)
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (list, tuple)):

@@ -53,25 +53,34 @@ def partition_offset_audit(messages: DataFrame) -> DataFrame:
     )
 
 
-def late_message_report(messages: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
-    """Per topic and event date: messages, how many arrived over an hour late, and the largest lag.
+def _with_event(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct message positions with their event time and lag; rows without a readable event time dropped.
 
-    The event time is the dropoff time of labelled records and the pickup time of
-    unlabelled ones.
+    The event time is the dropoff time of labelled records and the pickup time
+    of unlabelled ones; the lag is the broker time minus the event time, in
+    microseconds.
     """
     tokens = F.split(F.col("value").cast("string"), ",", -1)
     event = F.when(F.col("topic") == LABELLED_TOPIC, parse_time(F.get(tokens, 3))).when(
         F.col("topic") == UNLABELLED_TOPIC, parse_time(F.get(tokens, 2))
     )
-    lag_us = F.unix_micros("timestamp") - F.unix_micros(F.col("_event"))
+    positions = distinct_deliveries(
+        messages.select("topic", "partition", "offset", "timestamp", *keep, event.alias("_event"))
+    )
+    return positions.filter(F.col("_event").isNotNull()).withColumn(
+        "_lag_us", F.unix_micros("timestamp") - F.unix_micros(F.col("_event"))
+    )
+
+
+def late_message_report(messages: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+    """Per topic and event date: messages, how many arrived over an hour late, and the largest lag."""
     return (
-        distinct_deliveries(messages.select("topic", "partition", "offset", "timestamp", event.alias("_event")))
-        .filter(F.col("_event").isNotNull())
+        _with_event(messages)
         .groupBy("topic", F.to_date("_event").alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.count_if(lag_us > late_after_s * 1_000_000).alias("late"),
-            F.max(lag_us).alias("_max_us"),
+            F.count_if(F.col("_lag_us") > late_after_s * 1_000_000).alias("late"),
+            F.max("_lag_us").alias("_max_us"),
         )
         .select(
             "topic",
@@ -83,6 +92,24 @@ def late_message_report(messages: DataFrame, late_after_s: int = LATE_AFTER_S) -
     )
 
 
+def late_share_by_terminal(messages: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+    """Per sending terminal: messages with a readable event time, how many arrived late, and the late share.
+
+    Event times are those of :func:`late_message_report`.  A terminal whose
+    messages are often late is buffering or has a wrong clock.  NULL keys form
+    one group.
+    """
+    return (
+        _with_event(messages.select("topic", "partition", "offset", "timestamp", "key", "value"), keep=("key",))
+        .groupBy(F.col("key").cast("string").alias("key"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("_lag_us") > late_after_s * 1_000_000).alias("late"),
+        )
+        .withColumn("late_share", F.col("late") / F.col("messages"))
+    )
+
+
 def top_terminals(messages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` keys sending most messages, ranked, with their share of all messages.
 

@@ -56,37 +56,39 @@ def filter_threshold(df: DataFrame, column: str, op: str, value: float) -> DataF
     return df.filter(usable_prediction(c) & cond)
 
 
-def agreed_labels(trips: DataFrame, with_hour: bool = False) -> DataFrame:
+def agreed_labels(trips: DataFrame, with_time: bool = False) -> DataFrame:
     """One true duration per trip id, from rows with a known duration.
 
-    Ids whose rows disagree on the duration (or, with ``with_hour``, on the pickup
-    time) are left out; exact repeats agree with themselves.  The result has one
-    row per id, so joining scores to it cannot multiply score rows.
+    Ids whose rows disagree on the duration (or, with ``with_time``, on the
+    pickup time) are left out; exact repeats agree with themselves.  With
+    ``with_time`` the agreed ``pickup_datetime`` is kept (NULL when every row
+    lacks it).  The result has one row per id, so joining scores to it cannot
+    multiply score rows.
     """
     rows = trips.filter(F.col("trip_duration").isNotNull() & F.col("id").isNotNull())
     aggs = [F.min("trip_duration").alias("_d0"), F.max("trip_duration").alias("label")]
-    if with_hour:
+    if with_time:
         aggs += [
-            F.min("pickup_datetime").alias("_p0"),
+            F.min("pickup_datetime").alias("pickup_datetime"),
             F.max("pickup_datetime").alias("_p1"),
             F.count_if(F.col("pickup_datetime").isNull()).alias("_pn"),
             F.count(F.lit(1)).alias("_n"),
         ]
     labels = rows.groupBy("id").agg(*aggs).filter(F.col("_d0") == F.col("label"))
-    if with_hour:
-        same_time = ((F.col("_pn") == 0) & (F.col("_p0") == F.col("_p1"))) | (F.col("_pn") == F.col("_n"))
-        labels = labels.filter(same_time).withColumn("pickup_hour", F.hour("_p0"))
-        return labels.select("id", "label", "pickup_hour")
+    if with_time:
+        p0, p1, pn, n = F.col("pickup_datetime"), F.col("_p1"), F.col("_pn"), F.col("_n")
+        labels = labels.filter(((pn == 0) & (p0 == p1)) | (pn == n))
+        return labels.select("id", "label", "pickup_datetime")
     return labels.select("id", "label")
 
 
-def scored_pairs(scores: DataFrame, trips: DataFrame, with_hour: bool = False) -> DataFrame:
+def scored_pairs(scores: DataFrame, trips: DataFrame, with_time: bool = False) -> DataFrame:
     """Distinct usable score rows joined to the agreed label of their trip id."""
     s = scores.dropDuplicates().filter(usable_prediction(F.col("prediction")))
-    return s.join(agreed_labels(trips, with_hour), "id", "inner")
+    return s.join(agreed_labels(trips, with_time), "id", "inner")
 
 
-def _errors(pairs: DataFrame, by: list[str], bias: bool = False) -> DataFrame:
+def _errors(pairs: DataFrame, by: list, bias: bool = False) -> DataFrame:
     err = F.col("prediction") - F.col("label")
     aggs = [
         F.count(F.lit(1)).alias("pairs"),
@@ -105,8 +107,19 @@ def evaluate_scores(scores: DataFrame, trips: DataFrame) -> DataFrame:
 
 def score_error_by_hour(scores: DataFrame, trips: DataFrame) -> DataFrame:
     """Score error and bias per model version and pickup hour of the trip."""
-    pairs = scored_pairs(scores, trips, with_hour=True).filter(F.col("pickup_hour").isNotNull())
-    return _errors(pairs, ["model_version", "pickup_hour"], bias=True)
+    pairs = scored_pairs(scores, trips, with_time=True).filter(F.col("pickup_datetime").isNotNull())
+    return _errors(pairs, ["model_version", F.hour("pickup_datetime").alias("pickup_hour")], bias=True)
+
+
+def score_drift_by_week(scores: DataFrame, trips: DataFrame) -> DataFrame:
+    """Score error and bias per model version and pickup week (weeks start on Monday).
+
+    Pairs are those of :func:`score_error_by_hour`; a model whose weekly error or
+    bias moves over the year is drifting.
+    """
+    pairs = scored_pairs(scores, trips, with_time=True).filter(F.col("pickup_datetime").isNotNull())
+    week = F.to_date(F.date_trunc("week", "pickup_datetime")).alias("week_start")
+    return _errors(pairs, ["model_version", week], bias=True)
 
 
 def prediction_messages(scores: DataFrame, trips: DataFrame) -> DataFrame:

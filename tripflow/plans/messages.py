@@ -157,6 +157,22 @@ FROM l GROUP BY 1, 2
 """
 
 
+def late_share_by_terminal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sending terminal: messages, late arrivals (over an hour after the trip time) and their share."""
+    return msg_ops.late_share_by_terminal(_spread_messages(spark, tables_dir))
+
+
+LATE_SHARE_BY_TERMINAL_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, partition, "offset", timezone('UTC', "timestamp") AS ts, decode(key) AS key,
+                  string_split(decode(value), ',') AS t FROM trip_messages),
+e AS (SELECT key, ts, CASE WHEN topic = '{LABELLED_TOPIC}' THEN {sql_time('t[4]')}
+                           WHEN topic = '{UNLABELLED_TOPIC}' THEN {sql_time('t[3]')} END AS ev FROM m)
+SELECT key, count(*)::BIGINT AS messages, count_if(epoch_us(ts) - epoch_us(ev) > 3600000000)::BIGINT AS late,
+       count_if(epoch_us(ts) - epoch_us(ev) > 3600000000) / count(*)::DOUBLE AS late_share
+FROM e WHERE ev IS NOT NULL GROUP BY key
+"""
+
+
 def top_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten terminals sending most messages, with their share of all messages."""
     return msg_ops.top_terminals(_messages(spark, tables_dir))

@@ -98,6 +98,27 @@ FROM ({_SCORES}) s JOIN l USING (id) WHERE p0 IS NOT NULL GROUP BY 1, 2
 """
 
 
+def score_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly score error and bias per model version, to spot model drift over the year."""
+    return scores.score_drift_by_week(_table(spark, tables_dir, "duration_scores"), _table(spark, tables_dir, "trips"))
+
+
+SCORE_DRIFT_BY_WEEK_SQL = f"""
+WITH l AS (
+  SELECT id, max(trip_duration) AS label, min(pu) AS p0
+  FROM (SELECT id, trip_duration, timezone('UTC', pickup_datetime) AS pu FROM trips
+        WHERE trip_duration IS NOT NULL AND id IS NOT NULL)
+  GROUP BY id
+  HAVING min(trip_duration) = max(trip_duration)
+     AND ((count_if(pu IS NULL) = 0 AND min(pu) = max(pu)) OR count_if(pu IS NULL) = count(*))
+)
+SELECT model_version, CAST(date_trunc('week', p0) AS DATE) AS week_start, count(*)::BIGINT AS pairs,
+       sqrt(avg((prediction - label) * (prediction - label))) AS rmse, avg(abs(prediction - label)) AS mae,
+       avg(prediction - label) AS bias
+FROM ({_SCORES}) s JOIN l USING (id) WHERE p0 IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def encode_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each earlier score as a keyed prediction message with its trip's calendar, vendor and distance."""
     return scores.prediction_messages(
