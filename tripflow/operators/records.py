@@ -130,18 +130,19 @@ def encode_prediction(df: DataFrame, prediction: str = "prediction") -> Column:
     )
 
 
-def to_messages(df: DataFrame, schema: T.StructType = LABELLED_SCHEMA) -> DataFrame:
+def to_messages(df: DataFrame, schema: T.StructType = LABELLED_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trip rows to wire records: key = id, value = the fields in layout order.
 
     The inverse of :func:`parse_records`: times are written as
     ``yyyy-MM-dd HH:mm:ss`` and NULL as an empty field, so every value has exactly
-    as many fields as the layout.  No header record is ever produced.
+    as many fields as the layout.  No header record is ever produced.  ``keep``
+    names columns carried through in front of key and value.
     """
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
         cols.append(format_time(c) if isinstance(f.dataType, T.TimestampType) else c)
-    return df.select(F.col("id").alias("key"), join_fields(cols).alias("value"))
+    return df.select(*keep, F.col("id").alias("key"), join_fields(cols).alias("value"))
 
 
 def enrich_distance(df: DataFrame) -> DataFrame:

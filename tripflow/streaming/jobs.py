@@ -281,11 +281,14 @@ def live_geo_density_view(spark: SparkSession, out: str) -> DataFrame:
 
 
 def first_message_stream(messages: DataFrame) -> DataFrame:
-    """Per trip id, the earliest message (smallest timestamp, partition, offset) seen so far."""
-    parsed = records.parse_messages(
-        messages.withColumn("_text", F.col("value").cast("string")), LABELLED, keep=("partition", "offset", "timestamp", "_text")
-    )
-    first = F.min(F.struct("timestamp", "partition", "offset", F.col("_text").alias("value")))
+    """Per trip id, the earliest message (smallest timestamp, partition, offset) seen so far.
+
+    A streaming aggregation: partial minimums are combined map-side and the state
+    keeps one small row per trip id.  Copies of a position share the same
+    (timestamp, partition, offset), so re-deliveries cannot change the result.
+    """
+    parsed = records.parse_messages(messages, LABELLED, keep=("partition", "offset", "timestamp", "value"))
+    first = F.min(F.struct("timestamp", "partition", "offset", "value"))
     return (
         parsed.filter(F.col("id").isNotNull() & (F.col("id") != ""))
         .groupBy("id")
