@@ -10,18 +10,30 @@ from pyspark.sql import SparkSession
 
 # Settings every trip job relies on.  Trip times are wall-clock times stored as
 # UTC instants, so the session must read them in UTC.
+# Shuffles start wide and adaptive execution merges small partitions to about
+# 128 MB after each stage, so one setting serves a gigabyte and a petabyte;
+# skewed join partitions are split; streaming state lives in RocksDB on local
+# disk (checkpointed to the shared folder), not on the JVM heap.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
-def build_session(app_name: str = "tripflow", **extra: str) -> SparkSession:
-    """Create or get a session with the trip settings; the master comes from the launcher."""
+def build_session(app_name: str = "tripflow", shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
+    """Create or get a session with the trip settings; the master comes from the launcher.
+
+    ``shuffle_partitions`` sets the initial shuffle width; on a cluster use a few
+    times the total core count and let adaptive execution coalesce.
+    """
+    if shuffle_partitions:
+        extra = {"spark.sql.shuffle.partitions": str(shuffle_partitions), **extra}
     builder = SparkSession.builder.appName(app_name)
     for k, v in {**SESSION_SETTINGS, **extra}.items():
         builder = builder.config(k, v)
