@@ -133,3 +133,25 @@ def test_live_eta_routes_each_message_once_and_reports_drops(spark, small_dir):
     assert routed.count() + dropped == feats.count()
     values = routed.select("value").collect()
     assert all(len(r["value"].split(",")) == 6 for r in values)
+
+
+def test_closed_windows_are_emitted_once_and_final(spark, small_dir):
+    """Fed in three steps, closed windows appear once each and equal the final per-window totals."""
+    log, chunks = _split_log(spark, small_dir, 3)
+    landing = tempfile.mkdtemp(prefix="tripflow-landing-")
+    run = tempfile.mkdtemp(prefix="tripflow-windows-")
+    for i, chunk in enumerate(chunks):
+        for f in os.listdir(chunk):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(chunk, f), os.path.join(landing, f"{i}-{f}"))
+    stream = read_landed_topic(spark, landing, LABELLED_TOPIC, stream=True, max_files_per_trigger=1)
+    jobs.live_window_rollup(stream, f"{run}/closed", f"{run}/cp1", trigger=AVAILABLE_NOW, emit="closed")
+    stream = read_landed_topic(spark, landing, LABELLED_TOPIC, stream=True, max_files_per_trigger=1)
+    jobs.live_window_rollup(stream, f"{run}/update", f"{run}/cp2", trigger=AVAILABLE_NOW)
+    closed = spark.read.parquet(f"{run}/closed").drop("batch_id")
+    final = jobs.live_window_rollup_view(spark, f"{run}/update")
+    keys = ["window_start", "vendor_id"]
+    assert closed.count() > 0
+    assert closed.count() == closed.select(*keys).distinct().count()
+    assert closed.exceptAll(final).count() == 0
+    del log

@@ -238,10 +238,20 @@ def window_rollup_stream(messages: DataFrame, window: str = "1 hour", lateness:
 
 
 def live_window_rollup(messages: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
-                       lateness: str = "6 hours", trigger: Trigger = Trigger(), dedupe: bool = True):
-    """Keep per-window dashboard totals current; each micro-batch writes the windows it changed."""
+                       lateness: str = "6 hours", trigger: Trigger = Trigger(), dedupe: bool = True,
+                       emit: str = "update"):
+    """Per-window dashboard totals.
+
+    ``emit="update"`` writes, every micro-batch, the windows that changed, so the
+    latest version of each window (:func:`live_window_rollup_view`) is always
+    current, including windows still open when the input ends.  ``emit="closed"``
+    writes each window exactly once, when the watermark passes its end.
+    """
+    if emit not in ("update", "closed"):
+        raise ValueError("emit must be 'update' or 'closed'")
     stream = window_rollup_stream(messages, window, lateness, dedupe)
-    return run(stream, batch_writer(out), checkpoint, trigger, output_mode="update")
+    mode = "update" if emit == "update" else "append"
+    return run(stream, batch_writer(out), checkpoint, trigger, output_mode=mode)
 
 
 def latest_rows(spark: SparkSession, out: str, schema, keys: list[str]) -> DataFrame:
