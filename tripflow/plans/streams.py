@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.models import duration
 from tripflow.operators import search
-from tripflow.plans.models import _fit_and_save
+from tripflow.plans.models import fit_and_save
 from tripflow.plans.sql_snippets import (
     parsed_labelled,
     sql_month_tr,
@@ -84,7 +84,8 @@ FROM trip_messages
 
 
 def _model(spark: SparkSession, tables_dir: str, job: str):
-    _, folder = _fit_and_save(spark, tables_dir, job)
+    """Train and save the duration model, then load it once from its saved folder for the stream."""
+    _, folder = fit_and_save(spark, tables_dir, job)
     return duration.load_model(spark, f"{folder}/model")
 
 
