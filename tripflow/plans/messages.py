@@ -31,7 +31,8 @@ def _messages(spark: SparkSession, tables_dir: str, topic: str | None = None) ->
 
 def _spread_messages(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """Messages spread over every core before per-row parsing (a no-op for inputs with enough splits)."""
-    return spread(_messages(spark, tables_dir, topic))
+    keys = ("partition", "offset") if topic is not None else ("topic", "partition", "offset")
+    return spread(_messages(spark, tables_dir, topic), keys)
 
 
 def weekday_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
