@@ -249,3 +249,16 @@ def test_filter_threshold_and_project(spark):
     assert [r["i"] for r in filter_threshold(df, "p", "<", 700).collect()] == [5]
     out = project(df, keep=["i", "p"], drop=["p"], rename={"i": "label"})
     assert out.columns == ["label"]
+
+
+def test_starting_offsets_resume_after_committed(spark):
+    import json
+
+    from tripflow.operators.messages import starting_offsets
+
+    cps = spark.createDataFrame(
+        [("live_index", "trips-labelled", 0, 584), ("live_index", "trips-labelled", 2, 10), ("live_eta", "trips-unlabelled", 0, 7)],
+        "query_name string, topic string, partition int, committed_offset long",
+    )
+    got = json.loads(starting_offsets(cps, "live_index", partitions=[0, 1, 2]))
+    assert got == {"trips-labelled": {"0": 585, "1": -2, "2": 11}}

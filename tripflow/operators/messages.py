@@ -165,6 +165,28 @@ def pending_messages(messages: DataFrame, checkpoints: DataFrame, query_name: st
     return distinct_deliveries(pending)
 
 
+def starting_offsets(checkpoints: DataFrame, query_name: str, partitions: list[int] | None = None) -> str:
+    """Kafka ``startingOffsets`` JSON that resumes a query right after its last committed offsets.
+
+    The checkpoint table holds one row per topic partition, so reading it to the
+    driver is bounded by the partition count.  Partitions listed in
+    ``partitions`` without a committed offset start from the earliest offset (-2).
+    """
+    import json
+
+    topic = QUERY_TOPICS[query_name]
+    rows = (
+        checkpoints.filter((F.col("query_name") == query_name) & (F.col("topic") == topic))
+        .groupBy("partition")
+        .agg(F.max("committed_offset").alias("committed"))
+        .collect()
+    )
+    offsets = {str(r["partition"]): int(r["committed"]) + 1 for r in rows}
+    for p in partitions or []:
+        offsets.setdefault(str(p), -2)
+    return json.dumps({topic: dict(sorted(offsets.items(), key=lambda kv: int(kv[0])))})
+
+
 QUARANTINE_REASONS = ["null_value", "field_count", "bad_id", "bad_number", "bad_time"]
 
 
