@@ -1,6 +1,7 @@
 """Run a trip job from the command line and write its result.
 
-    spark-submit -m tripflow <job> --tables <folder> [--out <path>] [--format parquet|csv|json]
+    spark-submit --py-files tripflow.zip tripflow/cli.py <job> --tables <folder> [--out <path>]
+    python -m tripflow <job> --tables <folder> [--out <path>] [--format parquet|csv|json]
 
 ``--tables`` is the folder holding one ``<table>.parquet`` per trip table.  Without
 ``--out`` the first rows of the result are printed.  ``--list`` shows the jobs.
