@@ -156,6 +156,7 @@ def test_records_round_trip(spark):
     import datetime as dt
 
     t = dt.datetime(2016, 3, 14, 17, 5)
+    # Trip rows made up for the test, including an all-NULL row and odd values.
     rows = [
         ("id1", 2, t, t, 1, -73.98, 40.75, -73.98, 40.76, "N", 500),
         (None, None, None, None, None, None, None, None, None, None, None),
@@ -180,6 +181,7 @@ def test_records_round_trip(spark):
 def test_speed_and_encodings(spark):
     import datetime as dt
 
+    # A sample trip made up for the test: 1.1119493 km in 500 s, predicted 512.5 s.
     df = spark.createDataFrame(
         [(dt.datetime(2016, 3, 14, 17, 5), 1.1119493, 500, 512.5, 2)],
         "pickup_datetime timestamp, km float, secs int, prediction double, vendor_id int",
@@ -256,6 +258,7 @@ def test_starting_offsets_resume_after_committed(spark):
 
     from tripflow.operators.messages import starting_offsets
 
+    # Committed offsets made up for the test.
     cps = spark.createDataFrame(
         [("live_index", "trips-labelled", 0, 584), ("live_index", "trips-labelled", 2, 10), ("live_eta", "trips-unlabelled", 0, 7)],
         "query_name string, topic string, partition int, committed_offset long",

@@ -155,3 +155,44 @@ def test_closed_windows_are_emitted_once_and_final(spark, small_dir):
     assert closed.count() == closed.select(*keys).distinct().count()
     assert closed.exceptAll(final).count() == 0
     del log
+
+
+def _landing_with_three_files(spark, tables_dir):
+    _, chunks = _split_log(spark, tables_dir, 3)
+    landing = tempfile.mkdtemp(prefix="tripflow-landing-")
+    for i, chunk in enumerate(chunks):
+        for f in os.listdir(chunk):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(chunk, f), os.path.join(landing, f"{i}-{f}"))
+    return landing
+
+
+MULTI = [
+    ("live_index", streams.LIVE_TRIP_INDEX_SQL),
+    ("live_geo_density", streams.LIVE_GEO_DENSITY_SQL),
+    ("dedupe_messages", streams.DEDUPE_TRIP_MESSAGES_SQL),
+    ("calendar_relay", streams.CALENDAR_RELAY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MULTI, ids=[m[0] for m in MULTI])
+def test_several_micro_batches_equal_the_whole_table(spark, odd_dir, job, sql):
+    landing = _landing_with_three_files(spark, odd_dir)
+    run = tempfile.mkdtemp(prefix="tripflow-multi-")
+    out, cp = f"{run}/out", f"{run}/cp"
+    stream = read_landed_topic(spark, landing, LABELLED_TOPIC, stream=True, max_files_per_trigger=1)
+    if job == "live_index":
+        jobs.live_index(stream, out, cp, trigger=AVAILABLE_NOW)
+        result = jobs.live_index_view(spark, out, spark.read.parquet(f"{odd_dir}/indexed_trips.parquet"))
+    elif job == "live_geo_density":
+        jobs.live_geo_density(stream, out, cp, trigger=AVAILABLE_NOW)
+        result = jobs.live_geo_density_view(spark, out)
+    elif job == "dedupe_messages":
+        jobs.dedupe_messages(stream, out, cp, trigger=AVAILABLE_NOW)
+        result = jobs.dedupe_messages_view(spark, out)
+    else:
+        jobs.calendar_relay(stream, out, cp, trigger=AVAILABLE_NOW)
+        result = jobs.calendar_relay_view(spark, out)
+    batches = spark.read.parquet(out if job != "live_index" else f"{out}/docs").select("batch_id").distinct().count()
+    assert batches == 3
+    assert_same_rows(result, odd_dir, sql)
