@@ -265,3 +265,19 @@ def test_starting_offsets_resume_after_committed(spark):
     )
     got = json.loads(starting_offsets(cps, "live_index", partitions=[0, 1, 2]))
     assert got == {"trips-labelled": {"0": 585, "1": -2, "2": 11}}
+
+
+def test_subset_and_document_times(spark):
+    import datetime as dt
+
+    from tripflow.operators.enrich import live_documents
+    from tripflow.operators.profile import subset
+
+    df = spark.createDataFrame([(3,), (None,), (1,), (2,)], "x int")
+    assert [r["x"] for r in subset(df, 3, ["x"]).collect()] == [1, 2, 3]
+    assert subset(df, 2).count() == 2
+    t = dt.datetime(2016, 3, 14, 17, 5)
+    # One trip made up for the test.
+    trips = spark.createDataFrame([("id1", 1, t, t, 1, -73.98, 40.75, -73.98, 40.76, "N", 500)], LABELLED_SCHEMA)
+    assert live_documents(trips).first()["pickup_datetime"] == dt.date(2016, 3, 14)
+    assert live_documents(trips, keep_time=True).first()["pickup_datetime"] == t

@@ -46,17 +46,19 @@ def with_distance_speed(df: DataFrame) -> DataFrame:
     )
 
 
-def live_documents(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def live_documents(trips: DataFrame, keep: tuple[str, ...] = (), keep_time: bool = False) -> DataFrame:
     """Search documents for the live index, 17 columns in index order.
 
-    Times are truncated to dates after the calendar parts are taken from them,
-    and the four coordinates are replaced by [longitude, latitude] points.
+    Times are truncated to dates after the calendar parts are taken from them
+    (``keep_time=True`` keeps the full timestamps), and the four coordinates are
+    replaced by [longitude, latitude] points.
     """
     enriched = with_distance_speed(with_calendar(trips))
+    day = (lambda c: F.col(c)) if keep_time else (lambda c: trip_date(F.col(c)))
     return enriched.withColumns(
         {
-            "pickup_datetime": trip_date(F.col("pickup_datetime")),
-            "dropoff_datetime": trip_date(F.col("dropoff_datetime")),
+            "pickup_datetime": day("pickup_datetime"),
+            "dropoff_datetime": day("dropoff_datetime"),
             "pickup_location": geo_point(F.col("pickup_longitude"), F.col("pickup_latitude")),
             "dropoff_location": geo_point(F.col("dropoff_longitude"), F.col("dropoff_latitude")),
         }

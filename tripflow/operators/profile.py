@@ -55,8 +55,19 @@ def trip_sample(trips: DataFrame, n: int = 1000) -> DataFrame:
     NULLs sort last.  The ordered limit runs as a per-task top-n followed by one
     merge of at most n rows per task, never a full sort.
     """
-    order = [F.col(c).asc_nulls_last() for c in trips.columns]
-    return trips.orderBy(*order).limit(n)
+    return subset(trips, n, trips.columns)
+
+
+def subset(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """At most ``n`` rows for a preview or export.
+
+    Without ``order_by`` any ``n`` rows are taken (cheapest; not repeatable).
+    With it the first ``n`` rows in that order (NULLs last) are taken through a
+    per-task top-n, so the result is repeatable and no full sort happens.
+    """
+    if not order_by:
+        return df.limit(n)
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
 
 
 def duplicate_trip_ids(trips: DataFrame) -> DataFrame:
