@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 # skewed join partitions are split; streaming state lives in RocksDB on local
 # disk (checkpointed to the shared folder), not on the JVM heap.
 SESSION_SETTINGS = {
+    # Jobs run unattended; the event log serves stage timings, so no live web UI.
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -30,7 +32,8 @@ def build_session(app_name: str = "tripflow", shuffle_partitions: int | None = N
     """Create or get a session with the trip settings; the master comes from the launcher.
 
     ``shuffle_partitions`` sets the initial shuffle width; on a cluster use a few
-    times the total core count and let adaptive execution coalesce.
+    times the total core count and let adaptive execution coalesce.  Any
+    setting can be overridden through ``extra`` (for example the UI).
     """
     if shuffle_partitions:
         extra = {"spark.sql.shuffle.partitions": str(shuffle_partitions), **extra}
