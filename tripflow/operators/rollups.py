@@ -164,3 +164,23 @@ def distinct_ids_by_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
         .agg(F.approx_count_distinct("id", rsd).alias("distinct_ids"))
     )
+
+
+def vendor_hour_share(trips: DataFrame) -> DataFrame:
+    """Each vendor's trips and share of all trips per pickup weekday (Sunday = 1) and hour.
+
+    Trips are counted per (weekday, hour, vendor) with a map-side combined
+    aggregate; the share then divides by the slot total over the aggregated
+    rows, at most 168 slots times the number of vendors.  NULL vendors form their
+    own group; rows without a pickup time are left out.
+    """
+    from pyspark.sql import Window
+
+    p = calendar_parts(F.col("pickup_datetime"), "pickup")
+    counts = (
+        trips.filter(F.col("pickup_datetime").isNotNull())
+        .groupBy(p["pickup_dayofweek"].alias("pickup_dayofweek"), p["pickup_hour"].alias("pickup_hour"), "vendor_id")
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    slot = Window.partitionBy("pickup_dayofweek", "pickup_hour")
+    return counts.withColumn("share", F.col("trips") / F.sum("trips").over(slot))

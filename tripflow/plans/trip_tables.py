@@ -338,6 +338,14 @@ def duration_percentiles_by_hour(spark: SparkSession, tables_dir: str) -> DataFr
     return rollups.duration_percentiles_by_hour(_trips(spark, tables_dir))
 
 
-def trip_rollup_dimensions() -> list[str]:
-    return list(rollups.ROLLUP_DIMENSIONS)
+def vendor_hour_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's share of trips per pickup weekday and hour, for fleet balance panels."""
+    return rollups.vendor_hour_share(_trips(spark, tables_dir))
 
+
+VENDOR_HOUR_SHARE_SQL = f"""
+WITH c AS (SELECT {sql_weekday('pickup_datetime')} AS pickup_dayofweek, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+                  vendor_id, count(*)::BIGINT AS trips
+           FROM ({trips_wallclock()}) WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, trips / sum(trips) OVER (PARTITION BY pickup_dayofweek, pickup_hour)::DOUBLE AS share FROM c
+"""
