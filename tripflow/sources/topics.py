@@ -17,11 +17,19 @@ def read_topic(
     spark: SparkSession,
     servers: str,
     topic: str,
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     max_offsets_per_trigger: int | None = None,
     stream: bool = True,
 ) -> DataFrame:
-    """Subscribe to one Kafka topic; rows carry key, value, topic, partition, offset, timestamp."""
+    """Subscribe to one Kafka topic; rows carry key, value, topic, partition, offset, timestamp.
+
+    A new stream starts at the latest offsets unless ``starting_offsets`` says
+    otherwise (a restarted query always resumes from its checkpoint); a batch
+    read starts at the earliest.  ``starting_offsets`` may be the JSON built by
+    :func:`tripflow.operators.messages.starting_offsets`.
+    """
+    if starting_offsets is None:
+        starting_offsets = "latest" if stream else "earliest"
     reader = spark.readStream if stream else spark.read
     reader = (
         reader.format("kafka")
