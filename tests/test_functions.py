@@ -281,3 +281,42 @@ def test_subset_and_document_times(spark):
     trips = spark.createDataFrame([("id1", 1, t, t, 1, -73.98, 40.75, -73.98, 40.76, "N", 500)], LABELLED_SCHEMA)
     assert live_documents(trips).first()["pickup_datetime"] == dt.date(2016, 3, 14)
     assert live_documents(trips, keep_time=True).first()["pickup_datetime"] == t
+
+
+def test_profile_aggregates_and_cast_fields(spark):
+    import datetime as dt
+
+    from tripflow.operators.profile import distinct_count, row_count, time_range
+    from tripflow.operators.records import cast_fields
+
+    # Ids and times made up for the test, with a repeat and NULLs.
+    df = spark.createDataFrame(
+        [("a", dt.datetime(2016, 1, 2)), ("a", None), (None, dt.datetime(2016, 1, 1)), ("b", None)],
+        "id string, t timestamp",
+    )
+    lo, hi = time_range("t")
+    r = df.agg(row_count().alias("n"), distinct_count("id").alias("d"), lo.alias("lo"), hi.alias("hi")).first()
+    assert (r["n"], r["d"], r["lo"], r["hi"]) == (4, 3, dt.datetime(2016, 1, 1), dt.datetime(2016, 1, 2))
+    text = spark.createDataFrame([(" id1 ", "1.0", "x", "2016-03-13 02:30:00", "keep")],
+                                 "id string, vendor_id string, passenger_count string, pickup_datetime string, other string")
+    got = cast_fields(text, LABELLED_SCHEMA).first()
+    assert got["id"] == "id1" and got["vendor_id"] == 1 and got["passenger_count"] is None
+    assert got["pickup_datetime"] == dt.datetime(2016, 3, 13, 2, 30) and got["other"] == "keep"
+
+
+def test_fan_out_and_console(spark, capsys, small_dir):
+    import tempfile
+
+    from tripflow.sinks.console import stream_to_console
+    from tripflow.sources import read_landed_topic
+    from tripflow.streaming.runner import AVAILABLE_NOW, fan_out, run
+
+    seen = []
+    writer = fan_out(lambda df, b: seen.append(("a", df.count())), lambda df, b: seen.append(("b", df.count())))
+    stream = read_landed_topic(spark, f"{small_dir}/trip_messages.parquet", "trips-labelled", stream=True)
+    run(stream.select("partition", "offset"), writer, tempfile.mkdtemp(prefix="tripflow-fan-"), AVAILABLE_NOW)
+    assert len(seen) == 2 and seen[0][1] == seen[1][1] > 0
+    q = stream_to_console(stream.select("offset"), tempfile.mkdtemp(prefix="tripflow-console-"), rows=3)
+    q.processAllAvailable()
+    q.stop()
+    assert "micro-batch" in capsys.readouterr().out

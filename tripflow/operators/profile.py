@@ -2,20 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.functions.geo import valid_coordinate
 
 
+def row_count() -> Column:
+    """Aggregate: all rows, repeats included."""
+    return F.count(F.lit(1))
+
+
+def distinct_count(column: str) -> Column:
+    """Aggregate: exact number of distinct values, NULL counted as one value when present.
+
+    ``count_distinct`` alone skips NULL; the NULL group is added back.  Spark
+    plans it as a two-level aggregation that de-duplicates map-side.
+    """
+    return (F.count_distinct(column) + F.coalesce(F.max(F.col(column).isNull().cast("int")), F.lit(0))).cast("bigint")
+
+
+def time_range(column: str) -> list[Column]:
+    """Aggregates: earliest and latest non-NULL value, computed in the same pass."""
+    return [F.min(column), F.max(column)]
+
+
 def trip_profile(trips: DataFrame) -> DataFrame:
     """Row count, distinct ids (NULL counted as one value), earliest and latest pickup, in one pass."""
+    earliest, latest = time_range("pickup_datetime")
     return trips.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        (F.count_distinct("id") + F.max(F.col("id").isNull().cast("int"))).cast("bigint").alias("distinct_ids"),
-        F.min("pickup_datetime").alias("min_pickup"),
-        F.max("pickup_datetime").alias("max_pickup"),
+        row_count().alias("row_count"),
+        distinct_count("id").alias("distinct_ids"),
+        earliest.alias("min_pickup"),
+        latest.alias("max_pickup"),
     ).select(
         "row_count",
         F.coalesce(F.col("distinct_ids"), F.lit(0).cast("bigint")).alias("distinct_ids"),

@@ -63,6 +63,22 @@ def _typed(text: Column, name: str, dtype: T.DataType) -> Column:
     return text
 
 
+def cast_fields(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Convert text columns to the types of ``schema`` with the never-failing parsers.
+
+    Integers and doubles that do not read as decimal numbers, and times not in
+    the strict format, become NULL; ``id`` loses its outer spaces; other text is
+    kept as it is.  Columns not in ``schema`` pass through.
+    """
+    types = {f.name: f.dataType for f in schema.fields}
+    return df.select(
+        *[
+            _typed(F.col(c).cast("string"), c, types[c]).alias(c) if c in types else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
 def parse_fields(value: Column, layout: Layout) -> list[Column]:
     """Typed columns for the fields of ``layout`` read from a text record column."""
     tokens = F.split(value, ",", -1)

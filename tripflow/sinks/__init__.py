@@ -5,12 +5,19 @@ folder, and streaming outputs write one folder per micro-batch id, so replaying
 micro-batch after a failure replaces its output instead of adding to it.
 """
 
+from tripflow.sinks.console import stream_to_console
 from tripflow.sinks.files import write_csv, write_parquet
-from tripflow.sinks.index import write_index, write_landed_index
+from tripflow.sinks.index import index_publisher, stream_to_index, write_index, write_landed_index
 from tripflow.sinks.jdbc import write_jdbc
-from tripflow.sinks.topics import write_landed_topic, write_topic
+from tripflow.sinks.topics import kafka_publisher, landed_publisher, stream_to_topic, write_landed_topic, write_topic
 
 __all__ = [
+    "index_publisher",
+    "kafka_publisher",
+    "landed_publisher",
+    "stream_to_console",
+    "stream_to_index",
+    "stream_to_topic",
     "write_csv",
     "write_index",
     "write_jdbc",

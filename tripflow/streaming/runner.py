@@ -56,6 +56,25 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def fan_out(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """One ``foreachBatch`` function sending each micro-batch to several outputs.
+
+    The batch is persisted once so the outputs do not each recompute it, and
+    released afterwards.
+    """
+    from pyspark import StorageLevel
+
+    def write_all(df: DataFrame, batch_id: int) -> None:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for w in writers:
+                w(df, batch_id)
+        finally:
+            df.unpersist()
+
+    return write_all
+
+
 def batch_writer(path: str, columns: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``<path>/batch_id=<n>``, overwriting on replay."""
 
