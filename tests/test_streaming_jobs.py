@@ -196,3 +196,41 @@ def test_several_micro_batches_equal_the_whole_table(spark, odd_dir, job, sql):
     batches = spark.read.parquet(out if job != "live_index" else f"{out}/docs").select("batch_id").distinct().count()
     assert batches == 3
     assert_same_rows(result, odd_dir, sql)
+
+
+def test_stream_scoring_after_restart_equals_batch(spark, small_dir):
+    from tripflow.models import duration
+
+    model = _small_model(spark, small_dir)
+    _, chunks = _split_log(spark, small_dir, 2)
+    landing = tempfile.mkdtemp(prefix="tripflow-landing-")
+    run = tempfile.mkdtemp(prefix="tripflow-rescore-")
+    for i, chunk in enumerate(chunks):
+        for f in os.listdir(chunk):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(chunk, f), os.path.join(landing, f"{i}-{f}"))
+        stream = read_landed_topic(spark, landing, "trips-unlabelled", stream=True)
+        jobs.stream_score(stream, model, f"{run}/out", f"{run}/cp", trigger=AVAILABLE_NOW)
+    streamed = spark.read.parquet(f"{run}/out").drop("batch_id")
+    batch_rows = jobs.feature_stream(spark.read.parquet(f"{small_dir}/trip_messages.parquet").filter(
+        F.col("topic") == "trips-unlabelled")).filter(duration.features_valid())
+    batch = duration.score(model, batch_rows).select(*jobs.SCORED_COLUMNS)
+    assert spark.read.parquet(f"{run}/out").select("batch_id").distinct().count() == 2
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_pending_and_committed_split_the_topic(spark, odd_dir):
+    from tripflow.plans import messages as message_jobs
+
+    for query, topic in [("live_index", "trips-labelled"), ("live_eta", "trips-unlabelled"),
+                         ("calendar_relay", "trips-labelled")]:
+        pending = message_jobs.resume_live_index(spark, odd_dir, query).select("partition", "offset")
+        msgs = spark.read.parquet(f"{odd_dir}/trip_messages.parquet").filter(F.col("topic") == topic)
+        cps = spark.read.parquet(f"{odd_dir}/stream_checkpoints.parquet").filter(F.col("query_name") == query)
+        committed = msgs.join(cps.select("partition", "committed_offset"), "partition").filter(
+            F.col("offset") <= F.col("committed_offset")).select("partition", "offset").distinct()
+        everything = msgs.select("partition", "offset").distinct()
+        assert pending.count() == pending.distinct().count()
+        assert pending.intersect(committed).count() == 0
+        assert pending.unionByName(committed).exceptAll(everything).count() == 0
+        assert everything.exceptAll(pending.unionByName(committed)).count() == 0
