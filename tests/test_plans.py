@@ -62,3 +62,31 @@ def test_topic_filter_and_columns_reach_the_scan(spark, small_dir):
 def test_profile_reads_only_needed_columns(spark, small_dir):
     plan = _plan(trip_tables.trip_profile(spark, small_dir))
     assert "ReadSchema: struct<id:string,pickup_datetime:timestamp>" in plan
+
+
+READ_ONLY_JOBS = [
+    trip_tables.trip_profile, trip_tables.null_profile, trip_tables.trip_sample, trip_tables.duplicate_trip_ids,
+    trip_tables.trip_rollup, trip_tables.geo_density, trip_tables.od_cell_flows, trip_tables.cell_hour_speed,
+    trip_tables.duration_percentiles_by_hour, trip_tables.vendor_hour_share, messages.weekday_hour_summary,
+    messages.partition_offset_audit, messages.late_message_report, messages.late_share_by_terminal,
+    messages.top_terminals, messages.resume_live_index, messages.distinct_trips_by_day, scores.evaluate_scores,
+    scores.score_error_by_hour, scores.score_drift_by_week, scores.encode_predictions, search.prefix_terms,
+    search.conform_to_mapping, search.upsert_index_documents,
+]
+
+
+@pytest.mark.parametrize("job", READ_ONLY_JOBS, ids=[j.__name__ for j in READ_ONLY_JOBS])
+def test_no_pairwise_joins(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+MESSAGE_AGGREGATES = [
+    messages.weekday_hour_summary, messages.partition_offset_audit, messages.late_message_report,
+    messages.late_share_by_terminal, messages.top_terminals, messages.resume_live_index,
+]
+
+
+@pytest.mark.parametrize("job", MESSAGE_AGGREGATES, ids=[j.__name__ for j in MESSAGE_AGGREGATES])
+def test_message_log_is_never_sorted_for_deduplication(spark, small_dir, job):
+    assert "SortAggregate" not in _plan(job(spark, small_dir))
