@@ -234,3 +234,17 @@ def test_pending_and_committed_split_the_topic(spark, odd_dir):
         assert pending.intersect(committed).count() == 0
         assert pending.unionByName(committed).exceptAll(everything).count() == 0
         assert everything.exceptAll(pending.unionByName(committed)).count() == 0
+
+
+def test_empty_micro_batch_leaves_the_index_unchanged(spark, odd_dir):
+    from tripflow.schemas import MESSAGE_SCHEMA
+
+    landing = tempfile.mkdtemp(prefix="tripflow-empty-")
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("overwrite").parquet(f"{landing}/part0")
+    run = tempfile.mkdtemp(prefix="tripflow-empty-run-")
+    stream = read_landed_topic(spark, f"{landing}/part0", LABELLED_TOPIC, stream=True)
+    jobs.live_index(stream, f"{run}/out", f"{run}/cp", trigger=AVAILABLE_NOW)
+    existing = spark.read.parquet(f"{odd_dir}/indexed_trips.parquet")
+    view = jobs.live_index_view(spark, f"{run}/out", existing)
+    assert view.count() == existing.select("id").distinct().count()
+    assert view.select("id").distinct().count() == view.count()
