@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -77,3 +78,13 @@ def test_fanout_outputs_cover_every_document(spark, small_dir):
 
     docs = live_document_stream(msgs).count()
     assert per["index"] == docs and per["topic"] == docs
+
+
+def test_batch_index_keeps_its_distance_field(spark, small_dir):
+    import glob
+
+    out = f"{tempfile.mkdtemp(prefix='tripflow-batch-index-')}/index"
+    search_jobs.batch_trip_index(spark, small_dir, out=out)
+    body = json.loads(spark.read.parquet(out).filter(F.col("body").contains("haversine")).first()["body"])
+    assert "haversine_distance_km" in body and "haversine_distance(km)" not in body
+    assert glob.glob(f"{out}/*.parquet")

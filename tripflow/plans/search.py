@@ -63,7 +63,8 @@ def batch_trip_index(spark: SparkSession, tables_dir: str, out: str | None = Non
     mapping = search.load_mapping(_table(spark, tables_dir, "index_mappings"), "trips-batch")
     docs = search.conform_to_mapping(enrich.batch_documents(_table(spark, tables_dir, "trips")), mapping)
     out = out or f"{run_dir(spark, 'batch_trip_index')}/index"
-    write_landed_index(docs, out, mode="append")
+    # The batch mapping declares the distance as haversine_distance_km, so it keeps that name.
+    write_landed_index(docs, out, mode="append", distance_field=None)
     return docs
 
 
