@@ -97,7 +97,15 @@ def test_text_parsers(spark, ansi):
     assert dbls[""] is None and dbls["x"] is None and dbls["Infinity"] is None and dbls["1.5d"] is None
 
 
-def test_time_parser(spark, ansi):
+@pytest.fixture(params=["CORRECTED", "LEGACY"])
+def parser_policy(spark, request):
+    before = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", before)
+
+
+def test_time_parser(spark, ansi, parser_policy):
     texts = ["2016-03-14 17:05:00", "2016-02-30 07:24:55", "2016-3-4 7:24:55", "2016-01-01 00:00:00.5",
              " 2016-01-01 00:00:00", "2016-01-01 24:00:00", "2016-03-13 02:30:00", "pickup_datetime", None]
     df = spark.createDataFrame([(t,) for t in texts], "s string")

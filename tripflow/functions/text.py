@@ -60,9 +60,12 @@ def parse_time(s: Column) -> Column:
 
     The text is read as wall-clock time in the session time zone (UTC for trip
     data), so a daylight-saving gap hour such as 02:30 keeps hour 2.  Unpadded parts,
-    fractional seconds, surrounding blanks and impossible dates give NULL.
+    fractional seconds, surrounding blanks and impossible dates give NULL.  The
+    parsed time must format back to the same text, so the rule holds even in a
+    session that parses times leniently (legacy parser policy).
     """
-    return F.when(s.rlike(TIME_PATTERN), F.try_to_timestamp(s, F.lit(TIME_FORMAT)))
+    ts = F.try_to_timestamp(s, F.lit(TIME_FORMAT))
+    return F.when(s.rlike(TIME_PATTERN) & (F.date_format(ts, TIME_FORMAT) == s), ts)
 
 
 def normalize_id(s: Column) -> Column:
