@@ -76,7 +76,7 @@ def test_fanout_outputs_cover_every_document(spark, small_dir):
     msgs = spark.read.parquet(f"{small_dir}/trip_messages.parquet").filter(F.col("topic") == "trips-labelled")
     from tripflow.streaming.jobs import live_document_stream
 
-    docs = live_document_stream(msgs).count()
+    docs = live_document_stream(msgs).distinct().count()
     assert per["index"] == docs and per["topic"] == docs
 
 

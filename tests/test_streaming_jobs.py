@@ -248,3 +248,28 @@ def test_empty_micro_batch_leaves_the_index_unchanged(spark, odd_dir):
     view = jobs.live_index_view(spark, f"{run}/out", existing)
     assert view.count() == existing.select("id").distinct().count()
     assert view.select("id").distinct().count() == view.count()
+
+
+@pytest.mark.parametrize("job,sql", MULTI, ids=[m[0] for m in MULTI])
+def test_copies_in_different_micro_batches_count_once(spark, odd_dir, job, sql):
+    """The whole log landed twice, one copy per micro-batch: results equal the whole table once."""
+    landing = tempfile.mkdtemp(prefix="tripflow-twice-")
+    src = os.path.join(odd_dir, "trip_messages.parquet")
+    os.link(src, os.path.join(landing, "first.parquet"))
+    os.link(src, os.path.join(landing, "second.parquet"))
+    run = tempfile.mkdtemp(prefix="tripflow-twice-run-")
+    out, cp = f"{run}/out", f"{run}/cp"
+    stream = read_landed_topic(spark, landing, LABELLED_TOPIC, stream=True, max_files_per_trigger=1)
+    if job == "live_index":
+        jobs.live_index(stream, out, cp, trigger=AVAILABLE_NOW)
+        result = jobs.live_index_view(spark, out, spark.read.parquet(f"{odd_dir}/indexed_trips.parquet"))
+    elif job == "live_geo_density":
+        jobs.live_geo_density(stream, out, cp, trigger=AVAILABLE_NOW)
+        result = jobs.live_geo_density_view(spark, out)
+    elif job == "dedupe_messages":
+        jobs.dedupe_messages(stream, out, cp, trigger=AVAILABLE_NOW)
+        result = jobs.dedupe_messages_view(spark, out)
+    else:
+        jobs.calendar_relay(stream, out, cp, trigger=AVAILABLE_NOW)
+        result = jobs.calendar_relay_view(spark, out)
+    assert_same_rows(result, odd_dir, sql)

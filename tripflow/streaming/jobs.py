@@ -2,11 +2,17 @@
 
 Every job takes a message stream (Kafka or a landed log read as a stream); the
 same transforms work on a bounded table, which keeps batch and stream results
-identical.  Message positions delivered twice are removed with a streaming
-de-duplication keyed on (topic, partition, offset); its state holds one small key
-per position (RocksDB-backed when the session uses the RocksDB state store).  A
-Kafka source never re-delivers a position within one query, so ``dedupe=False``
-drops that state where the source guarantees it.
+identical.  A message position delivered twice is handled in one of two ways:
+
+* Jobs whose output is keyed by message position or trip id (calendar relay,
+  tail, scoring, live index, fan-out) remove copies inside each micro-batch with
+  a ``distinct`` that combines map-side, and their views remove copies that
+  landed in different micro-batches on read.  They keep no de-duplication state.
+* Jobs that count (grid cells, window rollup, routing with its dropped count)
+  need every position exactly once across micro-batches, so they use a
+  streaming de-duplication on (topic, partition, offset) whose state holds one
+  small key per position (RocksDB-backed).  A Kafka source never re-delivers a
+  position within one query, so ``dedupe=False`` drops that state there.
 
 Each job writes through ``foreachBatch`` into folders keyed by micro-batch id, so
 a micro-batch replayed after a failure overwrites its own output; the ``*_view``
@@ -38,6 +44,19 @@ def deliveries(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"]) if dedupe else messages
 
 
+def once_per_batch(write):
+    """Wrap a ``foreachBatch`` writer so copies of a row inside one micro-batch are written once.
+
+    The micro-batch is a static DataFrame, so ``distinct`` combines copies
+    map-side before its shuffle: a heavily repeated message costs one row per task.
+    """
+
+    def write_distinct(df: DataFrame, batch_id: int) -> None:
+        write(df.distinct(), batch_id)
+
+    return write_distinct
+
+
 def output_schema(spark: SparkSession, transform):
     """Schema of a transform's output, found by applying it to an empty message table."""
     return transform(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
@@ -46,7 +65,7 @@ def output_schema(spark: SparkSession, transform):
 # ---------------------------------------------------------------- live index
 
 
-def live_document_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def live_document_stream(messages: DataFrame, dedupe: bool = False) -> DataFrame:
     """Labelled messages as live search documents, with the message position kept as version."""
     parsed = records.parse_messages(deliveries(messages, dedupe), LABELLED, keep=tuple(VERSION))
     parsed = parsed.filter(F.col("id").isNotNull() & (F.col("id") != ""))
@@ -54,7 +73,7 @@ def live_document_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def live_index(messages: DataFrame, out: str, checkpoint: str, mapping: dict[str, str] | None = None,
-               trigger: Trigger = Trigger(processing_time="10 seconds"), dedupe: bool = True, publish=None):
+               trigger: Trigger = Trigger(processing_time="10 seconds"), dedupe: bool = False, publish=None):
     """Index labelled messages as enriched documents, one per trip id, every 10 seconds.
 
     Each micro-batch keeps the newest document per trip id (greatest message
@@ -93,32 +112,34 @@ def live_index_view(spark: SparkSession, out: str, existing: DataFrame) -> DataF
 # ---------------------------------------------------------------- calendar relay
 
 
-def calendar_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def calendar_stream(messages: DataFrame, dedupe: bool = False) -> DataFrame:
     """Each labelled message as a calendar record keyed like the source message."""
     parsed = records.parse_messages(deliveries(messages, dedupe), PICKUP_ONLY, keep=("partition", "offset", "key"))
     return parsed.select("partition", "offset", "key", records.encode_calendar(parsed).alias("value"))
 
 
 def calendar_relay(messages: DataFrame, out: str, checkpoint: str, topic: str = CALENDAR_TOPIC,
-                   trigger: Trigger = Trigger(), dedupe: bool = True, publish=None):
+                   trigger: Trigger = Trigger(), dedupe: bool = False, publish=None):
     """Relay labelled messages as calendar records to a second topic, message keys unchanged.
 
     Records go to the landed topic folder ``out``, or to ``publish`` (for example
-    :func:`tripflow.sinks.topics.kafka_publisher`) when one is given.
+    :func:`tripflow.sinks.topics.kafka_publisher`) when one is given.  Copies of a
+    position inside a micro-batch are sent once.
     """
     publish = publish or landed_publisher(out, topic)
-    return run(calendar_stream(messages, dedupe), publish, checkpoint, trigger)
+    return run(calendar_stream(messages, dedupe), once_per_batch(publish), checkpoint, trigger)
 
 
 def calendar_relay_view(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("partition", "offset", "key", "value")
+    """The relayed records, one per message position."""
+    return spark.read.parquet(out).select("partition", "offset", "key", "value").distinct()
 
 
 # ---------------------------------------------------------------- tail
 
 
 def tail_topic(messages: DataFrame, out: str, checkpoint: str, rows: int = 20,
-               trigger: Trigger = Trigger(processing_time="2 seconds"), dedupe: bool = True):
+               trigger: Trigger = Trigger(processing_time="2 seconds"), dedupe: bool = False):
     """Print up to ``rows`` decoded messages of every micro-batch, untruncated, and keep them in ``out``.
 
     Only ``rows`` rows per batch reach the driver for printing; the full batch
@@ -127,7 +148,7 @@ def tail_topic(messages: DataFrame, out: str, checkpoint: str, rows: int = 20,
     write = batch_writer(out)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             print(f"-- micro-batch {batch_id}")
             df.show(rows, truncate=False)
@@ -139,8 +160,9 @@ def tail_topic(messages: DataFrame, out: str, checkpoint: str, rows: int = 20,
 
 
 def tail_view(spark: SparkSession, out: str) -> DataFrame:
+    """Every decoded message shown, one per message position."""
     schema = output_schema(spark, records.decode_messages)
-    return read_batches(spark, out, schema).drop("batch_id")
+    return read_batches(spark, out, schema).drop("batch_id").distinct()
 
 
 # ---------------------------------------------------------------- scoring
@@ -156,15 +178,16 @@ SCORED_COLUMNS = ["partition", "offset", "id", *FEATURES, "prediction"]
 
 
 def stream_score(messages: DataFrame, model, out: str, checkpoint: str, trigger: Trigger = Trigger(),
-                 dedupe: bool = True):
+                 dedupe: bool = False):
     """Score unlabelled messages with a loaded model as part of the streaming plan."""
     valid = feature_stream(messages, dedupe).filter(duration.features_valid())
     scored = duration.score(model, valid).select(*SCORED_COLUMNS)
-    return run(scored, batch_writer(out), checkpoint, trigger)
+    return run(scored, once_per_batch(batch_writer(out)), checkpoint, trigger)
 
 
 def stream_score_view(spark: SparkSession, out: str, schema) -> DataFrame:
-    return read_batches(spark, out, schema).drop("batch_id")
+    """The scored messages, one per message position (scoring is deterministic, so copies are equal)."""
+    return read_batches(spark, out, schema).drop("batch_id").distinct()
 
 
 ROUTED_COLUMNS = ["partition", "offset", "id", "topic", "value", "prediction"]
@@ -323,7 +346,7 @@ def dedupe_messages_view(spark: SparkSession, out: str) -> DataFrame:
 
 
 def micro_batch_fanout(messages: DataFrame, out: str, checkpoint: str, preview_rows: int = 5,
-                       trigger: Trigger = Trigger(processing_time="10 seconds"), dedupe: bool = True):
+                       trigger: Trigger = Trigger(processing_time="10 seconds"), dedupe: bool = False):
     """Send each micro-batch of enriched trips to several outputs at once.
 
     The batch is persisted once and reused for a preview, the index output
@@ -332,7 +355,7 @@ def micro_batch_fanout(messages: DataFrame, out: str, checkpoint: str, preview_r
     """
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             df.show(preview_rows, truncate=False)
             docs = df.select(*LIVE_DOCUMENT_COLUMNS)
@@ -350,7 +373,7 @@ def micro_batch_fanout(messages: DataFrame, out: str, checkpoint: str, preview_r
 
     parsed = records.parse_messages(deliveries(messages, dedupe), LABELLED, keep=tuple(VERSION))
     parsed = parsed.filter(F.col("id").isNotNull() & (F.col("id") != "")).withColumn("_pickup_ts", F.col("pickup_datetime"))
-    docs = enrich.live_documents(parsed, keep=("_pickup_ts",))
+    docs = enrich.live_documents(parsed, keep=("_pickup_ts", *VERSION))
     return run(docs, on_batch, checkpoint, trigger)
 
 
