@@ -33,6 +33,7 @@ from tripflow.operators.enrich import trip_features
 from tripflow.schemas import FEATURES, LABELLED, LIVE_DOCUMENT_COLUMNS, MESSAGE_SCHEMA, PICKUP_ONLY, UNLABELLED
 from tripflow.sinks import write_landed_index, write_landed_topic
 from tripflow.sinks.topics import landed_publisher
+from tripflow.sources.files import spread
 from tripflow.streaming.runner import Trigger, batch_writer, read_batches, run
 
 VERSION = ["timestamp", "partition", "offset"]
@@ -179,10 +180,26 @@ SCORED_COLUMNS = ["partition", "offset", "id", *FEATURES, "prediction"]
 
 def stream_score(messages: DataFrame, model, out: str, checkpoint: str, trigger: Trigger = Trigger(),
                  dedupe: bool = False):
-    """Score unlabelled messages with a loaded model as part of the streaming plan."""
-    valid = feature_stream(messages, dedupe).filter(duration.features_valid())
-    scored = duration.score(model, valid).select(*SCORED_COLUMNS)
-    return run(scored, once_per_batch(batch_writer(out)), checkpoint, trigger)
+    """Score unlabelled messages with a model loaded once by the caller.
+
+    Each micro-batch's feature rows are persisted, spread by message position
+    when they arrive as fewer partitions than cores, de-duplicated (copies are
+    scored once), filtered to rows with six valid features and scored.  The
+    validity filter runs on the persisted columns: left in the streaming plan,
+    the optimizer would push it below the parsing and re-derive the distance
+    from the raw text for every condition it appears in.
+    """
+    write = batch_writer(out)
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        rows = spread(df, ("partition", "offset")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid = rows.filter(duration.features_valid())
+            write(duration.score(model, valid).select(*SCORED_COLUMNS), batch_id)
+        finally:
+            rows.unpersist()
+
+    return run(feature_stream(messages, dedupe), on_batch, checkpoint, trigger)
 
 
 def stream_score_view(spark: SparkSession, out: str, schema) -> DataFrame:
