@@ -67,7 +67,8 @@ def test_profile_reads_only_needed_columns(spark, small_dir):
 READ_ONLY_JOBS = [
     trip_tables.trip_profile, trip_tables.null_profile, trip_tables.trip_sample, trip_tables.duplicate_trip_ids,
     trip_tables.trip_rollup, trip_tables.geo_density, trip_tables.od_cell_flows, trip_tables.cell_hour_speed,
-    trip_tables.duration_percentiles_by_hour, trip_tables.vendor_hour_share, messages.weekday_hour_summary,
+    trip_tables.duration_percentiles_by_hour, trip_tables.vendor_hour_share, trip_tables.hot_cell_hourly,
+    messages.weekday_hour_summary,
     messages.partition_offset_audit, messages.late_message_report, messages.late_share_by_terminal,
     messages.top_terminals, messages.resume_live_index, messages.distinct_trips_by_day, scores.evaluate_scores,
     scores.score_error_by_hour, scores.score_drift_by_week, scores.encode_predictions, search.prefix_terms,

@@ -184,3 +184,43 @@ def vendor_hour_share(trips: DataFrame) -> DataFrame:
     )
     slot = Window.partitionBy("pickup_dayofweek", "pickup_hour")
     return counts.withColumn("share", F.col("trips") / F.sum("trips").over(slot))
+
+
+def hot_cell_hourly(trips: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Trips leaving and arriving at the busiest pickup grid cell, per pickup hour.
+
+    The busiest cell (most pickups; ties to the smaller cell_x, then cell_y) is
+    found from the trips themselves with one aggregate and a top-1, and enters
+    the main query as two scalar subqueries, so no join is needed.  Per pickup
+    hour: trips from the cell and to it, with their mean durations.
+    """
+    top = (
+        geo_density(trips, cell_degrees, with_duration=False)
+        .orderBy(F.desc("trips"), "cell_x", "cell_y")
+        .limit(1)
+    )
+    hot_x, hot_y = top.select("cell_x").scalar(), top.select("cell_y").scalar()
+
+    def in_hot(point: str) -> Column:
+        lon, lat = F.col(f"{point}_longitude"), F.col(f"{point}_latitude")
+        return (
+            valid_coordinate(lon) & valid_coordinate(lat)
+            & (grid_cell(lon, cell_degrees) == hot_x) & (grid_cell(lat, cell_degrees) == hot_y)
+        )
+
+    marked = trips.filter(F.col("pickup_datetime").isNotNull()).select(
+        F.hour("pickup_datetime").alias("pickup_hour"),
+        "trip_duration",
+        in_hot("pickup").alias("_from"),
+        in_hot("dropoff").alias("_to"),
+    )
+    return (
+        marked.filter(F.col("_from") | F.col("_to"))
+        .groupBy("pickup_hour")
+        .agg(
+            F.count_if(F.col("_from")).alias("trips_from"),
+            F.avg(F.when(F.col("_from"), F.col("trip_duration"))).alias("avg_duration_from"),
+            F.count_if(F.col("_to")).alias("trips_to"),
+            F.avg(F.when(F.col("_to"), F.col("trip_duration"))).alias("avg_duration_to"),
+        )
+    )

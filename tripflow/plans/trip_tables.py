@@ -349,3 +349,27 @@ WITH c AS (SELECT {sql_weekday('pickup_datetime')} AS pickup_dayofweek, CAST(hou
            FROM ({trips_wallclock()}) WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2, 3)
 SELECT *, trips / sum(trips) OVER (PARTITION BY pickup_dayofweek, pickup_hour)::DOUBLE AS share FROM c
 """
+
+
+def hot_cell_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly trips from and to the busiest pickup grid cell (an airport in practice), for queue planning."""
+    return rollups.hot_cell_hourly(_trips(spark, tables_dir))
+
+
+HOT_CELL_HOURLY_SQL = f"""
+WITH t AS (SELECT * FROM ({trips_wallclock()})),
+d AS (SELECT {_cell('pickup_longitude')} AS cx, {_cell('pickup_latitude')} AS cy, count(*) AS n FROM t
+      WHERE {_ok('pickup_longitude')} AND {_ok('pickup_latitude')} GROUP BY 1, 2),
+hot AS (SELECT cx, cy FROM d ORDER BY n DESC, cx, cy LIMIT 1),
+m AS (SELECT CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, trip_duration,
+             CASE WHEN {_ok('pickup_longitude')} AND {_ok('pickup_latitude')}
+                  THEN {_cell('pickup_longitude')} = (SELECT cx FROM hot) AND {_cell('pickup_latitude')} = (SELECT cy FROM hot)
+                  ELSE false END AS f,
+             CASE WHEN {_ok('dropoff_longitude')} AND {_ok('dropoff_latitude')}
+                  THEN {_cell('dropoff_longitude')} = (SELECT cx FROM hot) AND {_cell('dropoff_latitude')} = (SELECT cy FROM hot)
+                  ELSE false END AS tt
+      FROM t WHERE pickup_datetime IS NOT NULL)
+SELECT pickup_hour, count_if(f)::BIGINT AS trips_from, avg(CASE WHEN f THEN trip_duration END)::DOUBLE AS avg_duration_from,
+       count_if(tt)::BIGINT AS trips_to, avg(CASE WHEN tt THEN trip_duration END)::DOUBLE AS avg_duration_to
+FROM m WHERE f OR tt GROUP BY 1
+"""
