@@ -47,7 +47,7 @@ def _split_log(spark, tables_dir, parts):
 
 def test_calendar_relay_resumes_without_loss_or_repeats(spark, small_dir):
     """Stop after the first files, add the rest, restart on the same checkpoint: every position once."""
-    log, chunks = _split_log(spark, small_dir, 3)
+    _, chunks = _split_log(spark, small_dir, 3)
     landing = tempfile.mkdtemp(prefix="tripflow-landing-")
     run = tempfile.mkdtemp(prefix="tripflow-relay-")
     out, cp = f"{run}/out", f"{run}/cp"
@@ -75,7 +75,6 @@ def test_calendar_relay_resumes_without_loss_or_repeats(spark, small_dir):
     assert 0 < first < expected
     assert result.count() == expected
     assert result.select("partition", "offset").distinct().count() == expected
-    del log
 
 
 def test_live_index_replay_adds_no_documents(spark, small_dir):
@@ -137,7 +136,7 @@ def test_live_eta_routes_each_message_once_and_reports_drops(spark, small_dir):
 
 def test_closed_windows_are_emitted_once_and_final(spark, small_dir):
     """Fed in three steps, closed windows appear once each and equal the final per-window totals."""
-    log, chunks = _split_log(spark, small_dir, 3)
+    _, chunks = _split_log(spark, small_dir, 3)
     landing = tempfile.mkdtemp(prefix="tripflow-landing-")
     run = tempfile.mkdtemp(prefix="tripflow-windows-")
     for i, chunk in enumerate(chunks):
@@ -154,7 +153,6 @@ def test_closed_windows_are_emitted_once_and_final(spark, small_dir):
     assert closed.count() > 0
     assert closed.count() == closed.select(*keys).distinct().count()
     assert closed.exceptAll(final).count() == 0
-    del log
 
 
 def _landing_with_three_files(spark, tables_dir):
