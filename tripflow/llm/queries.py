@@ -9,10 +9,11 @@ from tripflow.llm import token_files
 from tripflow.llm.decontaminate import benchmark_hits
 from tripflow.llm.exact_dedup import exact_groups
 from tripflow.llm.lattice import score_texts, vocabulary
+from tripflow.llm.near_dup import near_duplicate_classes
 from tripflow.llm.packing import pack_documents
 from tripflow.llm.shards import contiguous_shards
 from tripflow.llm.tokens import tokenizer_path
-from tripflow.llm.toxicity import score_toxicity, train_toxicity
+from tripflow.llm.toxicity import ToxicityModel, toxicity_scores, train_toxicity
 from tripflow.session import run_dir
 from tripflow.sources import read_table
 
@@ -53,17 +54,18 @@ def deduplicate_corpus(spark: SparkSession, tables: str) -> DataFrame:
     return exact_groups(read_table(spark, tables, "documents"))
 
 
-def toxicity_model(spark: SparkSession, tables: str):
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn toxicity from the labelled documents that are not held out."""
-    labels = read_table(spark, tables, "labels").where(~_held_out(4, 2)).select("doc_id", "toxic")
-    return train_toxicity(read_table(spark, tables, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    known = labels.where(~_held_out(4, 2)).select("doc_id", "toxic")
+    return train_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
 
 
 def rate_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document's toxicity."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "text", _held_out(4, 2).alias("held_out"))
-    return score_toxicity(docs, toxicity_model(spark, tables)).select(
-        "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+    docs = read_table(spark, tables, "documents")
+    score = toxicity_scores(spark, learn_toxicity(docs, read_table(spark, tables, "labels")))
+    rated = docs.select("doc_id", _held_out(4, 2).alias("held_out"), score("text").alias("score"))
+    return rated.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,3 +74,8 @@ def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     return hits.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Give every document the class of its near-duplicates."""
+    return near_duplicate_classes(read_table(spark, tables, "documents"))

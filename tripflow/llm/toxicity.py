@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SIZES = (3, 4, 5)
@@ -107,16 +108,12 @@ def train_toxicity(labelled: DataFrame, sample: int = 4_000) -> ToxicityModel:
     return fit_classifier([np.frombuffer(r.grams, np.uint32) for r in rows], np.array([r.toxic for r in rows], int))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score each whole text between 0 and 1; all columns stay and ``toxicity`` is added or replaced.
-
-    A NULL text counts as empty, which gets a score too.
-    """
-    # The model has a fixed size (12 MB), so it travels as a broadcast.
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def toxicity_scores(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]:
+    """A column function that scores each whole text between 0 and 1; a NULL text counts as empty."""
+    shared = spark.sparkContext.broadcast(model)  # of a fixed size, 12 MB
 
     @F.pandas_udf("double")
-    def score(texts):
-        return texts.fillna("").map(shared.value.score)
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(t or "") for t in texts], dtype="float64")
 
-    return docs.withColumn("toxicity", score("text"))
+    return score
