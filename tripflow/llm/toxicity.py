@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SIZES = (3, 4, 5)
+SIZES = (4, 5, 6)
 TABLE_BITS = 20
 
 
@@ -43,19 +43,21 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-self.bias - self.weights[known].sum())))
 
 
-def fit_classifier(documents: list[np.ndarray], labels: np.ndarray, min_documents: int = 3, min_ratio: float = 1.0,
-                   penalty: float = 3e-3, steps: int = 300) -> ToxicityModel:
+def fit_classifier(documents: list[np.ndarray], labels: np.ndarray, toxic_share: float, min_share: float = 0.005,
+                   min_ratio: float = 1.5, penalty: float = 1.0, steps: int = 300) -> ToxicityModel:
     """Logistic regression on n-gram presence, each feature scaled by its naive Bayes log-count ratio.
 
-    N-grams in fewer than ``min_documents`` documents, or about as frequent in both classes
+    N-grams in less than a ``min_share`` of the documents, or about as frequent in both classes
     (a ratio under ``min_ratio``), are left out: their scaled feature would be noise or near zero.
+    Scores are set for a corpus with a ``toxic_share``, whatever the classes' sizes here.
     """
     keys, weights = np.zeros(1 << TABLE_BITS, np.uint32), np.zeros(1 << TABLE_BITS)
     toxic = labels == 1
     if not toxic.any() or toxic.all():
         return ToxicityModel(keys, weights, float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))))
+    sample_odds = np.log(toxic.mean() / (1 - toxic.mean()))
     grams, seen = np.unique(np.concatenate(documents), return_counts=True)
-    grams = grams[seen >= min_documents]
+    grams = grams[seen >= max(3, min_share * len(documents))]
     places = []
     for found in documents:
         at = np.searchsorted(grams, found)
@@ -71,8 +73,7 @@ def fit_classifier(documents: list[np.ndarray], labels: np.ndarray, min_document
     feature, of = feature[used], of[used]
 
     # Adam on the mean log loss; the penalty keeps the weights of rare n-grams small.
-    w, bias = np.zeros(len(grams) + 1), float(np.log(toxic.mean() / (1 - toxic.mean())))
-    w[-1] = bias
+    w = np.append(np.zeros(len(grams)), sample_odds)
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
         margin = w[-1] + np.bincount(of, (w[:-1] * ratio)[feature], len(documents))
@@ -85,11 +86,11 @@ def fit_classifier(documents: list[np.ndarray], labels: np.ndarray, min_document
     order = np.argsort(np.abs(scaled), kind="stable")  # of n-grams that share a slot, the weightiest stays
     slots = grams[order] >> np.uint32(32 - TABLE_BITS)
     keys[slots], weights[slots] = grams[order], scaled[order]
-    return ToxicityModel(keys, weights, float(w[-1]))
+    return ToxicityModel(keys, weights, float(w[-1] - sample_odds + np.log(toxic_share / (1 - toxic_share))))
 
 
-def train_toxicity(labelled: DataFrame, sample: int = 4_000) -> ToxicityModel:
-    """Fit the classifier on ``text`` and ``toxic`` (0 or 1) of at most ``sample`` rows.
+def train_toxicity(labelled: DataFrame, sample: int = 2_000) -> ToxicityModel:
+    """Fit the classifier on ``text`` and ``toxic`` (0 or 1) of at most ``sample`` rows of each class.
 
     The rows are those with the smallest hashes of their text, so the same table gives the same
     model.  Rows without a label are left out; a NULL text counts as empty.  With one class only,
@@ -100,12 +101,11 @@ def train_toxicity(labelled: DataFrame, sample: int = 4_000) -> ToxicityModel:
             grams = [np.unique(char_ngrams(t.as_py() or "")).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(grams, pa.binary()), batch.column(1)], names=["grams", "toxic"])
 
-    chosen = (
-        labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic is not null")
-        .orderBy(F.xxhash64("text"), "text").limit(sample)
-    )
-    rows = chosen.mapInArrow(features, "grams binary, toxic int").collect()
-    return fit_classifier([np.frombuffer(r.grams, np.uint32) for r in rows], np.array([r.toxic for r in rows], int))
+    known = labelled.select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("place"))
+    chosen = [known.where(F.col("toxic") == label).orderBy("place", "text").limit(sample) for label in (0, 1)]
+    rows = chosen[0].unionByName(chosen[1]).select("text", "toxic").mapInArrow(features, "grams binary, toxic int").collect()
+    share = known.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
+    return fit_classifier([np.frombuffer(r.grams, np.uint32) for r in rows], np.array([r.toxic for r in rows], int), share)
 
 
 def toxicity_scores(spark: SparkSession, model: ToxicityModel) -> Callable[[str], Column]:
