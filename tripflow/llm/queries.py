@@ -14,6 +14,7 @@ from tripflow.llm.packing import pack_documents
 from tripflow.llm.shards import contiguous_shards
 from tripflow.llm.tokens import tokenizer_path
 from tripflow.llm.toxicity import ToxicityModel, toxicity_scores, train_toxicity
+from tripflow.llm.wrappers import main_texts
 from tripflow.session import run_dir
 from tripflow.sources import read_table
 
@@ -79,3 +80,8 @@ def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Give every document the class of its near-duplicates."""
     return near_duplicate_classes(read_table(spark, tables, "documents"))
+
+
+def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract the main text of all web pages."""
+    return main_texts(read_table(spark, tables, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -89,7 +89,7 @@ def fit_classifier(documents: list[np.ndarray], labels: np.ndarray, toxic_share:
     return ToxicityModel(keys, weights, float(w[-1] - sample_odds + np.log(toxic_share / (1 - toxic_share))))
 
 
-def train_toxicity(labelled: DataFrame, sample: int = 2_000) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, sample: int = 1_000) -> ToxicityModel:
     """Fit the classifier on ``text`` and ``toxic`` (0 or 1) of at most ``sample`` rows of each class.
 
     The rows are those with the smallest hashes of their text, so the same table gives the same
