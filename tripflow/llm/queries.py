@@ -11,6 +11,7 @@ from tripflow.llm.exact_dedup import exact_groups
 from tripflow.llm.lattice import score_texts, vocabulary
 from tripflow.llm.near_dup import near_duplicate_classes
 from tripflow.llm.packing import pack_documents
+from tripflow.llm.repeats import remove_repeats
 from tripflow.llm.shards import contiguous_shards
 from tripflow.llm.tokens import tokenizer_path
 from tripflow.llm.toxicity import ToxicityModel, toxicity_scores, train_toxicity
@@ -85,3 +86,10 @@ def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Extract the main text of all web pages."""
     return main_texts(read_table(spark, tables, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove all passages of 200 bytes and more that occur more than once in the documents."""
+    cut = remove_repeats(read_table(spark, tables, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
