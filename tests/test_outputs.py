@@ -76,8 +76,8 @@ def test_fanout_outputs_cover_every_document(spark, small_dir):
     msgs = spark.read.parquet(f"{small_dir}/trip_messages.parquet").filter(F.col("topic") == "trips-labelled")
     from tripflow.streaming.jobs import live_document_stream
 
-    docs = live_document_stream(msgs).distinct().count()
-    assert per["index"] == docs and per["topic"] == docs
+    docs = live_document_stream(msgs).distinct()
+    assert per["index"] == docs.select("id").distinct().count() and per["topic"] == docs.count()
 
 
 def test_batch_index_keeps_its_distance_field(spark, small_dir):

@@ -9,7 +9,6 @@ from tripflow.operators.enrich import live_documents
 from tripflow.plans import messages, scores, search, trip_tables
 from tripflow.schemas import LABELLED, PICKUP_ONLY, UNLABELLED
 from tripflow.sources import read_landed_topic
-from tripflow.sources.files import spread
 
 
 def _plan(df) -> str:
@@ -29,7 +28,8 @@ def test_no_python_evaluation(spark, small_dir, job):
 
 
 SHUFFLE_FREE = [
-    messages.decode_messages, trip_tables.enrich_both_ends,
+    messages.decode_messages, messages.parse_labelled_records, messages.parse_unlabelled_records,
+    messages.parse_pickup_fields, trip_tables.enrich_both_ends,
     trip_tables.haversine_distance, trip_tables.trip_features, scores.encode_calendar_records,
 ]
 
@@ -46,14 +46,6 @@ def test_record_parsing_does_not_shuffle(spark, small_dir, layout):
     assert "Exchange" not in _plan(parsed)
 
 
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-
-
 def test_topic_filter_and_columns_reach_the_scan(spark, small_dir):
     plan = _plan(messages.parse_pickup_fields(spark, small_dir))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,trips-labelled)]" in plan

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -253,8 +255,8 @@ def test_copies_in_different_micro_batches_count_once(spark, odd_dir, job, sql):
     """The whole log landed twice, one copy per micro-batch: results equal the whole table once."""
     landing = tempfile.mkdtemp(prefix="tripflow-twice-")
     src = os.path.join(odd_dir, "trip_messages.parquet")
-    os.link(src, os.path.join(landing, "first.parquet"))
-    os.link(src, os.path.join(landing, "second.parquet"))
+    shutil.copyfile(src, os.path.join(landing, "first.parquet"))
+    shutil.copyfile(src, os.path.join(landing, "second.parquet"))
     run = tempfile.mkdtemp(prefix="tripflow-twice-run-")
     out, cp = f"{run}/out", f"{run}/cp"
     stream = read_landed_topic(spark, landing, LABELLED_TOPIC, stream=True, max_files_per_trigger=1)
@@ -271,3 +273,80 @@ def test_copies_in_different_micro_batches_count_once(spark, odd_dir, job, sql):
         jobs.calendar_relay(stream, out, cp, trigger=AVAILABLE_NOW)
         result = jobs.calendar_relay_view(spark, out)
     assert_same_rows(result, odd_dir, sql)
+
+
+def message_at(offset: int, pickup: str, n: int):
+    """A made-up labelled message whose trip starts at ``pickup``."""
+    value = f"id{n:07d},1,{pickup},2016-03-01 23:59:00,1,-73.98,40.75,-73.95,40.78,N,600"
+    return (b"trm-1", value.encode(), LABELLED_TOPIC, 0, offset, datetime.datetime(2016, 3, 2, 0, offset))
+
+
+def landed(spark, batches: list[list[tuple]]) -> str:
+    """A landing folder with one file per micro-batch, in order."""
+    from tripflow.schemas import MESSAGE_SCHEMA
+
+    folder, made = tempfile.mkdtemp(prefix="tripflow-landed-"), tempfile.mkdtemp(prefix="tripflow-made-")
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{made}/{k}")
+        part = next(f for f in os.listdir(f"{made}/{k}") if f.startswith("part-"))
+        shutil.copyfile(f"{made}/{k}/{part}", f"{folder}/{k}.parquet")
+        os.utime(f"{folder}/{k}.parquet", (1_000_000 + k, 1_000_000 + k))
+    return folder
+
+
+def test_late_rows_are_discarded_while_their_window_is_open(spark):
+    batches = [[message_at(0, "2016-03-01 12:40:00", 1)], [message_at(1, "2016-03-01 12:41:00", 2)],
+               # The limit is now 06:41: one row is just in time, one is late, one is a copy.
+               [message_at(2, "2016-03-01 06:41:01", 3), message_at(3, "2016-03-01 06:05:00", 4), message_at(1, "2016-03-01 12:41:00", 2)]]
+    run = tempfile.mkdtemp(prefix="tripflow-late-")
+    stream = read_landed_topic(spark, landed(spark, batches), LABELLED_TOPIC, stream=True, max_files_per_trigger=1)
+    jobs.live_window_rollup(stream, f"{run}/out", f"{run}/cp", trigger=AVAILABLE_NOW)
+    rows = jobs.live_window_rollup_view(spark, f"{run}/out").collect()
+    assert sorted((r.window_start.hour, r.trips) for r in rows) == [(6, 1), (12, 2)]
+
+
+def test_outputs_may_be_empty(spark):
+    from tripflow.plans import messages
+
+    tables = tempfile.mkdtemp(prefix="tripflow-clean-")
+    os.rename(landed(spark, [[message_at(0, "2016-03-01 12:40:00", 1)]]), f"{tables}/trip_messages.parquet")
+    assert [r.reason for r in messages.quarantine_bad_records(spark, tables).collect()] == [None]
+    run = tempfile.mkdtemp(prefix="tripflow-none-")
+    none = read_landed_topic(spark, f"{tables}/trip_messages.parquet", "trips-unlabelled", stream=True)
+    jobs.calendar_relay(none, f"{run}/out", f"{run}/cp", trigger=AVAILABLE_NOW)
+    assert jobs.calendar_relay_view(spark, f"{run}/out").count() == 0
+
+
+def test_search_index_replaces_documents_by_version(monkeypatch, spark):
+    """The published documents carry a version, and the connector is told to replace by it."""
+    from tripflow.sinks import index
+
+    options = {}
+
+    class Writer:
+        def format(self, name):
+            return self
+
+        mode = format
+
+        def option(self, key, value):
+            options[key] = value
+            return self
+
+        def save(self, name):
+            options["index"] = name
+
+    class Frame:
+        columns, write = ["id", index.VERSION_FIELD], Writer()
+
+    index.index_publisher("trips-live", distance_field=None)(Frame(), 0)
+    assert options["es.write.operation"] == "index" and options["es.mapping.id"] == "id" and options["index"] == "trips-live"
+    assert options["es.mapping.version"] == options["es.mapping.exclude"] == index.VERSION_FIELD
+
+    seen = []
+    rows = [message_at(0, "2016-03-01 12:40:00", 1), message_at(1, "2016-03-01 12:41:00", 1), message_at(2, "2016-03-01 12:42:00", 2)]
+    run = tempfile.mkdtemp(prefix="tripflow-version-")
+    stream = read_landed_topic(spark, landed(spark, [rows]), LABELLED_TOPIC, stream=True)
+    jobs.live_index(stream, f"{run}/out", f"{run}/cp", trigger=AVAILABLE_NOW, publish=lambda df, _: seen.extend(df.collect()))
+    versions = {r.id: r[index.VERSION_FIELD] for r in seen}
+    assert len(seen) == 2 and versions["id0000001"] < versions["id0000002"]

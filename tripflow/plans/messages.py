@@ -21,7 +21,6 @@ from tripflow.plans.sql_snippets import (
 from tripflow.schemas import LABELLED, LABELLED_TOPIC, PICKUP_ONLY, UNLABELLED, UNLABELLED_TOPIC, Layout
 from tripflow.session import use_utc
 from tripflow.sources import read_landed_topic, read_table
-from tripflow.sources.files import spread
 
 
 def _messages(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
@@ -29,19 +28,13 @@ def _messages(spark: SparkSession, tables_dir: str, topic: str | None = None) ->
     return read_landed_topic(spark, f"{tables_dir.rstrip('/')}/trip_messages.parquet", topic)
 
 
-def _spread_messages(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
-    """Messages spread over every core before per-row parsing (a no-op for inputs with enough splits)."""
-    keys = ("partition", "offset") if topic is not None else ("topic", "partition", "offset")
-    return spread(_messages(spark, tables_dir, topic), keys)
-
-
 def weekday_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many trips start in each weekday and hour, and how far and fast they go.
 
     Labelled messages are counted once per message position, parsed, and rolled
     up by pickup weekday (Sunday = 1) and hour.
     """
-    parsed = records.parse_messages(_spread_messages(spark, tables_dir, LABELLED_TOPIC), LABELLED)
+    parsed = records.parse_messages(_messages(spark, tables_dir, LABELLED_TOPIC), LABELLED)
     needed = parsed.select(
         "partition", "offset", "pickup_datetime", "trip_duration",
         "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
@@ -73,7 +66,7 @@ FROM trip_messages
 
 def parse_labelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled message values parsed into typed trip columns."""
-    return records.parse_messages(_spread_messages(spark, tables_dir, LABELLED_TOPIC), LABELLED)
+    return records.parse_messages(_messages(spark, tables_dir, LABELLED_TOPIC), LABELLED)
 
 
 PARSE_LABELLED_RECORDS_SQL = (
@@ -84,7 +77,7 @@ PARSE_LABELLED_RECORDS_SQL = (
 
 def parse_unlabelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled message values parsed into typed columns for scoring."""
-    return records.parse_messages(_spread_messages(spark, tables_dir, UNLABELLED_TOPIC), UNLABELLED)
+    return records.parse_messages(_messages(spark, tables_dir, UNLABELLED_TOPIC), UNLABELLED)
 
 
 PARSE_UNLABELLED_RECORDS_SQL = (
@@ -98,7 +91,7 @@ PARSE_UNLABELLED_RECORDS_SQL = (
 def parse_pickup_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip id, vendor and pickup time of labelled messages, with the message key."""
     return records.parse_messages(
-        _spread_messages(spark, tables_dir, LABELLED_TOPIC), PICKUP_ONLY, keep=("partition", "offset", "key")
+        _messages(spark, tables_dir, LABELLED_TOPIC), PICKUP_ONLY, keep=("partition", "offset", "key")
     )
 
 
@@ -112,7 +105,7 @@ FROM (SELECT *, string_split(decode(value), ',') AS t FROM trip_messages WHERE t
 def parse_trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickup and dropoff times of labelled messages; NULL for any text not in the strict format."""
     layout = Layout("times", 11, [f for f in LABELLED.fields if f[1] in ("pickup_datetime", "dropoff_datetime")])
-    return records.parse_messages(_spread_messages(spark, tables_dir, LABELLED_TOPIC), layout)
+    return records.parse_messages(_messages(spark, tables_dir, LABELLED_TOPIC), layout)
 
 
 PARSE_TRIP_TIMES_SQL = f"""
@@ -123,7 +116,7 @@ FROM (SELECT *, string_split(decode(value), ',') AS t FROM trip_messages WHERE t
 
 def distinct_trips_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct trip ids per pickup date in the labelled messages."""
-    parsed = records.parse_messages(_spread_messages(spark, tables_dir, LABELLED_TOPIC), PICKUP_ONLY)
+    parsed = records.parse_messages(_messages(spark, tables_dir, LABELLED_TOPIC), PICKUP_ONLY)
     return rollups.distinct_ids_by_day(parsed)
 
 
@@ -143,7 +136,7 @@ FROM trip_messages GROUP BY topic, partition
 
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and event date: messages, late arrivals and the largest lag."""
-    return msg_ops.late_message_report(_spread_messages(spark, tables_dir))
+    return msg_ops.late_message_report(_messages(spark, tables_dir))
 
 
 LATE_MESSAGE_REPORT_SQL = f"""
@@ -160,7 +153,7 @@ FROM l GROUP BY 1, 2
 
 def late_share_by_terminal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sending terminal: messages, late arrivals (over an hour after the trip time) and their share."""
-    return msg_ops.late_share_by_terminal(_spread_messages(spark, tables_dir))
+    return msg_ops.late_share_by_terminal(_messages(spark, tables_dir))
 
 
 LATE_SHARE_BY_TERMINAL_SQL = f"""
@@ -220,7 +213,7 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, out: str | None
     from tripflow.session import run_dir
 
     out = out or run_dir(spark, "quarantine_bad_records")
-    decided = msg_ops.quarantine_decisions(_spread_messages(spark, tables_dir, LABELLED_TOPIC)).persist(
+    decided = msg_ops.quarantine_decisions(_messages(spark, tables_dir, LABELLED_TOPIC)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
@@ -236,9 +229,9 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, out: str | None
         ).write.mode("overwrite").parquet(f"{out}/accepted_positions")
     finally:
         decided.unpersist()
-    return spark.read.parquet(f"{out}/accepted_positions").unionByName(
-        spark.read.parquet(f"{out}/quarantine").select("partition", "offset", "value", "reason")
-    )
+    # Either output may be empty, so neither schema is left to inference.
+    written = spark.read.schema("partition int, offset long, value string, reason string")
+    return written.parquet(f"{out}/accepted_positions").unionByName(written.parquet(f"{out}/quarantine"))
 
 
 QUARANTINE_DECISIONS_SQL = f"""

@@ -35,7 +35,8 @@ def route_scored_trips(spark: SparkSession, tables_dir: str, ties: str = "short"
         ),
         out,
     )
-    return spark.read.parquet(out).select("id", "model_version", "prediction", "topic")
+    return spark.read.schema("id string, model_version string, prediction double, topic string").parquet(out).select(
+        "id", "model_version", "prediction", "topic")
 
 
 ROUTE_SCORED_TRIPS_SQL = f"""
@@ -161,7 +162,7 @@ def trips_to_messages(spark: SparkSession, tables_dir: str, out: str | None = No
     msgs = to_messages(_table(spark, tables_dir, "trips"))
     out = out or f"{run_dir(spark, 'trips_to_messages')}/topics"
     write_landed_topic(msgs, out, topic="trips-labelled")
-    return spark.read.parquet(out).select("key", "value")
+    return spark.read.schema("key string, value string").parquet(out).select("key", "value")
 
 
 def _field(x: str, kind: str) -> str:

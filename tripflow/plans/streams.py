@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.models import duration
 from tripflow.operators import search
-from tripflow.plans.models import fit_and_save
+from tripflow.plans.models import trained_model
 from tripflow.plans.sql_snippets import (
     parsed_labelled,
     sql_month_tr,
@@ -83,15 +83,9 @@ FROM trip_messages
 """
 
 
-def _model(spark: SparkSession, tables_dir: str, job: str):
-    """Train and save the duration model, then load it once from its saved folder for the stream."""
-    _, folder = fit_and_save(spark, tables_dir, job)
-    return duration.load_model(spark, f"{folder}/model")
-
-
-def stream_score_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_trips(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score unlabelled messages as a stream with the saved model, loaded once."""
-    model = _model(spark, tables_dir, "stream_score_trips")
+    model = trained_model(spark, tables_dir, "stream_score_trips", model_path)
     out, cp = _folders(spark, "stream_score_trips")
     stream = _stream(spark, tables_dir, UNLABELLED_TOPIC)
     jobs.stream_score(stream, model, out, cp, trigger=AVAILABLE_NOW)
@@ -101,9 +95,9 @@ def stream_score_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.stream_score_view(spark, out, schema)
 
 
-def live_duration_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_duration_routing(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Score unlabelled messages and route each to the long-trip or short-trip topic at 700 seconds."""
-    model = _model(spark, tables_dir, "live_duration_routing")
+    model = trained_model(spark, tables_dir, "live_duration_routing", model_path)
     out, cp = _folders(spark, "live_duration_routing")
     jobs.live_eta(_stream(spark, tables_dir, UNLABELLED_TOPIC), model, out, cp, trigger=AVAILABLE_NOW)
     return jobs.live_eta_view(spark, out)

@@ -13,24 +13,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Spread an input read as fewer splits than the cluster has cores over every core.
-
-    A landed file written as one or two row groups scans as one or two tasks,
-    which would leave per-row parsing on a single core; such an input is
-    redistributed first.  With ``keys`` (columns that are nearly unique, such as
-    a message position) rows are hash-distributed on them, which needs no sort
-    and leaves the rows clustered for a later de-duplication on those keys;
-    without keys they are dealt round-robin.  An input that already has at least
-    as many splits as there are cores (any large table) is returned unchanged,
-    so this never adds a shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys) if keys else df.repartition(target)
-    return df
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True) -> DataFrame:
     """Read comma-separated trip files.
 

@@ -32,8 +32,8 @@ from tripflow.operators import enrich, records, rollups, scores, search
 from tripflow.operators.enrich import trip_features
 from tripflow.schemas import FEATURES, LABELLED, LIVE_DOCUMENT_COLUMNS, MESSAGE_SCHEMA, PICKUP_ONLY, UNLABELLED
 from tripflow.sinks import write_landed_index, write_landed_topic
+from tripflow.sinks.index import VERSION_FIELD
 from tripflow.sinks.topics import landed_publisher
-from tripflow.sources.files import spread
 from tripflow.streaming.runner import Trigger, batch_writer, read_batches, run
 
 VERSION = ["timestamp", "partition", "offset"]
@@ -73,6 +73,15 @@ def live_document_stream(messages: DataFrame, dedupe: bool = False) -> DataFrame
     return enrich.live_documents(parsed, keep=tuple(VERSION))
 
 
+def message_version():
+    """The message's place in time as one number: its timestamp in microseconds, then its partition.
+
+    Messages of one partition with equal timestamps get equal numbers; they arrive in the order of
+    their offsets, and the index lets the later of two equal versions win.
+    """
+    return F.unix_micros("timestamp") * 1024 + F.pmod(F.col("partition"), F.lit(1024))
+
+
 def live_index(messages: DataFrame, out: str, checkpoint: str, mapping: dict[str, str] | None = None,
                trigger: Trigger = Trigger(processing_time="10 seconds"), dedupe: bool = False, publish=None):
     """Index labelled messages as enriched documents, one per trip id, every 10 seconds.
@@ -92,10 +101,10 @@ def live_index(messages: DataFrame, out: str, checkpoint: str, mapping: dict[str
         newest = newest.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_docs(newest, batch_id)
-            body = newest.select(*LIVE_DOCUMENT_COLUMNS)
+            body = newest.select(*LIVE_DOCUMENT_COLUMNS, message_version().alias(VERSION_FIELD))
             if mapping:
                 body = search.conform_to_mapping(body, mapping)
-            write_landed_index(body, f"{out}/bodies", batch_id)
+            write_landed_index(body.drop(VERSION_FIELD), f"{out}/bodies", batch_id)
             if publish is not None:
                 publish(body, batch_id)
         finally:
@@ -133,7 +142,8 @@ def calendar_relay(messages: DataFrame, out: str, checkpoint: str, topic: str =
 
 def calendar_relay_view(spark: SparkSession, out: str) -> DataFrame:
     """The relayed records, one per message position."""
-    return spark.read.parquet(out).select("partition", "offset", "key", "value").distinct()
+    schema = output_schema(spark, calendar_stream)
+    return spark.read.schema(schema).parquet(out).select(*schema.fieldNames()).distinct()
 
 
 # ---------------------------------------------------------------- tail
@@ -182,8 +192,7 @@ def stream_score(messages: DataFrame, model, out: str, checkpoint: str, trigger:
                  dedupe: bool = False):
     """Score unlabelled messages with a model loaded once by the caller.
 
-    Each micro-batch's feature rows are persisted, spread by message position
-    when they arrive as fewer partitions than cores, de-duplicated (copies are
+    Each micro-batch's feature rows are persisted, de-duplicated (copies are
     scored once), filtered to rows with six valid features and scored.  The
     validity filter runs on the persisted columns: left in the streaming plan,
     the optimizer would push it below the parsing and re-derive the distance
@@ -192,7 +201,7 @@ def stream_score(messages: DataFrame, model, out: str, checkpoint: str, trigger:
     write = batch_writer(out)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        rows = spread(df, ("partition", "offset")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        rows = df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = rows.filter(duration.features_valid())
             write(duration.score(model, valid).select(*SCORED_COLUMNS), batch_id)
@@ -242,7 +251,8 @@ def live_eta(messages: DataFrame, model, out: str, checkpoint: str, trigger: Tri
 
 
 def live_eta_view(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/topics").select(*ROUTED_COLUMNS)
+    schema = "partition int, offset long, id string, topic string, value string, prediction double"
+    return spark.read.schema(schema).parquet(f"{out}/topics").select(*ROUTED_COLUMNS)
 
 
 def live_eta_dropped(spark: SparkSession, out: str) -> DataFrame:
@@ -253,13 +263,17 @@ def live_eta_dropped(spark: SparkSession, out: str) -> DataFrame:
 
 
 def window_rollup_stream(messages: DataFrame, window: str = "1 hour", lateness: str = "6 hours",
-                         dedupe: bool = True) -> DataFrame:
+                         ) -> DataFrame:
     """Trips, mean duration and distance per tumbling pickup-time window and vendor.
 
     The watermark trails the greatest pickup time seen by ``lateness``; rows
     older than that are late and discarded, and windows behind it are final.
+    Copies of a message position count once.  The position is remembered with its pickup
+    time, so late rows are discarded even where their window is still open, and positions
+    are forgotten once the watermark has passed them.
     """
-    parsed = records.parse_messages(deliveries(messages, dedupe), LABELLED)
+    position = ("topic", "partition", "offset")
+    parsed = records.parse_messages(messages, LABELLED, keep=position)
     km = haversine_km(
         F.col("pickup_longitude"), F.col("pickup_latitude"), F.col("dropoff_longitude"), F.col("dropoff_latitude")
     )
@@ -267,6 +281,7 @@ def window_rollup_stream(messages: DataFrame, window: str = "1 hour", lateness:
         parsed.filter(F.col("pickup_datetime").isNotNull())
         .withColumn("_km", km)
         .withWatermark("pickup_datetime", lateness)
+        .dropDuplicates([*position, "pickup_datetime"])
         .groupBy(F.window("pickup_datetime", window).alias("w"), "vendor_id")
         .agg(
             F.count(F.lit(1)).alias("trips"),
@@ -278,8 +293,7 @@ def window_rollup_stream(messages: DataFrame, window: str = "1 hour", lateness:
 
 
 def live_window_rollup(messages: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
-                       lateness: str = "6 hours", trigger: Trigger = Trigger(), dedupe: bool = True,
-                       emit: str = "update"):
+                       lateness: str = "6 hours", trigger: Trigger = Trigger(), emit: str = "update"):
     """Per-window dashboard totals.
 
     ``emit="update"`` writes, every micro-batch, the windows that changed, so the
@@ -289,7 +303,7 @@ def live_window_rollup(messages: DataFrame, out: str, checkpoint: str, window: s
     """
     if emit not in ("update", "closed"):
         raise ValueError("emit must be 'update' or 'closed'")
-    stream = window_rollup_stream(messages, window, lateness, dedupe)
+    stream = window_rollup_stream(messages, window, lateness)
     mode = "update" if emit == "update" else "append"
     return run(stream, batch_writer(out), checkpoint, trigger, output_mode=mode)
 
@@ -375,14 +389,15 @@ def micro_batch_fanout(messages: DataFrame, out: str, checkpoint: str, preview_r
         df = df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             df.show(preview_rows, truncate=False)
-            docs = df.select(*LIVE_DOCUMENT_COLUMNS)
+            # The index keeps one document per trip: the newest message of the batch.
+            docs = search.newest_per_key(df, "id", VERSION, [c for c in df.columns if c != "id"]).select(*LIVE_DOCUMENT_COLUMNS)
             write_landed_index(docs, f"{out}/index", batch_id)
             cal = df.select(F.col("id").alias("key"), records.encode_calendar(df, ts="_pickup_ts").alias("value"))
             write_landed_topic(cal, f"{out}/topic", topic=CALENDAR_TOPIC, batch_id=batch_id)
             n = df.count()
             spark = df.sparkSession
             spark.createDataFrame(
-                [(batch_id, "preview", min(n, preview_rows)), (batch_id, "index", n), (batch_id, "topic", n)],
+                [(batch_id, "preview", min(n, preview_rows)), (batch_id, "index", docs.count()), (batch_id, "topic", n)],
                 "batch_id long, output string, rows long",
             ).write.mode("overwrite").parquet(f"{out}/stats/batch={batch_id}")
         finally:

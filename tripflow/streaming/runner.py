@@ -50,12 +50,6 @@ def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoin
     return q
 
 
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-
-
 def fan_out(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """One ``foreachBatch`` function sending each micro-batch to several outputs.
 
