@@ -24,15 +24,16 @@ def test_odd_rows(spark):
     pick = random.Random(3)
     plain = [" ".join(pick.choice(["tree", "river", "cloud", "stone", "field"]) for _ in range(30)) for _ in range(80)]
     # Insults made up for the test.
-    rows = [(t + " you zorgblat" * (i % 2), i % 2, "x") for i, t in enumerate(plain)] + [(None, 0, "x"), ("", None, "x")]
-    labelled = spark.createDataFrame(rows, "text string, toxic int, grams string")
+    rows = [(t + " you zorgblat" * (i % 2), i % 2) for i, t in enumerate(plain)] + [(None, 0), ("", None)]
+    learnt = documents(spark, [(i, text) for i, (text, _) in enumerate(rows)])
+    labels = spark.createDataFrame([(i, y, "x") for i, (_, y) in enumerate(rows)] + [(999, 1, "x")], "doc_id long, toxic int, grams string")
     texts = {1: None, 2: "", 3: "a", 4: "river ZORGBLAT stone", 5: "river stone", 6: "cloud field " * 50_000, 7: "퟿ é 世"}
 
     def scores(model):
         score = toxicity_scores(spark, model)
         return {r.doc_id: r.s for r in documents(spark, texts).select("doc_id", score("text").alias("s")).collect()}
 
-    found = scores(train_toxicity(labelled))
+    found = scores(train_toxicity(learnt, labels))
     assert found[4] > 0.5 and all(found[i] < 0.3 for i in texts if i != 4)
-    assert max(scores(train_toxicity(labelled.where("toxic = 0"))).values()) < 0.1
-    assert set(scores(train_toxicity(labelled.limit(0))).values()) == {0.5}
+    assert max(scores(train_toxicity(learnt, labels.where("toxic = 0"))).values()) < 0.1
+    assert set(scores(train_toxicity(learnt, labels.limit(0))).values()) == {0.5}

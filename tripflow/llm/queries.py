@@ -58,8 +58,7 @@ def deduplicate_corpus(spark: SparkSession, tables: str) -> DataFrame:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn toxicity from the labelled documents that are not held out."""
-    known = labels.where(~_held_out(4, 2)).select("doc_id", "toxic")
-    return train_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train_toxicity(docs, labels.where(~_held_out(4, 2)))
 
 
 def rate_toxicity(spark: SparkSession, tables: str) -> DataFrame:

@@ -89,22 +89,25 @@ def fit_classifier(documents: list[np.ndarray], labels: np.ndarray, toxic_share:
     return ToxicityModel(keys, weights, float(w[-1] - sample_odds + np.log(toxic_share / (1 - toxic_share))))
 
 
-def train_toxicity(labelled: DataFrame, sample: int = 1_000) -> ToxicityModel:
-    """Fit the classifier on ``text`` and ``toxic`` (0 or 1) of at most ``sample`` rows of each class.
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 1_000) -> ToxicityModel:
+    """Fit the classifier on at most ``sample`` documents of each class in ``labels`` (``toxic`` 0 or 1).
 
-    The rows are those with the smallest hashes of their text, so the same table gives the same
-    model.  Rows without a label are left out; a NULL text counts as empty.  With one class only,
-    every text gets about that class's share as its score.
+    The sample is drawn from the labels, by a hash of ``doc_id``, before any text is read: so only
+    its few ids travel to the documents, and the same tables give the same model.  Labels that are
+    NULL or have no document are left out; a NULL text counts as empty.  With one class only, every
+    text gets about that class's share as its score.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = [np.unique(char_ngrams(t.as_py() or "")).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(grams, pa.binary()), batch.column(1)], names=["grams", "toxic"])
 
-    known = labelled.select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("place"))
-    chosen = [known.where(F.col("toxic") == label).orderBy("place", "text").limit(sample) for label in (0, 1)]
-    rows = chosen[0].unionByName(chosen[1]).select("text", "toxic").mapInArrow(features, "grams binary, toxic int").collect()
-    share = known.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0]
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    ordered = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for label in (0, 1)]
+    chosen = F.broadcast(ordered[0].unionByName(ordered[1]))  # at most two ids for each of the sample
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").mapInArrow(
+        features, "grams binary, toxic int").collect()
+    share = known.agg(F.avg("toxic")).first()[0]
     return fit_classifier([np.frombuffer(r.grams, np.uint32) for r in rows], np.array([r.toxic for r in rows], int), share)
 
 
