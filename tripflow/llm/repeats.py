@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.tables import saved, text_or_empty
@@ -88,10 +88,12 @@ def remove_repeats(docs: DataFrame, least: int = 200) -> DataFrame:
 
     places = saved(texts.select("row", "text").mapInArrow(
         choose, "anchor long, around long, row long, at long, left long, right long"), "anchors")
-    kinds = saved(places.groupBy("anchor", "around").agg(
-        F.count("*").alias("places"), *(F.first(c).alias(c) for c in ("row", "at", "left", "right"))), "surroundings")
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = kinds.join(several, "anchor", "left_semi").groupBy("row").agg(
+    # Most anchors have one place in the whole corpus; they are left out before anything is written.
+    kinds = saved(
+        places.groupBy("anchor", "around").agg(
+            F.count("*").alias("places"), *(F.first(c).alias(c) for c in ("row", "at", "left", "right")))
+        .withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))).where("places > 1 or kinds > 1"), "surroundings")
+    wanted = kinds.where("kinds > 1").groupBy("row").agg(
         F.collect_list(F.struct("anchor", "around", "at", "left", "right")).alias("wanted"))
     pieces = texts.select("row", F.encode("text", "utf-8").alias("data")).join(wanted, "row").select(
         F.explode("wanted").alias("w"), "data").select(
