@@ -114,27 +114,24 @@ def top_terminals(messages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` keys sending most messages, ranked, with their share of all messages.
 
     Counting aggregates map-side, so the hot key costs one partial row per task.
-    The share's denominator is a scalar subquery over the same messages, and the
-    ranking keeps only ``k`` rows per task before a single small merge.
+    One rollup counts each key and all messages, so the log is read once, and the
+    ranking keeps only ``k`` keys and the total before a single small merge.
     """
-    distinct = distinct_deliveries(messages.select("topic", "partition", "offset", "key")).select(
-        F.col("key").cast("string").alias("key")
+    counts = (
+        distinct_deliveries(messages.select("topic", "partition", "offset", "key"))
+        .select(F.col("key").cast("string").alias("key"))
+        .rollup("key")
+        .agg(F.count(F.lit(1)).alias("messages"), F.grouping("key").alias("_total"))
+        .filter((F.col("_total") == 1) | F.col("key").isNotNull())
     )
-    total = distinct.agg(F.count(F.lit(1)))
-    top = (
-        distinct.filter(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .orderBy(F.desc("messages"), F.asc("key"))
-        .limit(k)
-    )
-    rank = F.row_number().over(Window.orderBy(F.desc("messages"), F.asc("key")))
-    return top.select(
-        rank.cast("int").alias("rank"),
+    order = [F.desc("_total"), F.desc("messages"), F.asc("key")]
+    ranked = Window.orderBy(*order)  # the total comes first, as rank 0
+    return counts.orderBy(*order).limit(k + 1).select(
+        (F.row_number().over(ranked) - 1).cast("int").alias("rank"),
         "key",
         "messages",
-        (F.col("messages") / total.scalar()).cast("double").alias("share"),
-    )
+        (F.col("messages") / F.first("messages").over(ranked)).cast("double").alias("share"),
+    ).filter("rank > 0")
 
 
 def pending_messages(messages: DataFrame, checkpoints: DataFrame, query_name: str = "live_index") -> DataFrame:
