@@ -52,7 +52,7 @@ def odd_dir():
 
 
 TABLES = ["trips", "unlabelled_trips", "trip_messages", "duration_scores", "indexed_trips", "index_mappings",
-          "stream_checkpoints"]
+          "stream_checkpoints", "airports"]
 
 
 def duck_rows(tables_dir: str, sql: str):

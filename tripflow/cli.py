@@ -15,10 +15,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.plans import exports, messages, models, scores, search, streams, trip_tables
+from tripflow.plans import exports, history, messages, models, scores, search, streams, trip_tables
 from tripflow.session import build_session
 
-PLAN_MODULES = [trip_tables, messages, scores, search, models, exports, streams]
+PLAN_MODULES = [trip_tables, messages, scores, search, models, exports, streams, history]
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
