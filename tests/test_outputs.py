@@ -88,3 +88,48 @@ def test_batch_index_keeps_its_distance_field(spark, small_dir):
     body = json.loads(spark.read.parquet(out).filter(F.col("body").contains("haversine")).first()["body"])
     assert "haversine_distance_km" in body and "haversine_distance(km)" not in body
     assert glob.glob(f"{out}/*.parquet")
+
+
+def test_daily_totals_follow_resent_trips(spark):
+    """A trip sent again with another date moves there; a run without new messages changes nothing."""
+    from datetime import date, datetime
+
+    from tripflow.operators.totals import update_totals
+    from tripflow.schemas import MESSAGE_SCHEMA
+
+    def log(*rows):  # made-up messages: offset, trip, pickup day, duration
+        return spark.createDataFrame([
+            (None, f"{trip},1,2016-03-{day} 10:00:00,2016-03-{day} 11:00:00,1,-73.9,40.7,-73.9,40.8,N,{seconds}".encode(),
+             "trips-labelled", 0, offset, datetime(2016, 4, 1, 0, offset)) for offset, trip, day, seconds in rows], MESSAGE_SCHEMA)
+
+    run = tempfile.mkdtemp(prefix="tripflow-totals-")
+    first = [(0, "a", "01", 60), (1, "b", "01", 30), (2, "c", "02", ""), (3, "d", "04", 5)]
+    update_totals(spark, log(*first), None, f"{run}/1")
+    later = log(*first, (4, "b", "03", 40), (4, "b", "03", 40), (5, "d", "03", 5))
+    got = {r.pickup_date: r[1:] for r in update_totals(spark, later, f"{run}/1", f"{run}/2").collect()}
+    assert got == {date(2016, 3, 1): (1, 60, True), date(2016, 3, 2): (1, None, False), date(2016, 3, 3): (2, 45, True)}
+    again = {r.pickup_date: r[1:] for r in update_totals(spark, later, f"{run}/2", f"{run}/3").collect()}
+    assert again == {day: (*totals[:2], False) for day, totals in got.items()}
+
+
+def test_retraining_keeps_the_better_model(spark, sf_dir):
+    path = f"{tempfile.mkdtemp(prefix='tripflow-retrain-')}/model"
+    early = duration.training_rows(trip_features(spark.read.parquet(f"{sf_dir}/trips.parquet")
+                                                 .where("pickup_datetime < '2016-02-01'")))
+    saved = duration.fit_model(early, numTrees=1, maxDepth=1)
+    duration.save_model(saved, path)
+    rows = {r.model: r for r in models.retrain_duration_model(spark, sf_dir, path, saved_until="2016-02-01").collect()}
+    assert rows["saved"].trained_rows == early.count() < rows["new"].trained_rows
+    assert rows["saved"].test_rows == rows["new"].test_rows > 0
+    assert all(r.mae <= r.rmse for r in rows.values())
+    assert rows["new"].kept == (rows["new"].rmse < rows["saved"].rmse) != rows["saved"].kept
+    kept = duration.load_model(spark, path).stages[-1]
+    assert (kept.getNumTrees == 1) == rows["saved"].kept
+
+
+def test_database_rows_are_read_once_over_several_connections(spark, odd_dir):
+    back = exports.load_trips_table(spark, odd_dir, connections=5)
+    trips = spark.read.parquet(f"{odd_dir}/trips.parquet")
+    assert trips.where("pickup_datetime is null").count() > 0  # these have no place in any range
+    assert back.rdd.getNumPartitions() == 5
+    assert back.exceptAll(trips).count() == 0 and trips.exceptAll(back).count() == 0

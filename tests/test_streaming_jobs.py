@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tripflow.plans import streams
-from tripflow.schemas import LABELLED_TOPIC
-from tripflow.sources import read_landed_topic
+from tripflow.schemas import LABELLED_TOPIC, MESSAGE_SCHEMA
+from tripflow.sources import read_landed_topic, stream_files
 from tripflow.streaming import jobs
 from tripflow.streaming.runner import AVAILABLE_NOW
 
@@ -128,8 +128,8 @@ def test_live_eta_routes_each_message_once_and_reports_drops(spark, small_dir):
         | ((F.col("prediction") <= 700) & (F.col("topic") != "taxi-trip-dur-lt700"))
     )
     assert wrong.count() == 0
-    feats = jobs.feature_stream(read_landed_topic(spark, path, "trips-unlabelled"))
-    dropped = jobs.live_eta_dropped(spark, f"{run}/out").agg(F.sum("dropped")).first()[0]
+    feats = jobs.feature_stream(read_landed_topic(spark, path, "trips-unlabelled"), dedupe=True)
+    dropped = jobs.live_eta_dropped(spark, f"{run}/out").count()
     assert dropped == feats.filter(~duration.features_valid()).count()
     assert routed.count() + dropped == feats.count()
     values = routed.select("value").collect()
@@ -185,7 +185,7 @@ def test_several_micro_batches_equal_the_whole_table(spark, odd_dir, job, sql):
         jobs.live_index(stream, out, cp, trigger=AVAILABLE_NOW)
         result = jobs.live_index_view(spark, out, spark.read.parquet(f"{odd_dir}/indexed_trips.parquet"))
     elif job == "live_geo_density":
-        jobs.live_geo_density(stream, out, cp, trigger=AVAILABLE_NOW)
+        jobs.live_geo_density(stream, out, cp, trigger=AVAILABLE_NOW, dedupe=True)
         result = jobs.live_geo_density_view(spark, out)
     elif job == "dedupe_messages":
         jobs.dedupe_messages(stream, out, cp, trigger=AVAILABLE_NOW)
@@ -264,7 +264,7 @@ def test_copies_in_different_micro_batches_count_once(spark, odd_dir, job, sql):
         jobs.live_index(stream, out, cp, trigger=AVAILABLE_NOW)
         result = jobs.live_index_view(spark, out, spark.read.parquet(f"{odd_dir}/indexed_trips.parquet"))
     elif job == "live_geo_density":
-        jobs.live_geo_density(stream, out, cp, trigger=AVAILABLE_NOW)
+        jobs.live_geo_density(stream, out, cp, trigger=AVAILABLE_NOW, dedupe=True)
         result = jobs.live_geo_density_view(spark, out)
     elif job == "dedupe_messages":
         jobs.dedupe_messages(stream, out, cp, trigger=AVAILABLE_NOW)
@@ -281,13 +281,11 @@ def message_at(offset: int, pickup: str, n: int):
     return (b"trm-1", value.encode(), LABELLED_TOPIC, 0, offset, datetime.datetime(2016, 3, 2, 0, offset))
 
 
-def landed(spark, batches: list[list[tuple]]) -> str:
+def landed(spark, batches: list[list[tuple]], schema=MESSAGE_SCHEMA) -> str:
     """A landing folder with one file per micro-batch, in order."""
-    from tripflow.schemas import MESSAGE_SCHEMA
-
     folder, made = tempfile.mkdtemp(prefix="tripflow-landed-"), tempfile.mkdtemp(prefix="tripflow-made-")
     for k, rows in enumerate(batches):
-        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{made}/{k}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{made}/{k}")
         part = next(f for f in os.listdir(f"{made}/{k}") if f.startswith("part-"))
         shutil.copyfile(f"{made}/{k}/{part}", f"{folder}/{k}.parquet")
         os.utime(f"{folder}/{k}.parquet", (1_000_000 + k, 1_000_000 + k))
@@ -350,3 +348,37 @@ def test_search_index_replaces_documents_by_version(monkeypatch, spark):
     jobs.live_index(stream, f"{run}/out", f"{run}/cp", trigger=AVAILABLE_NOW, publish=lambda df, _: seen.extend(df.collect()))
     versions = {r.id: r[index.VERSION_FIELD] for r in seen}
     assert len(seen) == 2 and versions["id0000001"] < versions["id0000002"]
+
+
+def test_feedback_pairs_across_micro_batches(spark):
+    """A score finds its trip in whichever order they come, once, and only within a week."""
+    day = datetime.timedelta(days=1)
+    sent = datetime.datetime(2016, 3, 2)  # message_at sends within this hour
+    trips = [[message_at(0, "2016-03-01 12:00:00", 1), message_at(1, "2016-03-01 12:00:00", 3)],
+             [message_at(2, "2016-03-01 12:00:00", 2), message_at(0, "2016-03-01 12:00:00", 1)]]
+    # Made-up scores: trip 2 before its message, trip 1 after it, trip 3 a minute too late.
+    made = [[("id0000002", "v1", sent - 6 * day, 650.0), ("id0000009", "v1", sent, 1.0)],
+            [("id0000001", "v1", sent + day, 500.0), ("id0000001", "v1", sent + day, 500.0), ("id0000001", "v1", sent, None),
+             ("id0000003", "v1", sent + 7 * day + datetime.timedelta(minutes=2), 600.0)]]
+    columns = "id string, model_version string, scored_at timestamp, prediction double"
+    run = tempfile.mkdtemp(prefix="tripflow-feedback-")
+    predictions = stream_files(spark, landed(spark, made, columns), spark.createDataFrame([], columns).schema, 1)
+    messages = read_landed_topic(spark, landed(spark, trips), LABELLED_TOPIC, stream=True, max_files_per_trigger=1)
+    jobs.score_feedback(predictions, messages, f"{run}/out", f"{run}/cp", AVAILABLE_NOW)
+    rows = jobs.score_feedback_view(spark, f"{run}/out").collect()
+    assert sorted((r.id, r.error) for r in rows) == [("id0000001", -100.0), ("id0000002", 50.0)]
+
+
+def test_platform_run_goes_on_where_it_stopped(spark, odd_dir, small_dir):
+    model = f"{tempfile.mkdtemp(prefix='tripflow-model-')}/model"
+    _small_model(spark, small_dir).write().save(model)
+    out = tempfile.mkdtemp(prefix="tripflow-platform-")
+    first = {r.job: r[1:] for r in streams.live_platform_run(spark, odd_dir, out, model).collect()}
+    assert {r.job: r[1:] for r in streams.live_platform_run(spark, odd_dir, out, model).collect()} == first
+    log = spark.read.parquet(f"{odd_dir}/trip_messages.parquet").select("topic", "partition", "offset").distinct()
+    read = {r.topic: r["count"] for r in log.groupBy("topic").count().collect()}
+    labelled, unlabelled = read[LABELLED_TOPIC], read["trips-unlabelled"]
+    assert {job: n[0] for job, n in first.items()} == {
+        "live_index": labelled, "calendar_relay": labelled, "live_eta": unlabelled, "tail": labelled + unlabelled}
+    assert all(n - gone == written for job, (n, gone, written) in first.items() if job != "live_index")
+    assert 0 < first["live_index"][2] <= labelled - first["live_index"][1]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import parse_time
@@ -134,54 +134,49 @@ def top_terminals(messages: DataFrame, k: int = 10) -> DataFrame:
     ).filter("rank > 0")
 
 
+def committed_offsets(checkpoints: DataFrame, query_name: str) -> dict[int, int]:
+    """The last offset a query has committed in each partition of its topic; one row per partition is read."""
+    rows = (
+        checkpoints.filter((F.col("query_name") == query_name) & (F.col("topic") == QUERY_TOPICS[query_name]))
+        .groupBy("partition")
+        .agg(F.max("committed_offset").alias("committed"))
+        .collect()
+    )
+    return {r["partition"]: r["committed"] for r in rows}
+
+
+def is_pending(committed: dict[int, int]) -> Column:
+    """True for messages after the committed offset of their partition, and for those of other partitions."""
+    if not committed:
+        return F.lit(True)
+    known = F.create_map(*[c for p, o in committed.items() for c in (F.lit(p), F.lit(o).cast("bigint"))])
+    return F.col("offset") > F.coalesce(F.try_element_at(known, F.col("partition")), F.lit(-1))
+
+
 def pending_messages(messages: DataFrame, checkpoints: DataFrame, query_name: str = "live_index") -> DataFrame:
     """Messages a stopped streaming query still has to process after a restart.
 
     A message is pending when its offset is above the query's committed offset for
-    its partition, or when the partition has no committed offset at all.  The
-    checkpoint table holds one row per topic partition, so the join's small side is
-    bounded by the partition count, not by the data.
+    its partition, or when the partition has no committed offset at all.
     """
-    topic = QUERY_TOPICS[query_name]
-    committed = checkpoints.filter((F.col("query_name") == query_name) & (F.col("topic") == topic)).select(
-        "partition", "committed_offset"
-    )
-    msgs = messages.filter(F.col("topic") == topic)
-    pending = (
-        msgs.join(committed, "partition", "left")
-        .filter(F.col("committed_offset").isNull() | (F.col("offset") > F.col("committed_offset")))
-        .select(
-            "topic",
-            "partition",
-            "offset",
-            F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"),
-            "timestamp",
-        )
-    )
-    return distinct_deliveries(pending)
+    pending = messages.filter(
+        (F.col("topic") == QUERY_TOPICS[query_name]) & is_pending(committed_offsets(checkpoints, query_name)))
+    return distinct_deliveries(pending.select(
+        "topic", "partition", "offset", F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"), "timestamp"))
 
 
 def starting_offsets(checkpoints: DataFrame, query_name: str, partitions: list[int] | None = None) -> str:
     """Kafka ``startingOffsets`` JSON that resumes a query right after its last committed offsets.
 
-    The checkpoint table holds one row per topic partition, so reading it to the
-    driver is bounded by the partition count.  Partitions listed in
-    ``partitions`` without a committed offset start from the earliest offset (-2).
+    Partitions listed in ``partitions`` without a committed offset start from the earliest offset (-2).
     """
     import json
 
-    topic = QUERY_TOPICS[query_name]
-    rows = (
-        checkpoints.filter((F.col("query_name") == query_name) & (F.col("topic") == topic))
-        .groupBy("partition")
-        .agg(F.max("committed_offset").alias("committed"))
-        .collect()
-    )
-    offsets = {str(r["partition"]): int(r["committed"]) + 1 for r in rows}
+    offsets = {str(p): o + 1 for p, o in committed_offsets(checkpoints, query_name).items()}
     for p in partitions or []:
         offsets.setdefault(str(p), -2)
-    return json.dumps({topic: dict(sorted(offsets.items(), key=lambda kv: int(kv[0])))})
+    return json.dumps({QUERY_TOPICS[query_name]: dict(sorted(offsets.items(), key=lambda kv: int(kv[0])))})
 
 
 QUARANTINE_REASONS = ["null_value", "field_count", "bad_id", "bad_number", "bad_time"]

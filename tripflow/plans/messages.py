@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import messages as msg_ops
-from tripflow.operators import records, rollups
+from tripflow.operators import records, rollups, totals
 from tripflow.plans.sql_snippets import (
     labelled_fields,
     parsed_labelled,
@@ -19,7 +19,7 @@ from tripflow.plans.sql_snippets import (
     sql_weekday,
 )
 from tripflow.schemas import LABELLED, LABELLED_TOPIC, PICKUP_ONLY, UNLABELLED, UNLABELLED_TOPIC, Layout
-from tripflow.session import use_utc
+from tripflow.session import run_dir, use_utc
 from tripflow.sources import read_landed_topic, read_table
 
 
@@ -198,6 +198,34 @@ WHERE c.committed_offset IS NULL OR m."offset" > c.committed_offset
 """
 
 
+def refresh_daily_totals(spark: SparkSession, tables_dir: str, state: str | None = None, out: str | None = None) -> DataFrame:
+    """Bring stored trip totals per pickup date up to date from messages that they do not hold yet.
+
+    ``state`` is the folder an earlier run wrote to its ``out``.  The first run has none and begins
+    with the messages that the live index has committed.
+    """
+    log = _messages(spark, tables_dir, LABELLED_TOPIC)
+    out = out or f"{run_dir(spark, 'refresh_daily_totals')}/updated"
+    if state is None:
+        state = f"{run_dir(spark, 'refresh_daily_totals')}/committed"
+        committed = msg_ops.committed_offsets(read_table(spark, tables_dir, "stream_checkpoints"), "live_index")
+        totals.update_totals(spark, log, None, state, upto=committed)
+    return totals.update_totals(spark, log, state, out)
+
+
+_NEWEST_SQL = """SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*)::BIGINT AS trips, sum(trip_duration)::BIGINT AS total_duration
+FROM (SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1)
+WHERE pickup_datetime IS NOT NULL GROUP BY 1"""
+REFRESH_DAILY_TOTALS_SQL = f"""
+WITH p AS (SELECT * FROM ({parsed_labelled()}) WHERE id <> ''),
+c AS (SELECT p.* FROM p JOIN stream_checkpoints c ON p.partition = c.partition AND "offset" <= committed_offset
+      AND query_name = 'live_index' AND topic = '{LABELLED_TOPIC}'),
+new AS ({_NEWEST_SQL.format(rows='p')}), old AS ({_NEWEST_SQL.format(rows='c')})
+SELECT new.*, (old.trips, old.total_duration) IS DISTINCT FROM (new.trips, new.total_duration) AS changed
+FROM new LEFT JOIN old USING (pickup_date)
+"""
+
+
 def quarantine_bad_records(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Split labelled messages into accepted trips and quarantined records with their first failing check.
 
@@ -210,8 +238,6 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, out: str | None
     """
     from pyspark import StorageLevel
 
-    from tripflow.session import run_dir
-
     out = out or run_dir(spark, "quarantine_bad_records")
     decided = msg_ops.quarantine_decisions(_messages(spark, tables_dir, LABELLED_TOPIC)).persist(
         StorageLevel.MEMORY_AND_DISK

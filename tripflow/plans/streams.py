@@ -10,11 +10,17 @@ processing-time triggers.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.models import duration
 from tripflow.operators import search
-from tripflow.plans.models import trained_model
+from tripflow.operators.records import distinct_deliveries, parse_messages
+from tripflow.plans.models import fit_and_save, trained_model
 from tripflow.plans.sql_snippets import (
     parsed_labelled,
     sql_month_tr,
@@ -24,11 +30,11 @@ from tripflow.plans.sql_snippets import (
     sql_weekday,
     sql_weekday_tr,
 )
-from tripflow.schemas import LABELLED_TOPIC, UNLABELLED_TOPIC
+from tripflow.schemas import LABELLED, LABELLED_TOPIC, UNLABELLED_TOPIC
 from tripflow.session import run_dir, use_utc
-from tripflow.sources import read_landed_topic, read_table
+from tripflow.sources import read_landed_topic, read_table, stream_files
 from tripflow.streaming import jobs
-from tripflow.streaming.runner import AVAILABLE_NOW
+from tripflow.streaming.runner import AVAILABLE_NOW, read_batches
 
 
 def _stream(spark: SparkSession, tables_dir: str, topic: str | None) -> DataFrame:
@@ -103,6 +109,66 @@ def live_duration_routing(spark: SparkSession, tables_dir: str, model_path: str
     return jobs.live_eta_view(spark, out)
 
 
+def live_score_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair each predicted duration with the finished trip, to watch live errors and collect training data."""
+    out, cp = _folders(spark, "live_score_feedback")
+    schema = read_table(spark, tables_dir, "duration_scores").schema
+    predictions = stream_files(spark, f"{tables_dir.rstrip('/')}/duration_scores.parquet", schema)
+    jobs.score_feedback(predictions, _stream(spark, tables_dir, LABELLED_TOPIC), out, cp, AVAILABLE_NOW)
+    return jobs.score_feedback_view(spark, out)
+
+
+LIVE_SCORE_FEEDBACK_SQL = f"""
+SELECT DISTINCT s.id, model_version, timezone('UTC', scored_at) AS scored_at, prediction, trip_duration,
+       prediction - trip_duration AS error
+FROM duration_scores s JOIN ({parsed_labelled()}) p ON s.id = p.id AND s.id <> '' AND NOT isnan(prediction) AND trip_duration IS NOT NULL
+ AND p."timestamp" BETWEEN timezone('UTC', scored_at) - INTERVAL 7 DAY AND timezone('UTC', scored_at) + INTERVAL 7 DAY
+"""
+
+
+def live_platform_run(spark: SparkSession, tables_dir: str, out: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Run the live index, calendar relay, duration routing and tail side by side; report what each read and wrote.
+
+    Every job has its own checkpoint below ``out``, so a later call with the same folder goes on
+    where the jobs stopped.  The duration model is loaded from ``model_path``, or else trained and saved first.
+    """
+    out = out or run_dir(spark, "live_platform_run")
+    if model_path is None:
+        model_path = f"{fit_and_save(spark, tables_dir, 'live_platform_run')[1]}/model"
+    model = duration.load_model(spark, model_path)
+    mapping = search.load_mapping(read_table(spark, tables_dir, "index_mappings"), "trips-live")
+    labelled, unlabelled = (_stream(spark, tables_dir, t) for t in (LABELLED_TOPIC, UNLABELLED_TOPIC))
+    starts = {
+        "live_index": lambda *to: jobs.live_index(labelled, *to, mapping, trigger=AVAILABLE_NOW),
+        "calendar_relay": lambda *to: jobs.calendar_relay(labelled, *to, trigger=AVAILABLE_NOW),
+        "live_eta": lambda *to: jobs.live_eta(unlabelled, model, *to, trigger=AVAILABLE_NOW),
+        "tail": lambda *to: jobs.tail_topic(_stream(spark, tables_dir, None), *to, trigger=AVAILABLE_NOW),
+    }
+    with ThreadPoolExecutor(len(starts)) as side_by_side:
+        for running in [side_by_side.submit(start, f"{out}/{job}/out", f"{out}/{job}/checkpoint") for job, start in starts.items()]:
+            running.result()
+
+    log = read_landed_topic(spark, f"{tables_dir.rstrip('/')}/trip_messages.parquet", LABELLED_TOPIC)
+    no_id = F.coalesce(F.col("id") == "", F.lit(True))
+    without_id = distinct_deliveries(parse_messages(log, LABELLED).select("partition", "offset", no_id.alias("left_out")))
+    indexed = read_batches(spark, f"{out}/live_index/out/docs", T.StructType().add("id", "string")).select("id").distinct()
+    routed = jobs.live_eta_view(spark, f"{out}/live_eta/out").select(F.lit(False).alias("left_out"))
+    dropped = jobs.live_eta_dropped(spark, f"{out}/live_eta/out").select(F.lit(True).alias("left_out"))
+    handled = {
+        "live_index": without_id,
+        "calendar_relay": jobs.calendar_relay_view(spark, f"{out}/calendar_relay/out").withColumn("left_out", F.lit(False)),
+        "live_eta": routed.unionByName(dropped),
+        "tail": jobs.tail_view(spark, f"{out}/tail/out").withColumn("left_out", F.lit(False)),
+    }
+    report = [
+        rows.agg(F.lit(job).alias("job"), F.count(F.lit(1)).alias("messages_read"), F.count_if("left_out").alias("messages_left_out"))
+        .withColumn("records_written", indexed.agg(F.count(F.lit(1))).scalar() if job == "live_index"
+                    else F.col("messages_read") - F.col("messages_left_out"))
+        for job, rows in handled.items()
+    ]
+    return reduce(DataFrame.unionByName, report)
+
+
 def live_window_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly pickup-window totals per vendor, kept current as labelled messages stream in."""
     out, cp = _folders(spark, "live_window_rollup")
@@ -121,7 +187,7 @@ FROM p WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2
 def live_geo_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickup grid-cell counts kept current as labelled messages stream in."""
     out, cp = _folders(spark, "live_geo_density")
-    jobs.live_geo_density(_stream(spark, tables_dir, LABELLED_TOPIC), out, cp, trigger=AVAILABLE_NOW)
+    jobs.live_geo_density(_stream(spark, tables_dir, LABELLED_TOPIC), out, cp, trigger=AVAILABLE_NOW, dedupe=True)
     return jobs.live_geo_density_view(spark, out)
 
 

@@ -2,6 +2,6 @@
 
 from tripflow.sources.files import read_csv, read_table
 from tripflow.sources.jdbc import read_jdbc
-from tripflow.sources.topics import read_landed_topic, read_topic
+from tripflow.sources.topics import read_landed_topic, read_topic, stream_files
 
-__all__ = ["read_csv", "read_jdbc", "read_landed_topic", "read_table", "read_topic"]
+__all__ = ["read_csv", "read_jdbc", "read_landed_topic", "read_table", "read_topic", "stream_files"]

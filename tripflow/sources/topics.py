@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.schemas import MESSAGE_SCHEMA
 
@@ -52,6 +53,17 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def stream_files(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a Parquet table as a stream of its files; new files are picked up as micro-batches."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder, name = _stream_location(spark, path)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(folder)
+
+
 def read_landed_topic(
     spark: SparkSession,
     path: str,
@@ -65,13 +77,7 @@ def read_landed_topic(
     ``stream=True`` new files are picked up as micro-batches.
     """
     if stream:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if max_files_per_trigger is not None:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        folder, name = _stream_location(spark, path)
-        if name is not None:
-            reader = reader.option("pathGlobFilter", name)
-        df = reader.parquet(folder)
+        df = stream_files(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
     else:
         df = spark.read.parquet(path)
     df = df.select(*MESSAGE_SCHEMA.fieldNames())

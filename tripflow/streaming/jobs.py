@@ -5,14 +5,14 @@ same transforms work on a bounded table, which keeps batch and stream results
 identical.  A message position delivered twice is handled in one of two ways:
 
 * Jobs whose output is keyed by message position or trip id (calendar relay,
-  tail, scoring, live index, fan-out) remove copies inside each micro-batch with
+  tail, scoring, routing, live index, fan-out) remove copies inside each micro-batch with
   a ``distinct`` that combines map-side, and their views remove copies that
   landed in different micro-batches on read.  They keep no de-duplication state.
-* Jobs that count (grid cells, window rollup, routing with its dropped count)
-  need every position exactly once across micro-batches, so they use a
-  streaming de-duplication on (topic, partition, offset) whose state holds one
-  small key per position (RocksDB-backed).  A Kafka source never re-delivers a
-  position within one query, so ``dedupe=False`` drops that state there.
+* Jobs that count need every position exactly once across micro-batches.  The
+  window rollup remembers positions until its watermark passes them.  Grid cells
+  count over all time: a Kafka source never re-delivers a position within one
+  query, so they remember none unless ``dedupe=True`` asks for it, which a landed
+  log with copies needs and which keeps one small key per position for good.
 
 Each job writes through ``foreachBatch`` into folders keyed by micro-batch id, so
 a micro-batch replayed after a failure overwrites its own output; the ``*_view``
@@ -179,7 +179,7 @@ def tail_view(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def feature_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def feature_stream(messages: DataFrame, dedupe: bool = False) -> DataFrame:
     """Unlabelled messages as the six model features, with position and trip id."""
     parsed = records.parse_messages(deliveries(messages, dedupe), UNLABELLED)
     return trip_features(parsed, label=False, keep=("partition", "offset", "id"))
@@ -220,24 +220,22 @@ ROUTED_COLUMNS = ["partition", "offset", "id", "topic", "value", "prediction"]
 
 
 def live_eta(messages: DataFrame, model, out: str, checkpoint: str, trigger: Trigger = Trigger(),
-             ties: str = "short", dedupe: bool = True, publish=None):
+             ties: str = "short", dedupe: bool = False, publish=None):
     """Score unlabelled messages and route each to the long-trip or short-trip topic at 700 seconds.
 
-    Each micro-batch counts the messages dropped for invalid features (written
-    to ``out/dropped``), scores the rest, and publishes every prediction in one
+    Each micro-batch notes the positions of messages dropped for invalid features (in
+    ``out/dropped``), scores the rest, and publishes every prediction in one
     write to the topic chosen per row, keyed by trip id (``out/topics``, or
     ``publish`` such as :func:`tripflow.sinks.topics.kafka_publisher`).  The
     model is loaded once by the caller and shipped with the plan.
     """
     publish = publish or landed_publisher(f"{out}/topics")
+    drop = batch_writer(f"{out}/dropped", ["partition", "offset"])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            dropped = df.filter(~duration.features_valid()).agg(F.count(F.lit(1)).alias("dropped"))
-            dropped.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{out}/dropped/batch_id={batch_id}"
-            )
+            drop(df.filter(~duration.features_valid()), batch_id)
             scored = duration.score(model, df.filter(duration.features_valid()))
             routed = scores.route(scored, ties=ties).withColumn("value", records.encode_prediction(scored))
             publish(
@@ -251,12 +249,55 @@ def live_eta(messages: DataFrame, model, out: str, checkpoint: str, trigger: Tri
 
 
 def live_eta_view(spark: SparkSession, out: str) -> DataFrame:
+    """The routed predictions, one per message position."""
     schema = "partition int, offset long, id string, topic string, value string, prediction double"
-    return spark.read.schema(schema).parquet(f"{out}/topics").select(*ROUTED_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{out}/topics").select(*ROUTED_COLUMNS).distinct()
 
 
 def live_eta_dropped(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/dropped")
+    """Positions of the messages that could not be scored."""
+    return spark.read.schema("partition int, offset long").parquet(f"{out}/dropped").select("partition", "offset").distinct()
+
+
+# ---------------------------------------------------------------- feedback on scores
+
+
+def score_feedback_stream(predictions: DataFrame, messages: DataFrame, days: int = 7) -> DataFrame:
+    """Pair predictions with the finished trips whose message came at most ``days`` before or after.
+
+    Either may arrive first.  Each waits until the newest times of both streams are ``2 * days``
+    and the window itself later, so the state stays bounded.  Copies are removed before they pair up.
+    """
+    wait = f"{2 * days} days"
+    made = (
+        predictions.filter(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
+        .select("id", "model_version", "scored_at", "prediction")
+        .withWatermark("scored_at", wait)
+        .dropDuplicates()
+    )
+    finished = (
+        records.parse_messages(messages, LABELLED, keep=("timestamp",))
+        .filter("id <> '' AND trip_duration IS NOT NULL")
+        .select(F.col("id").alias("trip"), F.col("timestamp").alias("finished_at"), "trip_duration")
+        .withWatermark("finished_at", wait)
+        .dropDuplicates()
+    )
+    near = F.expr(f"id = trip AND finished_at BETWEEN scored_at - INTERVAL {days} DAYS AND scored_at + INTERVAL {days} DAYS")
+    return made.join(finished, near).select(
+        "id", "model_version", "scored_at", "prediction", "trip_duration", (F.col("prediction") - F.col("trip_duration")).alias("error"))
+
+
+FEEDBACK = "id string, model_version string, scored_at timestamp, prediction double, trip_duration int, error double"
+
+
+def score_feedback(predictions: DataFrame, messages: DataFrame, out: str, checkpoint: str, trigger: Trigger = Trigger()):
+    """Write each prediction with the true duration once its trip is known."""
+    return run(score_feedback_stream(predictions, messages), once_per_batch(batch_writer(out)), checkpoint, trigger)
+
+
+def score_feedback_view(spark: SparkSession, out: str) -> DataFrame:
+    """Each pair once, also where a trip was sent again."""
+    return spark.read.schema(FEEDBACK).parquet(out).drop("batch_id").distinct()
 
 
 # ---------------------------------------------------------------- stateful aggregates
@@ -320,7 +361,7 @@ def live_window_rollup_view(spark: SparkSession, out: str) -> DataFrame:
 
 
 def geo_density_stream(messages: DataFrame, cell_degrees: float = rollups.DEFAULT_CELL_DEGREES,
-                       dedupe: bool = True) -> DataFrame:
+                       dedupe: bool = False) -> DataFrame:
     """Running trip counts per pickup grid cell."""
     parsed = records.parse_messages(deliveries(messages, dedupe), LABELLED)
     lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
@@ -333,7 +374,7 @@ def geo_density_stream(messages: DataFrame, cell_degrees: float = rollups.DEFAUL
 
 def live_geo_density(messages: DataFrame, out: str, checkpoint: str,
                      cell_degrees: float = rollups.DEFAULT_CELL_DEGREES, trigger: Trigger = Trigger(),
-                     dedupe: bool = True):
+                     dedupe: bool = False):
     """Keep pickup-cell trip counts current for the live map."""
     stream = geo_density_stream(messages, cell_degrees, dedupe)
     return run(stream, batch_writer(out), checkpoint, trigger, output_mode="update")
