@@ -3,6 +3,7 @@
     spark-submit --py-files tripflow.zip tripflow/cli.py <job> --tables <folder> [--out <path>]
     python -m tripflow <job> --tables <folder> [--out <path>] [--format parquet|csv|json]
 
+``--set name=value`` passes a job's own settings, such as ``url`` of a database or ``model_path``.
 ``--tables`` is the folder holding one ``<table>.parquet`` per trip table.  Without
 ``--out`` the first rows of the result are printed.  ``--list`` shows the jobs.
 """
@@ -36,12 +37,26 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return jobs
 
 
+def job_settings(job: Callable, given: list[str]) -> dict[str, object]:
+    """``name=value`` pairs as the job's optional arguments; numbers where the default is one."""
+    known = dict(list(inspect.signature(job).parameters.items())[2:])
+    settings = {}
+    for pair in given:
+        name, _, value = pair.partition("=")
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no setting {name!r}; it has: {', '.join(known) or 'none'}")
+        default = known[name].default
+        settings[name] = type(default)(value) if isinstance(default, (int, float)) else value
+    return settings
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tripflow", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("--tables")
     parser.add_argument("--out")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -51,8 +66,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing --tables")
+    try:
+        settings = job_settings(jobs[args.job], args.set)
+    except ValueError as wrong:
+        parser.error(str(wrong))
     spark = build_session(f"tripflow-{args.job}")
-    result = jobs[args.job](spark, args.tables)
+    result = jobs[args.job](spark, args.tables, **settings)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
     else:
