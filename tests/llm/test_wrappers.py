@@ -41,6 +41,17 @@ def test_other_layouts_and_odd_rows(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("opening", ['<body class="right-sidebar">', '<body><div class="with-sidebar">', '<body><form action="/">',
+                                     '<body class="search"><form>', '<body><article class="post tag-search category-social">'])
+def test_marks_around_whole_articles(spark, opening):
+    # Pages made up for the test.
+    pages = [(n, f"http://example.com/{n}", f'{opening}<nav>Menu</nav><div class="text"><p>Story {n} {"goes on " * 30}</p></div>'
+              '<div class="social-share">Share this</div>') for n in range(4)]
+    pages.append((4, "http://menu.example.com", "<body><nav>Nothing but a menu</nav>"))
+    rows = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {n: f"Story {n} {'goes on ' * 30}".strip() for n in range(4)} | {4: ""}
+
+
 def test_mismatches_become_optional_or_repeated():
     def slots(text):
         return [[c, False, False, 1] for c in text]

@@ -19,18 +19,19 @@ TOKENS = re.compile(r"<(script|style|noscript|template|title|textarea)\b.*?(?:</
                     re.IGNORECASE | re.DOTALL)
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track".split())
-# Elements, and words in a class, id or role, that never hold an article's own text.
+# Elements, and classes, ids and roles made of such words only, that stand beside an article.
 ASIDE_TAGS = set("nav header footer aside form button select dialog menu".split())
-ASIDE_NAMES = re.compile(r"\b(ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|foot\w*|head|header|masthead|comments?|"
-                         r"respon[ds]\w*|notices?|cookies?|consent|alert|popup|modal|share|social|related|newsletter|subscribe|search)\b")
+ASIDE_WORD = (r"(ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|foot\w*|head|header|masthead|comments?|"
+              r"respon[ds]\w*|notices?|cookies?|consent|alert|popup|modal|share|social|related|newsletter|subscribe|search)")
+ASIDE_NAME = re.compile(rf"{ASIDE_WORD}([-_]+{ASIDE_WORD})*")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
 def text_blocks(html: str) -> list[tuple[str, str]]:
     """The page's blocks of text in order, each with the path of elements around it.
 
-    Character references are decoded and white space is made single.  A path ends in ``!`` if an
-    element around the block marks it as no part of an article.
+    Character references are decoded and white space is made single.  Elements marked as
+    no part of an article end in ``!``.
     """
     out: list[tuple[str, str]] = []
     path: list[str] = []
@@ -39,7 +40,7 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     def close() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            out.append(("/".join(path) + "!" * any(p.endswith("!") for p in path), text))
+            out.append(("/".join(path), text))
         parts.clear()
 
     for raw, end, tag, attributes, text in TOKENS.findall(html):
@@ -60,8 +61,8 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
                         del path[at:]
             if not end:
                 names = " ".join(n.strip("\"'") for n in NAMED.findall(attributes)).lower()
-                aside = tag in ASIDE_TAGS or ASIDE_NAMES.search(names.replace("_", " "))
-                path.append(f"{tag}.{'.'.join(sorted(set(names.split())))}".rstrip(".") + "!" * bool(aside))
+                aside = tag in ASIDE_TAGS or any(map(ASIDE_NAME.fullmatch, names.split()))
+                path.append(f"{tag}.{'.'.join(sorted(set(names.replace('/', ' ').replace('!', ' ').split())))}".rstrip(".") + "!" * aside)
     close()
     return out
 
@@ -96,10 +97,37 @@ def align(a: Wrapper, b: Wrapper) -> Wrapper:
     return fold(out)
 
 
-def article_path(wrapper: Wrapper) -> str:
+def marked(path: str) -> list[str]:
+    """The paths of all marked elements around a block, outermost first."""
+    steps = path.split("/")
+    return ["/".join(steps[:n + 1]) for n, step in enumerate(steps) if step.endswith("!")]
+
+
+def wrongly_marked(wrapper: Wrapper) -> list[str]:
+    """Marked elements beside which a host has next to no text, such as a form around the whole page.
+
+    Menus, footers and the like stay marked, also on a host that has nothing else.
+    """
+    wrong: list[str] = []
+    while True:
+        beside, inside = 0, {}
+        for path, _, _, size in wrapper:
+            left = [m for m in marked(path) if m not in wrong]
+            if left:
+                inside[left[0]] = inside.get(left[0], 0) + size
+            else:
+                beside += size
+        around = [m for m in inside if re.split(r"[.!]", m.rpartition("/")[2])[0] not in ASIDE_TAGS - {"form"}]
+        largest = max(around, key=inside.get, default="")
+        if not largest or 2 * inside[largest] <= sum(inside.values()) + beside or 20 * beside >= inside[largest]:
+            return wrong
+        wrong.append(largest)
+
+
+def article_path(wrapper: Wrapper, wrong: list[str]) -> str:
     """The innermost element that holds nearly all text of slots not marked as aside."""
     weights: dict[str, int] = {}
-    slots = [s for s in wrapper if not s[0].endswith("!")]
+    slots = [s for s in wrapper if set(marked(s[0])) <= set(wrong)]
     for path, _, _, size in slots:
         steps = path.split("/")
         for depth in range(len(steps) + 1):
@@ -111,9 +139,9 @@ def article_path(wrapper: Wrapper) -> str:
     return max(frames, key=lambda p: p.count("/") + bool(p), default="")
 
 
-def article_text(html: str, frame: str) -> str:
+def article_text(html: str, frame: str, wrong: list[str]) -> str:
     """All text inside the frame, or, where the page has no such element, all that is not marked as aside."""
-    blocks = [(path, text) for path, text in text_blocks(html) if not path.endswith("!")]
+    blocks = [(path, text) for path, text in text_blocks(html) if set(marked(path)) <= set(wrong)]
     inside = [text for path, text in blocks if path == frame or path.startswith(f"{frame}/") or not frame]
     return " ".join(inside or [text for _, text in blocks])
 
@@ -146,13 +174,14 @@ def main_texts(pages: DataFrame) -> DataFrame:
         wrapper: Wrapper = []
         for n, part in enumerate(sorted(parts["wrapper"])):
             wrapper = align(wrapper, json.loads(part)) if n else json.loads(part)
-        return pd.DataFrame({"host": parts["host"][:1], "wrapper": [json.dumps(wrapper)], "frame": [article_path(wrapper)]})
+        wrong = wrongly_marked(wrapper)
+        return pd.DataFrame({"host": parts["host"][:1], "frame": [article_path(wrapper, wrong)], "wrong": [wrong]})
 
     partial = rows.select("host", "html").mapInArrow(infer, "host string, wrapper string")
-    wrappers = saved(partial.groupBy("host").applyInPandas(merge, "host string, wrapper string, frame string"), "wrappers")
+    wrappers = saved(partial.groupBy("host").applyInPandas(merge, "host string, frame string, wrong array<string>"), "wrappers")
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, frame: pd.Series) -> pd.Series:
-        return pd.Series([article_text(h, f) for h, f in zip(html, frame)], dtype=object)
+    def extract(html: pd.Series, frame: pd.Series, wrong: pd.Series) -> pd.Series:
+        return pd.Series([article_text(h, f, list(w)) for h, f, w in zip(html, frame, wrong)], dtype=object)
 
-    return rows.join(wrappers.select("host", "frame"), "host").select("page_id", "url", extract("html", "frame").alias("text"))
+    return rows.join(wrappers, "host").select("page_id", "url", extract("html", "frame", "wrong").alias("text"))
