@@ -9,6 +9,7 @@ from tripflow.llm import token_files
 from tripflow.llm.decontaminate import benchmark_hits
 from tripflow.llm.exact_dedup import exact_groups
 from tripflow.llm.lattice import score_texts, vocabulary
+from tripflow.llm.line_index import add_documents, cut_common_lines, empty_index
 from tripflow.llm.near_dup import near_duplicate_classes
 from tripflow.llm.packing import pack_documents
 from tripflow.llm.repeats import remove_repeats
@@ -92,3 +93,10 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, tables, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_common_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Drop all lines that at least ten documents share."""
+    docs, folder = read_table(spark, tables, "documents"), run_dir(spark, "line-index")
+    index = add_documents(empty_index(spark, f"{folder}/empty", least=10), docs, f"{folder}/index")
+    return cut_common_lines(docs, index).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
