@@ -107,7 +107,7 @@ def test_stream_scoring_equals_batch_scoring(spark, small_dir):
     jobs.stream_score(read_landed_topic(spark, path, "trips-unlabelled", stream=True), model, f"{run}/out",
                       f"{run}/cp", trigger=AVAILABLE_NOW)
     streamed = spark.read.parquet(f"{run}/out").drop("batch_id")
-    batch_rows = jobs.feature_stream(read_landed_topic(spark, path, "trips-unlabelled")).filter(duration.features_valid())
+    batch_rows = jobs.feature_stream(read_landed_topic(spark, path, "trips-unlabelled")).distinct().filter(duration.features_valid())
     batch = duration.score(model, batch_rows).select(*jobs.SCORED_COLUMNS)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
@@ -149,7 +149,7 @@ def test_closed_windows_are_emitted_once_and_final(spark, small_dir):
     jobs.live_window_rollup(stream, f"{run}/closed", f"{run}/cp1", trigger=AVAILABLE_NOW, emit="closed")
     stream = read_landed_topic(spark, landing, LABELLED_TOPIC, stream=True, max_files_per_trigger=1)
     jobs.live_window_rollup(stream, f"{run}/update", f"{run}/cp2", trigger=AVAILABLE_NOW)
-    closed = spark.read.parquet(f"{run}/closed").drop("batch_id")
+    closed = jobs.closed_windows_view(spark, f"{run}/closed")
     final = jobs.live_window_rollup_view(spark, f"{run}/update")
     keys = ["window_start", "vendor_id"]
     assert closed.count() > 0
@@ -185,7 +185,7 @@ def test_several_micro_batches_equal_the_whole_table(spark, odd_dir, job, sql):
         jobs.live_index(stream, out, cp, trigger=AVAILABLE_NOW)
         result = jobs.live_index_view(spark, out, spark.read.parquet(f"{odd_dir}/indexed_trips.parquet"))
     elif job == "live_geo_density":
-        jobs.live_geo_density(stream, out, cp, trigger=AVAILABLE_NOW, dedupe=True)
+        jobs.live_geo_density(stream, out, cp, trigger=AVAILABLE_NOW)
         result = jobs.live_geo_density_view(spark, out)
     elif job == "dedupe_messages":
         jobs.dedupe_messages(stream, out, cp, trigger=AVAILABLE_NOW)
@@ -193,8 +193,8 @@ def test_several_micro_batches_equal_the_whole_table(spark, odd_dir, job, sql):
     else:
         jobs.calendar_relay(stream, out, cp, trigger=AVAILABLE_NOW)
         result = jobs.calendar_relay_view(spark, out)
-    batches = spark.read.parquet(out if job != "live_index" else f"{out}/docs").select("batch_id").distinct().count()
-    assert batches == 3
+    written = {"live_index": f"{out}/docs", "live_geo_density": f"{out}/cells"}.get(job, out)
+    assert len([part for part in os.listdir(written) if not part.startswith(("_", "."))]) == 3
     assert_same_rows(result, odd_dir, sql)
 
 
@@ -211,9 +211,9 @@ def test_stream_scoring_after_restart_equals_batch(spark, small_dir):
                 os.link(os.path.join(chunk, f), os.path.join(landing, f"{i}-{f}"))
         stream = read_landed_topic(spark, landing, "trips-unlabelled", stream=True)
         jobs.stream_score(stream, model, f"{run}/out", f"{run}/cp", trigger=AVAILABLE_NOW)
-    streamed = spark.read.parquet(f"{run}/out").drop("batch_id")
+    streamed = jobs.stream_score_view(spark, f"{run}/out", spark.read.parquet(f"{run}/out").drop("batch_id").schema)
     batch_rows = jobs.feature_stream(spark.read.parquet(f"{small_dir}/trip_messages.parquet").filter(
-        F.col("topic") == "trips-unlabelled")).filter(duration.features_valid())
+        F.col("topic") == "trips-unlabelled")).distinct().filter(duration.features_valid())
     batch = duration.score(model, batch_rows).select(*jobs.SCORED_COLUMNS)
     assert spark.read.parquet(f"{run}/out").select("batch_id").distinct().count() == 2
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
@@ -264,7 +264,7 @@ def test_copies_in_different_micro_batches_count_once(spark, odd_dir, job, sql):
         jobs.live_index(stream, out, cp, trigger=AVAILABLE_NOW)
         result = jobs.live_index_view(spark, out, spark.read.parquet(f"{odd_dir}/indexed_trips.parquet"))
     elif job == "live_geo_density":
-        jobs.live_geo_density(stream, out, cp, trigger=AVAILABLE_NOW, dedupe=True)
+        jobs.live_geo_density(stream, out, cp, trigger=AVAILABLE_NOW)
         result = jobs.live_geo_density_view(spark, out)
     elif job == "dedupe_messages":
         jobs.dedupe_messages(stream, out, cp, trigger=AVAILABLE_NOW)

@@ -15,7 +15,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripflow.models import duration
 from tripflow.operators import search
@@ -34,7 +33,7 @@ from tripflow.schemas import LABELLED, LABELLED_TOPIC, UNLABELLED_TOPIC
 from tripflow.session import run_dir, use_utc
 from tripflow.sources import read_landed_topic, read_table, stream_files
 from tripflow.streaming import jobs
-from tripflow.streaming.runner import AVAILABLE_NOW, read_batches
+from tripflow.streaming.runner import AVAILABLE_NOW
 
 
 def _stream(spark: SparkSession, tables_dir: str, topic: str | None) -> DataFrame:
@@ -151,7 +150,7 @@ def live_platform_run(spark: SparkSession, tables_dir: str, out: str | None = No
     log = read_landed_topic(spark, f"{tables_dir.rstrip('/')}/trip_messages.parquet", LABELLED_TOPIC)
     no_id = F.coalesce(F.col("id") == "", F.lit(True))
     without_id = distinct_deliveries(parse_messages(log, LABELLED).select("partition", "offset", no_id.alias("left_out")))
-    indexed = read_batches(spark, f"{out}/live_index/out/docs", T.StructType().add("id", "string")).select("id").distinct()
+    indexed = jobs.live_documents(spark, f"{out}/live_index/out").read().select("id")
     routed = jobs.live_eta_view(spark, f"{out}/live_eta/out").select(F.lit(False).alias("left_out"))
     dropped = jobs.live_eta_dropped(spark, f"{out}/live_eta/out").select(F.lit(True).alias("left_out"))
     handled = {
@@ -187,7 +186,7 @@ FROM p WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2
 def live_geo_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickup grid-cell counts kept current as labelled messages stream in."""
     out, cp = _folders(spark, "live_geo_density")
-    jobs.live_geo_density(_stream(spark, tables_dir, LABELLED_TOPIC), out, cp, trigger=AVAILABLE_NOW, dedupe=True)
+    jobs.live_geo_density(_stream(spark, tables_dir, LABELLED_TOPIC), out, cp, trigger=AVAILABLE_NOW)
     return jobs.live_geo_density_view(spark, out)
 
 

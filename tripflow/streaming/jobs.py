@@ -8,15 +8,14 @@ identical.  A message position delivered twice is handled in one of two ways:
   tail, scoring, routing, live index, fan-out) remove copies inside each micro-batch with
   a ``distinct`` that combines map-side, and their views remove copies that
   landed in different micro-batches on read.  They keep no de-duplication state.
-* Jobs that count need every position exactly once across micro-batches.  The
-  window rollup remembers positions until its watermark passes them.  Grid cells
-  count over all time: a Kafka source never re-delivers a position within one
-  query, so they remember none unless ``dedupe=True`` asks for it, which a landed
-  log with copies needs and which keeps one small key per position for good.
-
-Each job writes through ``foreachBatch`` into folders keyed by micro-batch id, so
-a micro-batch replayed after a failure overwrites its own output; the ``*_view``
-functions read the outputs back as the job's current result.
+* Jobs that count (window rollup, grid cells) need every position exactly once across
+  micro-batches.  They remember the positions they counted as ranges of offsets, a few
+  rows per topic partition (:mod:`tripflow.streaming.positions`).
+
+Each job writes through ``foreachBatch`` under the micro-batch's id, so a micro-batch
+replayed after a failure changes nothing; the ``*_view`` functions read the outputs
+back as the job's current result.  What grows for as long as a job runs, the live index
+and all counts, is merged level by level (:mod:`tripflow.streaming.deltas`).
 """
 
 from __future__ import annotations
@@ -34,6 +33,8 @@ from tripflow.schemas import FEATURES, LABELLED, LIVE_DOCUMENT_COLUMNS, MESSAGE_
 from tripflow.sinks import write_landed_index, write_landed_topic
 from tripflow.sinks.index import VERSION_FIELD
 from tripflow.sinks.topics import landed_publisher
+from tripflow.streaming.deltas import DeltaTable, batch_key
+from tripflow.streaming.positions import handled_positions, not_in, offset_ranges
 from tripflow.streaming.runner import Trigger, batch_writer, read_batches, run
 
 VERSION = ["timestamp", "partition", "offset"]
@@ -82,6 +83,18 @@ def message_version():
     return F.unix_micros("timestamp") * 1024 + F.pmod(F.col("partition"), F.lit(1024))
 
 
+def newest_documents(docs: DataFrame) -> DataFrame:
+    """Of each trip's documents, the one whose message came last, with that message's version."""
+    payload = [c for c in docs.columns if c not in ("id", *VERSION)]
+    best = F.max(F.struct(*VERSION, F.struct(*payload).alias("row")))
+    return docs.groupBy("id").agg(best.alias("best")).select("id", *(f"best.{v}" for v in VERSION), "best.row.*")
+
+
+def live_documents(spark: SparkSession, out: str) -> DeltaTable:
+    """The documents that :func:`live_index` has written to ``out``, one per trip id."""
+    return DeltaTable(spark, f"{out}/docs", output_schema(spark, live_document_stream), newest_documents)
+
+
 def live_index(messages: DataFrame, out: str, checkpoint: str, mapping: dict[str, str] | None = None,
                trigger: Trigger = Trigger(processing_time="10 seconds"), dedupe: bool = False, publish=None):
     """Index labelled messages as enriched documents, one per trip id, every 10 seconds.
@@ -94,13 +107,12 @@ def live_index(messages: DataFrame, out: str, checkpoint: str, mapping: dict[str
     example :func:`tripflow.sinks.index.index_publisher`) additionally sends the
     conformed documents to a live search index.
     """
-    write_docs = batch_writer(f"{out}/docs")
+    docs = live_documents(messages.sparkSession, out)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        newest = search.newest_per_key(df, "id", VERSION, [c for c in df.columns if c != "id"])
-        newest = newest.persist(StorageLevel.MEMORY_AND_DISK)
+        newest = newest_documents(df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_docs(newest, batch_id)
+            docs.append(newest, batch_key(df.sparkSession, batch_id))
             body = newest.select(*LIVE_DOCUMENT_COLUMNS, message_version().alias(VERSION_FIELD))
             if mapping:
                 body = search.conform_to_mapping(body, mapping)
@@ -115,7 +127,7 @@ def live_index(messages: DataFrame, out: str, checkpoint: str, mapping: dict[str
 
 def live_index_view(spark: SparkSession, out: str, existing: DataFrame) -> DataFrame:
     """The index after the stream: a streamed document replaces the indexed one; the newest message wins."""
-    streamed = read_batches(spark, f"{out}/docs", output_schema(spark, live_document_stream))
+    streamed = live_documents(spark, out).read()
     return search.merge_documents(existing, streamed, VERSION, ["indexed_at"], LIVE_DOCUMENT_COLUMNS)
 
 
@@ -303,86 +315,128 @@ def score_feedback_view(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- stateful aggregates
 
 
-def window_rollup_stream(messages: DataFrame, window: str = "1 hour", lateness: str = "6 hours",
-                         ) -> DataFrame:
-    """Trips, mean duration and distance per tumbling pickup-time window and vendor.
+def with_unseen(seen: DeltaTable, df: DataFrame, key: str, count) -> None:
+    """Call ``count`` with the messages of a micro-batch that no earlier one held, then remember their positions.
 
-    The watermark trails the greatest pickup time seen by ``lateness``; rows
-    older than that are late and discarded, and windows behind it are final.
-    Copies of a message position count once.  The position is remembered with its pickup
-    time, so late rows are discarded even where their window is still open, and positions
-    are forgotten once the watermark has passed them.
+    Copies inside the micro-batch are combined before the shuffle.  The positions are noted last: a
+    micro-batch that failed before that is counted again, into tables that take it in only once.
     """
-    position = ("topic", "partition", "offset")
-    parsed = records.parse_messages(messages, LABELLED, keep=position)
-    km = haversine_km(
-        F.col("pickup_longitude"), F.col("pickup_latitude"), F.col("dropoff_longitude"), F.col("dropoff_latitude")
-    )
-    return (
-        parsed.filter(F.col("pickup_datetime").isNotNull())
-        .withColumn("_km", km)
-        .withWatermark("pickup_datetime", lateness)
-        .dropDuplicates([*position, "pickup_datetime"])
-        .groupBy(F.window("pickup_datetime", window).alias("w"), "vendor_id")
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.avg("trip_duration").alias("avg_duration"),
-            F.avg(rollups.finite_or_null(F.col("_km"))).alias("avg_distance_km"),
-        )
-        .select(F.col("w.start").alias("window_start"), "vendor_id", "trips", "avg_duration", "avg_distance_km")
-    )
+    rows = df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        count(rows if seen.has(key) else not_in(rows, seen.read()))
+        seen.append(offset_ranges(rows), key)
+    finally:
+        rows.unpersist()
+
+
+WINDOW = ["window_start", "window_end", "vendor_id"]
+WINDOW_TOTALS = ("window_start timestamp, window_end timestamp, vendor_id int, trips long, durations long, seconds long, "
+                 "distances long, km double")
+
+
+def add_up(keys: list[str]):
+    """A merge that adds up all columns but ``keys``."""
+
+    def merge(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in df.columns if c not in keys))
+
+    return merge
+
+
+def window_totals(spark: SparkSession, out: str) -> DeltaTable:
+    return DeltaTable(spark, f"{out}/windows", WINDOW_TOTALS, add_up(WINDOW))
+
+
+def window_means(totals: DataFrame) -> DataFrame:
+    return totals.select("window_start", "vendor_id", "trips", F.try_divide("seconds", "durations").alias("avg_duration"),
+                         F.try_divide("km", "distances").alias("avg_distance_km"))
 
 
 def live_window_rollup(messages: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
                        lateness: str = "6 hours", trigger: Trigger = Trigger(), emit: str = "update"):
-    """Per-window dashboard totals.
+    """Trips, mean duration and distance per tumbling pickup-time window and vendor.
 
-    ``emit="update"`` writes, every micro-batch, the windows that changed, so the
-    latest version of each window (:func:`live_window_rollup_view`) is always
-    current, including windows still open when the input ends.  ``emit="closed"``
-    writes each window exactly once, when the watermark passes its end.
+    A row is late, and left out, when its pickup time is more than ``lateness`` older than the
+    newest one of all earlier micro-batches.  :func:`live_window_rollup_view` has all windows, those
+    still open included.  ``emit="closed"`` also writes each window once, to ``out/closed``, as soon
+    as no row can be in time for it (:func:`closed_windows_view`).
     """
     if emit not in ("update", "closed"):
         raise ValueError("emit must be 'update' or 'closed'")
-    stream = window_rollup_stream(messages, window, lateness)
-    mode = "update" if emit == "update" else "append"
-    return run(stream, batch_writer(out), checkpoint, trigger, output_mode=mode)
-
+    spark = messages.sparkSession
+    totals, seen = window_totals(spark, out), handled_positions(spark, f"{out}/seen")
+    newest = DeltaTable(spark, f"{out}/newest", "pickup long", lambda df: df.agg(F.max("pickup").alias("pickup")))
+    write_closed = batch_writer(f"{out}/closed")
+    km = rollups.finite_or_null(F.col("km"))
+    counted = [F.count("*").alias("trips"), F.count("trip_duration").alias("durations"), F.sum("trip_duration").alias("seconds"),
+               F.count(km).alias("distances"), F.sum(km).alias("km")]
+
+    def limit(pickup: int | None):
+        """Rows before this time are late; none are while no pickup time is known."""
+        return F.coalesce(F.timestamp_micros(F.lit(pickup)) - F.expr(f"INTERVAL {lateness}"), F.lit("0001-01-01").cast("timestamp"))
 
-def latest_rows(spark: SparkSession, out: str, schema, keys: list[str]) -> DataFrame:
-    """The last written version of each key across all micro-batches."""
-    rows = read_batches(spark, out, schema)
-    return search.newest_per_key(rows, keys, ["batch_id"], [c for c in schema.fieldNames() if c not in keys])
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        key = batch_key(df.sparkSession, batch_id)
+        if newest.has(key):  # a replay of a micro-batch whose outputs are all written
+            return
+        before = newest.read().first().pickup
+
+        def count(rows: DataFrame) -> None:
+            start = F.window("pickup_datetime", window)
+            totals.append(
+                rows.where(F.col("pickup_datetime") >= limit(before))
+                .groupBy(start.start.alias("window_start"), start.end.alias("window_end"), "vendor_id").agg(*counted), key)
+            after = rows.agg(F.max(F.unix_micros("pickup_datetime"))).first()[0]
+            after = max((pickup for pickup in (before, after) if pickup is not None), default=None)
+            if emit == "closed":
+                end = F.col("window_end")
+                write_closed(window_means(totals.read().where((end > limit(before)) & (end <= limit(after)))), batch_id)
+            latest.append((after,))
+
+        latest: list[tuple] = []
+        with_unseen(seen, df, key, count)
+        newest.append(spark.createDataFrame(latest, newest.schema), key)
+
+    parsed = records.parse_messages(messages, LABELLED, keep=("topic", "partition", "offset"))
+    distance = haversine_km(*(F.col(c) for c in ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")))
+    rows = parsed.select("topic", "partition", "offset", "pickup_datetime", "vendor_id", "trip_duration", distance.alias("km"))
+    return run(rows, on_batch, checkpoint, trigger)
 
 
 def live_window_rollup_view(spark: SparkSession, out: str) -> DataFrame:
-    schema = output_schema(spark, window_rollup_stream)
-    return latest_rows(spark, out, schema, ["window_start", "vendor_id"]).select(*schema.fieldNames())
+    return window_means(window_totals(spark, out).read())
 
 
-def geo_density_stream(messages: DataFrame, cell_degrees: float = rollups.DEFAULT_CELL_DEGREES,
-                       dedupe: bool = False) -> DataFrame:
-    """Running trip counts per pickup grid cell."""
-    parsed = records.parse_messages(deliveries(messages, dedupe), LABELLED)
-    lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
-    return (
-        parsed.filter(valid_coordinate(lon) & valid_coordinate(lat))
-        .groupBy(grid_cell(lon, cell_degrees).alias("cell_x"), grid_cell(lat, cell_degrees).alias("cell_y"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
+def closed_windows_view(spark: SparkSession, out: str) -> DataFrame:
+    """The windows that ``emit="closed"`` has written, each once."""
+    schema = window_means(spark.createDataFrame([], WINDOW_TOTALS)).schema
+    return read_batches(spark, f"{out}/closed", schema).drop("batch_id")
+
+
+def cell_counts(spark: SparkSession, out: str) -> DeltaTable:
+    return DeltaTable(spark, f"{out}/cells", "cell_x long, cell_y long, trips long", add_up(["cell_x", "cell_y"]))
 
 
 def live_geo_density(messages: DataFrame, out: str, checkpoint: str,
-                     cell_degrees: float = rollups.DEFAULT_CELL_DEGREES, trigger: Trigger = Trigger(),
-                     dedupe: bool = False):
-    """Keep pickup-cell trip counts current for the live map."""
-    stream = geo_density_stream(messages, cell_degrees, dedupe)
-    return run(stream, batch_writer(out), checkpoint, trigger, output_mode="update")
+                     cell_degrees: float = rollups.DEFAULT_CELL_DEGREES, trigger: Trigger = Trigger()):
+    """Keep pickup-cell trip counts current for the live map; every message position counts once."""
+    spark = messages.sparkSession
+    counts, seen = cell_counts(spark, out), handled_positions(spark, f"{out}/seen")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        key = batch_key(df.sparkSession, batch_id)
+        with_unseen(seen, df, key, lambda rows: counts.append(
+            rows.where("cell_x IS NOT NULL").groupBy("cell_x", "cell_y").agg(F.count("*").alias("trips")), key))
+
+    parsed = records.parse_messages(messages, LABELLED, keep=("topic", "partition", "offset"))
+    lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
+    valid = valid_coordinate(lon) & valid_coordinate(lat)
+    cells = [F.when(valid, grid_cell(c, cell_degrees)).alias(name) for c, name in ((lon, "cell_x"), (lat, "cell_y"))]
+    return run(parsed.select("topic", "partition", "offset", *cells), on_batch, checkpoint, trigger)
 
 
 def live_geo_density_view(spark: SparkSession, out: str) -> DataFrame:
-    schema = output_schema(spark, geo_density_stream)
-    return latest_rows(spark, out, schema, ["cell_x", "cell_y"]).select(*schema.fieldNames())
+    return cell_counts(spark, out).read()
 
 
 def first_message_stream(messages: DataFrame) -> DataFrame:
