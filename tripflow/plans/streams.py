@@ -11,13 +11,16 @@ processing-time triggers.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.models import duration
+from tripflow.models.versions import ModelVersions
 from tripflow.operators import search
+from tripflow.operators.enrich import trip_features
 from tripflow.operators.records import distinct_deliveries, parse_messages
 from tripflow.plans.models import fit_and_save, trained_model
 from tripflow.plans.sql_snippets import (
@@ -108,6 +111,24 @@ def live_duration_routing(spark: SparkSession, tables_dir: str, model_path: str
     return jobs.live_eta_view(spark, out)
 
 
+def live_model_handover(spark: SparkSession, tables_dir: str,
+                        takeovers: tuple[str, ...] = ("2016-04-01", "2016-07-01", "2016-10-01")) -> DataFrame:
+    """Score unlabelled messages while retrained models take over: each scores from its day on, learnt from earlier pickups."""
+    use_utc(spark)
+    versions = ModelVersions(spark, f"{run_dir(spark, 'live_model_handover')}/models")
+    rows = duration.training_rows(trip_features(read_table(spark, tables_dir, "trips"), keep=("pickup_datetime",))).persist()
+    try:
+        for version, day in enumerate(takeovers, 1):
+            earlier = rows.where(F.col("pickup_datetime") < F.lit(day).cast("timestamp"))
+            if not earlier.isEmpty():
+                versions.publish(version, datetime.fromisoformat(day), duration.fit_model(earlier, persisted=True))
+    finally:
+        rows.unpersist()
+    out, cp = _folders(spark, "live_model_handover")
+    jobs.score_with_versions(_stream(spark, tables_dir, UNLABELLED_TOPIC), versions, out, cp, trigger=AVAILABLE_NOW)
+    return jobs.score_with_versions_view(spark, out)
+
+
 def live_score_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair each predicted duration with the finished trip, to watch live errors and collect training data."""
     out, cp = _folders(spark, "live_score_feedback")

@@ -23,10 +23,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions import grid_cell, haversine_km
 from tripflow.functions.geo import valid_coordinate
 from tripflow.models import duration
+from tripflow.models.versions import ModelVersions
 from tripflow.operators import enrich, records, rollups, scores, search
 from tripflow.operators.enrich import trip_features
 from tripflow.schemas import FEATURES, LABELLED, LIVE_DOCUMENT_COLUMNS, MESSAGE_SCHEMA, PICKUP_ONLY, UNLABELLED
@@ -228,6 +230,30 @@ def stream_score_view(spark: SparkSession, out: str, schema) -> DataFrame:
     return read_batches(spark, out, schema).drop("batch_id").distinct()
 
 
+HANDOVER = "partition int, offset long, id string, model_version int, prediction double"
+
+
+def score_with_versions(messages: DataFrame, versions: ModelVersions, out: str, checkpoint: str, trigger: Trigger = Trigger()):
+    """Score unlabelled messages with the model version of their time; every micro-batch looks for new versions."""
+    write = batch_writer(out, T.StructType.fromDDL(HANDOVER).fieldNames())
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        rows = df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write(versions.score(rows.filter(duration.features_valid())), batch_id)
+        finally:
+            rows.unpersist()
+
+    position = ("partition", "offset", "timestamp")
+    parsed = records.parse_messages(messages, UNLABELLED, keep=position)
+    return run(trip_features(parsed, label=False, keep=(*position, "id")), on_batch, checkpoint, trigger)
+
+
+def score_with_versions_view(spark: SparkSession, out: str) -> DataFrame:
+    """The scored messages, one per message position."""
+    return read_batches(spark, out, T.StructType.fromDDL(HANDOVER)).drop("batch_id").distinct()
+
+
 ROUTED_COLUMNS = ["partition", "offset", "id", "topic", "value", "prediction"]
 
 
@@ -236,19 +262,22 @@ def live_eta(messages: DataFrame, model, out: str, checkpoint: str, trigger: Tri
     """Score unlabelled messages and route each to the long-trip or short-trip topic at 700 seconds.
 
     Each micro-batch notes the positions of messages dropped for invalid features (in
-    ``out/dropped``), scores the rest, and publishes every prediction in one
+    ``out/dropped``) and their number (:func:`live_eta_report`), scores the rest, and publishes every prediction in one
     write to the topic chosen per row, keyed by trip id (``out/topics``, or
     ``publish`` such as :func:`tripflow.sinks.topics.kafka_publisher`).  The
     model is loaded once by the caller and shipped with the plan.
     """
     publish = publish or landed_publisher(f"{out}/topics")
     drop = batch_writer(f"{out}/dropped", ["partition", "offset"])
+    report = batch_writer(f"{out}/report")
+    valid = duration.features_valid()
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            drop(df.filter(~duration.features_valid()), batch_id)
-            scored = duration.score(model, df.filter(duration.features_valid()))
+            drop(df.filter(~valid), batch_id)
+            report(df.agg(F.count_if(valid).alias("scored"), F.count_if(~valid).alias("dropped")), batch_id)
+            scored = duration.score(model, df.filter(valid))
             routed = scores.route(scored, ties=ties).withColumn("value", records.encode_prediction(scored))
             publish(
                 routed.select(F.col("id").alias("key"), "value", "topic", "partition", "offset", "id", "prediction"),
@@ -271,6 +300,11 @@ def live_eta_dropped(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema("partition int, offset long").parquet(f"{out}/dropped").select("partition", "offset").distinct()
 
 
+def live_eta_report(spark: SparkSession, out: str) -> DataFrame:
+    """Per micro-batch, how many messages were scored and how many dropped for invalid features."""
+    return read_batches(spark, f"{out}/report", T.StructType.fromDDL("scored long, dropped long")).select("batch_id", "scored", "dropped")
+
+
 # ---------------------------------------------------------------- feedback on scores
 
 
@@ -478,7 +512,10 @@ def micro_batch_fanout(messages: DataFrame, out: str, checkpoint: str, preview_r
     The batch is persisted once and reused for a preview, the index output
     (JSON bodies keyed by trip id) and the topic output (calendar records keyed by
     trip id); the row count of each output is recorded per batch in ``out/stats``.
+    A micro-batch is listed as complete after all its outputs are written, and
+    :func:`fanout_output` reads only what is listed: all outputs of a micro-batch or none.
     """
+    complete = complete_batches(messages.sparkSession, out)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
@@ -494,7 +531,9 @@ def micro_batch_fanout(messages: DataFrame, out: str, checkpoint: str, preview_r
             spark.createDataFrame(
                 [(batch_id, "preview", min(n, preview_rows)), (batch_id, "index", docs.count()), (batch_id, "topic", n)],
                 "batch_id long, output string, rows long",
-            ).write.mode("overwrite").parquet(f"{out}/stats/batch={batch_id}")
+            ).write.mode("overwrite").parquet(f"{out}/stats/batch_id={batch_id}")
+            done = spark.createDataFrame([("batches", 0, batch_id, batch_id)], complete.schema)
+            complete.append(done, batch_key(spark, batch_id))
         finally:
             df.unpersist()
 
@@ -504,5 +543,18 @@ def micro_batch_fanout(messages: DataFrame, out: str, checkpoint: str, preview_r
     return run(docs, on_batch, checkpoint, trigger)
 
 
+def complete_batches(spark: SparkSession, out: str) -> DeltaTable:
+    """The micro-batches with all outputs written: ids come one after the other, so they take one range."""
+    return handled_positions(spark, f"{out}/complete")
+
+
+def fanout_output(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The ``index``, ``topic`` or ``stats`` output of all complete micro-batches."""
+    listed = F.lit(False)
+    for batches in complete_batches(spark, out).read().collect():
+        listed |= F.col("batch_id").between(batches.first, batches.last)
+    return spark.read.parquet(f"{out}/{name}").where(listed)
+
+
 def micro_batch_fanout_view(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/stats").select("batch_id", "output", "rows")
+    return fanout_output(spark, out, "stats").select(F.col("batch_id").cast("long").alias("batch_id"), "output", "rows")
