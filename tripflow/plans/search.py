@@ -51,6 +51,24 @@ SELECT DISTINCT id, translate(substring(tk, 1, n), 'ışçğöü', 'iscgou') AS
 """
 
 
+def search_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent terms of the trip index for whatever a user has typed so far."""
+    columns = ["id", "store_and_fwd_flag", "pickupDayofWeek_TR", "pickupMonth_TR"]
+    return search.search_suggestions(_table(spark, tables_dir, "indexed_trips"), columns)
+
+
+SEARCH_SUGGESTIONS_SQL = r"""
+WITH tok AS (SELECT id, unnest(regexp_extract_all(
+                 concat_ws(' ', id, store_and_fwd_flag, pickupDayofWeek_TR, pickupMonth_TR), '[\p{L}\p{N}]+')) AS tk
+             FROM indexed_trips),
+t AS (SELECT translate(lower(tk), 'ışçğöü', 'iscgou') AS term, count(DISTINCT id) AS trips FROM tok WHERE length(tk) >= 2 GROUP BY 1),
+pre AS (SELECT term, trips, unnest(range(2, least(20, length(term)) + 1)) AS n FROM t)
+SELECT substring(term, 1, n) AS prefix,
+       CAST(row_number() OVER (PARTITION BY substring(term, 1, n) ORDER BY trips DESC, term) AS INTEGER) AS rank, term, trips
+FROM pre QUALIFY rank <= 10
+"""
+
+
 def index_document_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON body of each live index document, keyed by trip id, as sent to the index."""
     mapping = search.load_mapping(_table(spark, tables_dir, "index_mappings"), "trips-live")

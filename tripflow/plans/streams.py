@@ -221,6 +221,27 @@ GROUP BY 1, 2
 """
 
 
+def terminal_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each sending terminal was busy, with how many trips and for how long."""
+    out, cp = _folders(spark, "terminal_sessions")
+    jobs.terminal_sessions(_stream(spark, tables_dir, LABELLED_TOPIC), out, cp, trigger=AVAILABLE_NOW)
+    return jobs.terminal_sessions_table(spark, out).read()
+
+
+TERMINAL_SESSIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT decode(m.key) AS terminal, p.id, p.pickup_datetime, p.trip_duration
+           FROM ({parsed_labelled(True)}) p JOIN (SELECT DISTINCT partition, "offset", key FROM trip_messages
+                WHERE topic = '{LABELLED_TOPIC}' AND key IS NOT NULL) m USING (partition, "offset")
+           WHERE p.pickup_datetime IS NOT NULL),
+s AS (SELECT *, CASE WHEN pickup_datetime <= lag(pickup_datetime) OVER (PARTITION BY terminal ORDER BY pickup_datetime)
+                          + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts FROM p),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY terminal ORDER BY pickup_datetime ROWS UNBOUNDED PRECEDING) AS run FROM s)
+SELECT terminal, min(pickup_datetime) AS session_start, max(pickup_datetime) AS last_pickup, count(*)::BIGINT AS trips,
+       sum(trip_duration)::BIGINT AS busy_seconds
+FROM r GROUP BY terminal, run
+"""
+
+
 def dedupe_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per trip id from the labelled stream: its earliest message."""
     out, cp = _folders(spark, "dedupe_trip_messages")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tripflow.functions import (
     trip_date,
     weekday_name_tr,
 )
-from tripflow.operators import enrich, profile, rollups
+from tripflow.operators import enrich, profile, rollups, zones
+from tripflow.operators.summaries import daily_summaries, range_totals
 from tripflow.plans.sql_snippets import (
     sql_month_tr,
     sql_nan_null,
@@ -24,7 +27,7 @@ from tripflow.plans.sql_snippets import (
     sql_weekday_tr,
     trips_wallclock,
 )
-from tripflow.session import use_utc
+from tripflow.session import use_utc, written
 from tripflow.sources import read_table
 
 
@@ -373,3 +376,27 @@ SELECT pickup_hour, count_if(f)::BIGINT AS trips_from, avg(CASE WHEN f THEN trip
        count_if(tt)::BIGINT AS trips_to, avg(CASE WHEN tt THEN trip_duration END)::DOUBLE AS avg_duration_to
 FROM m WHERE f OR tt GROUP BY 1
 """
+
+
+def date_range_totals(spark: SparkSession, tables_dir: str, ranges: list[tuple[date, date]] | None = None) -> DataFrame:
+    """Totals for ranges of dates from stored daily summaries; by default each month of 2016 and the whole year."""
+    if ranges is None:
+        starts = [date(2016, month, 1) for month in range(1, 13)] + [date(2017, 1, 1)]
+        ranges = [(start, after - timedelta(days=1)) for start, after in zip(starts, starts[1:])]
+        ranges.append((ranges[0][0], ranges[-1][1]))
+    return range_totals(written(daily_summaries(_trips(spark, tables_dir)), "daily-summaries"), ranges)
+
+
+def hot_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy pickup cells with the zones they form."""
+    return zones.hot_zones(_trips(spark, tables_dir))
+
+
+def next_pickup_places(spark: SparkSession, tables_dir: str, count: int = 3) -> DataFrame:
+    """The busy pickup places nearest to each dropoff."""
+    trips, size = _trips(spark, tables_dir), zones.HOT_CELL_DEGREES
+    places = zones.hot_cells(trips).select("cell_x", "cell_y", ((F.col("cell_x") + 0.5) * size).alias("longitude"),
+                                           ((F.col("cell_y") + 0.5) * size).alias("latitude"))
+    dropoffs = trips.select("id", "dropoff_longitude", "dropoff_latitude")
+    return zones.nearest_places(dropoffs, places, "dropoff_longitude", "dropoff_latitude", count).select(
+        "id", "dropoff_longitude", "dropoff_latitude", "rank", "cell_x", "cell_y", "distance_km")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every trip job relies on.  Trip times are wall-clock times stored as
 # UTC instants, so the session must read them in UTC.
@@ -77,3 +77,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)  # on whatever store the path names
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that later steps don't compute it again."""
+    path = f"{run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

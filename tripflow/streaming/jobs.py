@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -502,6 +503,77 @@ def dedupe_messages_view(spark: SparkSession, out: str) -> DataFrame:
     return rows.groupBy("id").agg(first.alias("_m")).select("id", "_m.partition", "_m.offset", "_m.timestamp", "_m.value")
 
 
+# ---------------------------------------------------------------- terminal sessions
+
+
+SESSION = "terminal string, session_start timestamp, last_pickup timestamp, trips long, busy_seconds long"
+
+
+def join_sessions(minutes: int):
+    """A merge that joins a terminal's sessions when at most ``minutes`` lie between them."""
+
+    def merge(sessions: DataFrame, within: tuple[str, ...] = ("terminal",)) -> DataFrame:
+        order = W.partitionBy(*within).orderBy("session_start", "last_pickup")
+        reached = F.max("last_pickup").over(order.rowsBetween(W.unboundedPreceding, -1))
+        starts = F.when(F.col("session_start") <= reached + F.expr(f"INTERVAL {minutes} MINUTES"), 0).otherwise(1)
+        run = sessions.withColumn("starts", starts).withColumn("run", F.sum("starts").over(order))
+        return run.groupBy(*within, "run").agg(
+            F.min("session_start").alias("session_start"), F.max("last_pickup").alias("last_pickup"),
+            F.sum("trips").alias("trips"), F.sum("busy_seconds").alias("busy_seconds"),
+        ).select(*T.StructType.fromDDL(SESSION).fieldNames())
+
+    return merge
+
+
+def terminal_sessions_table(spark: SparkSession, out: str, minutes: int = 30) -> DeltaTable:
+    return DeltaTable(spark, f"{out}/sessions", SESSION, join_sessions(minutes))
+
+
+def terminal_sessions(messages: DataFrame, out: str, checkpoint: str, minutes: int = 30, days: int = 7, trigger: Trigger = Trigger()):
+    """Follow each terminal's sessions: runs of trips whose pickups are at most ``minutes`` apart.
+
+    Every micro-batch turns its new trips into small sessions, which join those around them when tables are merged; a late
+    trip so joins two sessions.  To tell new trips from re-sent ones, the job remembers the trips of the last ``days`` before
+    the newest pickup.  Older ones that arrive after that are left out, so what it remembers stays bounded.
+    """
+    spark = messages.sparkSession
+    trip = ["terminal", "id", "pickup_datetime", "trip_duration"]
+    sessions = terminal_sessions_table(spark, out, minutes)
+
+    def recent(trips: DataFrame) -> DataFrame:
+        oldest = trips.agg((F.max("pickup_datetime") - F.expr(f"INTERVAL {days} DAYS")).alias("oldest"))
+        return trips.distinct().join(F.broadcast(oldest), F.col("pickup_datetime") >= F.col("oldest")).drop("oldest")
+
+    seen = DeltaTable(spark, f"{out}/seen", "terminal string, id string, pickup_datetime timestamp, trip_duration int", recent)
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        key = batch_key(df.sparkSession, batch_id)
+        if seen.has(key):  # a replay of a micro-batch whose outputs are all written
+            return
+        known = seen.read().persist(StorageLevel.MEMORY_AND_DISK)
+        trips = df.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            newest = known.agg(F.max(F.unix_micros("pickup_datetime"))).first()[0]
+            if newest is not None:
+                fresh = F.unix_micros("pickup_datetime") >= newest - days * 86_400_000_000
+                same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in trip]
+                new = trips.where(fresh).alias("new").join(known.alias("known"), same, "left_anti")
+            else:
+                new = trips
+            single = new.select("terminal", F.col("pickup_datetime").alias("session_start"), F.col("pickup_datetime").alias("last_pickup"),
+                                F.lit(1).cast("long").alias("trips"), F.col("trip_duration").cast("long").alias("busy_seconds"))
+            # Within days first, so a terminal that sends a large share of all trips spreads over tasks.
+            by_day = single.withColumn("day", F.to_date("session_start"))
+            sessions.append(sessions.merge(sessions.merge(by_day, ("terminal", "day"))), key)
+            seen.append(trips, key)
+        finally:
+            trips.unpersist()
+            known.unpersist()
+
+    parsed = records.parse_messages(messages, LABELLED, keep=("key",)).withColumnRenamed("key", "terminal")
+    return run(parsed.where("terminal IS NOT NULL AND pickup_datetime IS NOT NULL").select(*trip), on_batch, checkpoint, trigger)
+
+
 # ---------------------------------------------------------------- fan-out
 
 
