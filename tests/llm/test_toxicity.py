@@ -1,11 +1,12 @@
 """The toxicity classifier on held-out labels and on odd rows."""
 
+import math
 import random
 import zlib
 
 from tests.llm.helpers import documents
 from tripflow.llm.queries import rate_toxicity
-from tripflow.llm.toxicity import toxicity_scores, train_toxicity
+from tripflow.llm.toxicity import char_ngrams, select_features, toxicity_scores, train_toxicity
 
 
 def test_held_out_labels(spark, sf_dir):
@@ -37,3 +38,21 @@ def test_odd_rows(spark):
     assert found[4] > 0.5 and all(found[i] < 0.3 for i in texts if i != 4)
     assert max(scores(train_toxicity(learnt, labels.where("toxic = 0"))).values()) < 0.1
     assert set(scores(train_toxicity(learnt, labels.limit(0))).values()) == {0.5}
+
+
+def test_features_equal_a_count_in_plain_python(spark):
+    """The kept n-grams, their ratios and who has them, on made-up texts that repeat and miss."""
+    texts = [("you zorgblat", 1), ("you zorgblat", 1), ("Zorgblat!", 1), ("you river", 0), ("river bank", 0), ("river", 0), (None, 0), ("", 1)]
+    found = select_features(spark.createDataFrame(texts, "text string, toxic int"), min_ratio=0.5)
+    held = [set(char_ngrams(text or "").tolist()) for text, _ in texts]
+    expected = {}
+    for gram in set().union(*held):
+        toxic, clean = (sum(gram in grams for grams, (_, y) in zip(held, texts) if y == label) for label in (1, 0))
+        ratio = math.log((toxic + 1) / 6) - math.log((clean + 1) / 6)
+        if toxic + clean >= 3 and abs(ratio) >= 0.5:
+            expected[gram] = ratio
+    assert expected and dict(zip(found.grams.tolist(), found.ratio.round(9))) == {g: round(r, 9) for g, r in expected.items()}
+    owners = sorted((found.toxic[d], int(found.grams[f])) for f, d in zip(found.feature, found.document))
+    assert owners == sorted((y == 1, g) for grams, (_, y) in zip(held, texts) for g in grams & set(expected))
+    least = select_features(spark.createDataFrame(texts, "text string, toxic int"), min_ratio=0.5, most=2)
+    assert len(least.grams) == 2 and set(abs(least.ratio).round(9)) == {max(abs(r).__round__(9) for r in expected.values())}
