@@ -26,6 +26,8 @@ MOST_MOVES = 200
 FILTERS = "shard int, part int, slots binary"
 #: Filters of up to this many bytes are sent to every task; beyond it, lines are looked up in the table alone.
 FILTER_BYTES = 64 << 20
+#: So many lines of 16 bytes are sent to every task instead of sending each document's lines to them.
+FEW_LINES = 1 << 20
 
 
 class LineIndex(NamedTuple):
@@ -198,8 +200,9 @@ def cut_common_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     if (index.filters().agg(F.sum(F.octet_length("slots"))).first()[0] or 0) <= FILTER_BYTES:
         likely = saved(places.where(_filter_probe(index.filters().collect(), index.shards)("a", "b")), "likely-lines")
         # Of the lines that passed a filter, only the few wrong ones have to be told to the documents.
-        wrong = likely.select("a", "b").distinct().join(common, ["a", "b"], "left_anti")
-        cut = likely.join(wrong, ["a", "b"], "left_anti")
+        wrong = saved(likely.select("a", "b").distinct().join(common, ["a", "b"], "left_anti"), "wrong-lines")
+        few = wrong.count() <= FEW_LINES
+        cut = likely.join(F.broadcast(wrong) if few else wrong, ["a", "b"], "left_anti")
     else:
         cut = places.join(common, ["a", "b"], "left_semi")
     cuts = cut.groupBy("row").agg(F.collect_set("place").alias("cut"))
