@@ -131,28 +131,27 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     spark = docs.sparkSession
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder, total = text_encoder(tokenizer), np.zeros(0, np.int64)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 1_000):
                 part = batch.slice(at, 1_000)
                 ids = [encoder.encode(t.as_py() or "").tobytes() + end for t in part.column(1)]
-                yield _batch({"doc_id": (part.column(0), None), "ids": (ids, pa.binary())})
-
-    kind = text_encoder(tokenizer).dtype
-    tokens = saved(docs.select("doc_id", "text").mapInArrow(tokenize, "doc_id long, ids binary"), "token-ids")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
+                found = np.bincount(np.frombuffer(b"".join(ids), encoder.dtype), minlength=len(total))
                 found[: len(total)] += total
                 total = found
+                yield _batch({"doc_id": (part.column(0), None), "ids": (ids, pa.binary()), "counts": (pa.nulls(len(part), counts_type), None)})
+        # One more row tells how often each id occurred in this task.
         seen = np.flatnonzero(total)
-        yield _batch({"id": (seen, pa.int64()), "count": (total[seen], pa.int64())})
+        pairs = [{"id": i, "count": n} for i, n in zip(seen.tolist(), total[seen].tolist())]
+        yield _batch({"doc_id": ([None], pa.int64()), "ids": ([None], pa.binary()), "counts": ([pairs], counts_type)})
 
-    counted = tokens.select("ids").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count")).collect()
+    kind = text_encoder(tokenizer).dtype
+    counts_type = pa.list_(pa.struct([("id", pa.int64()), ("count", pa.int64())]))
+    written = saved(docs.select("doc_id", "text").mapInArrow(
+        tokenize, "doc_id long, ids binary, counts array<struct<id: long, count: long>>"), "token-ids")
+    tokens = written.where("ids IS NOT NULL").select("doc_id", "ids")
+    counted = written.select(F.inline("counts")).groupBy("id").agg(F.sum("count")).collect()
     counts = np.zeros(max((r[0] for r in counted), default=0) + 1, np.int64)  # as many as the vocabulary at most
     for id_, n in counted:
         counts[id_] = n
@@ -192,9 +191,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         if rows:
             yield block()
 
-    encoded = tokens.mapInArrow(encode, "doc_id long, n_tokens long, bits binary, marks binary")
     (
-        encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        # Encoding comes after the ordering, which reads its input twice.
+        tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        .mapInArrow(encode, "doc_id long, n_tokens long, bits binary, marks binary")
         .mapInArrow(blocks, "first long, doc_ids array<long>, sizes array<long>, bits binary, bytes array<long>, marks binary")
         .select(F.spark_partition_id().alias("part"), "*").write.option("compression", "none").parquet(f"{path}/blocks")
     )
