@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tripflow.llm.queries import extract_pages
-from tripflow.llm.wrappers import align, fold, main_texts
+from tripflow.llm.wrappers import align, fold, main_texts, page_wrapper
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li><a href="/a">Menu {n}</a></li></ul></nav>
 <div class="cookie-notice">We use cookies</div><div id=main><h1>Title {n}</h1><p>First &amp; <b>bo</b>ld{n}.<br>Next<p>Last &eacute;</p>{more}
@@ -54,8 +54,26 @@ def test_marks_around_whole_articles(spark, opening):
 
 def test_mismatches_become_optional_or_repeated():
     def slots(text):
-        return [[c, False, False, 1] for c in text]
+        return [[c, False, False, 1, 1, [c]] for c in text]
 
     found = align(fold(slots("abbbc")), fold(slots("abdc")))
     assert [(s[0], s[1], s[2]) for s in found] == [("a", False, False), ("b", False, True), ("d", True, False), ("c", False, False)]
     assert [s[0] for s in fold(slots("xababab"))] == ["x", "a", "b"]
+
+
+def test_fixed_text_is_template_and_articles_stay_whole(spark):
+    # Pages made up for the test: a notice without a telling name stands on every other page.
+    notice = '<div class="x9">Our office is closed today.</div>'
+    pages = [(n, f"http://example.com/{n}", f'''<body><div class="sidebar-left">Links {n}</div><main id="post-{n}"><h1>Title {n}</h1>
+        <div class="lead">Lead {n}</div><div class="body"><p data-a="1 > 2" class="x">Story {n} {"goes on " * 200}</p></div></main>
+        {notice * (n % 2)}<div>All rights reserved</div>''') for n in range(20)]
+    rows = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {n: f"Title {n} Lead {n} Story {n} {'goes on ' * 200}".strip() for n in range(20)}
+
+
+def test_wrapper_does_not_grow_with_pages():
+    wrapper = []
+    for n in range(300):
+        page = page_wrapper(f'<div id="a{n}" class="post-{n} post"><h1>Title {n}</h1>{"<p>Text</p>" * (n % 7)}</div><div>Fixed</div>')
+        wrapper = align(wrapper, page) if n else page
+    assert len(wrapper) == 3

@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -15,23 +16,25 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.tables import saved
 
-TOKENS = re.compile(r"<(script|style|noscript|template|title|textarea)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9]*)([^>]*)(?:>|\Z)|<[!?][^>]*>|([^<]+|<)",
-                    re.IGNORECASE | re.DOTALL)
+TOKENS = re.compile(r"""<(script|style|noscript|template|title|textarea)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)
+    |<(/?)([a-z][a-z0-9]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?][^>]*>|([^<]+|<)""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track".split())
-# Elements, and classes, ids and roles made of such words only, that stand beside an article.
+# Elements, and classes, ids and roles made of such words and of places only, that stand beside an article.
 ASIDE_TAGS = set("nav header footer aside form button select dialog menu".split())
 ASIDE_WORD = (r"(ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|foot\w*|head|header|masthead|comments?|"
               r"respon[ds]\w*|notices?|cookies?|consent|alert|popup|modal|share|social|related|newsletter|subscribe|search)")
-ASIDE_NAME = re.compile(rf"{ASIDE_WORD}([-_]+{ASIDE_WORD})*")
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+PLACE_WORD = "(left|right|top|bottom|main|site|links?|box|bar|block|widget)"
+ASIDE_NAME = re.compile(rf"({PLACE_WORD}[-_]+)*{ASIDE_WORD}([-_]+({ASIDE_WORD}|{PLACE_WORD}))*")
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
 def text_blocks(html: str) -> list[tuple[str, str]]:
     """The page's blocks of text in order, each with the path of elements around it.
 
     Character references are decoded and white space is made single.  Elements marked as
-    no part of an article end in ``!``.
+    no part of an article end in ``!``.  Ids and numbers, which differ from page to page, are
+    left out of the path.
     """
     out: list[tuple[str, str]] = []
     path: list[str] = []
@@ -60,17 +63,26 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
                     if end or not {"ul", "ol", "table", "div", "article", "section"} & set(open_tags[at + 1:]):
                         del path[at:]
             if not end:
-                names = " ".join(n.strip("\"'") for n in NAMED.findall(attributes)).lower()
-                aside = tag in ASIDE_TAGS or any(map(ASIDE_NAME.fullmatch, names.split()))
-                path.append(f"{tag}.{'.'.join(sorted(set(names.replace('/', ' ').replace('!', ' ').split())))}".rstrip(".") + "!" * aside)
+                names = [(kind.lower(), name) for kind, value in NAMED.findall(attributes) for name in value.strip("\"'").lower().split()]
+                aside = tag in ASIDE_TAGS or any(ASIDE_NAME.fullmatch(name) for _, name in names)
+                steady = sorted({re.sub(r"[a-f]*\d[\da-f]*|[/!]", "#", name) for kind, name in names if kind != "id"})
+                path.append(".".join([tag, *steady]) + "!" * aside)
     close()
     return out
 
 
-# A wrapper is a list of slots: [path, optional, repeated, characters seen].
+# A wrapper is a list of slots: [path, optional, repeated, characters seen, pages, texts that stand there on all of these pages].
 Wrapper = list[list]
 
 
+def text_name(text: str) -> str:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def page_wrapper(html: str) -> Wrapper:
+    return fold([[path, False, False, len(text), 1, [text_name(text)]] for path, text in text_blocks(html)])
+
+
 def fold(slots: Wrapper, longest: int = 4) -> Wrapper:
     """Turn groups of slots that follow themselves into repeated groups."""
     out: Wrapper = []
@@ -80,23 +92,48 @@ def fold(slots: Wrapper, longest: int = 4) -> Wrapper:
             first, second = out[-2 * size:-size], out[-size:]
             if len(first) == size and [s[0] for s in first] == [s[0] for s in second]:
                 for a, b in zip(first, second):
-                    a[1:] = [a[1] or b[1], True, a[3] + b[3]]
+                    a[1:] = [a[1] or b[1], True, a[3] + b[3], max(a[4], b[4]), a[5] + b[5]]
                 del out[-size:]
                 break
     return out
 
 
 def align(a: Wrapper, b: Wrapper) -> Wrapper:
-    """The wrapper that matches all pages of both: what only one of them has becomes optional."""
+    """The wrapper that matches all pages of both.
+
+    What only one of them has becomes optional.  Text that differs is a slot's content; text that stays is template.
+    """
     out: Wrapper = []
     for kind, i, j, k, l in SequenceMatcher(None, [s[0] for s in a], [s[0] for s in b], autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [[x[0], x[1] or y[1], x[2] or y[2], x[3] + y[3]] for x, y in zip(a[i:j], b[k:l])]
+            out += [[x[0], x[1] or y[1], x[2] or y[2], x[3] + y[3], x[4] + y[4], sorted(set(x[5]) & set(y[5]))]
+                    for x, y in zip(a[i:j], b[k:l])]
         else:
             out += [[s[0], True, *s[2:]] for s in a[i:j] + b[k:l]]
     return fold(out)
 
 
+def template_texts(wrapper: Wrapper, wrong: list[str], pages: int) -> list[str]:
+    """Path and name of each text outside the host's articles that never changes on at least ``pages`` pages.
+
+    Articles stand in the innermost element that holds nearly all changing text; what is fixed in there, such as a
+    heading, stays.  Changing text stays wherever it stands.
+    """
+    slots = [s for s in wrapper if set(marked(s[0])) <= set(wrong)]
+    weights: dict[str, int] = {}
+    changing = [s for s in slots if s[4] < pages or not s[5]]
+    for path, _, _, size, *_ in changing:
+        steps = path.split("/")
+        for depth in range(len(steps) + 1):
+            key = "/".join(steps[:depth])
+            weights[key] = weights.get(key, 0) + size
+    # Paragraphs and headings are parts of an article, not its frame.
+    frames = [p for p, w in weights.items() if w >= 0.9 * sum(s[3] for s in changing)
+              and not re.search(r"(^|/)(p|h\d|li|ul|ol|blockquote|pre|td|tr)\b[^/]*$", p)]
+    frame = max(frames, key=lambda p: p.count("/") + bool(p), default="")
+    return [f"{s[0]} {text}" for s in slots if frame and s[4] >= pages and not f"{s[0]}/".startswith(f"{frame}/") for text in s[5]]
+
+
 def marked(path: str) -> list[str]:
     """The paths of all marked elements around a block, outermost first."""
     steps = path.split("/")
@@ -111,7 +148,7 @@ def wrongly_marked(wrapper: Wrapper) -> list[str]:
     wrong: list[str] = []
     while True:
         beside, inside = 0, {}
-        for path, _, _, size in wrapper:
+        for path, _, _, size, *_ in wrapper:
             left = [m for m in marked(path) if m not in wrong]
             if left:
                 inside[left[0]] = inside.get(left[0], 0) + size
@@ -124,35 +161,21 @@ def wrongly_marked(wrapper: Wrapper) -> list[str]:
         wrong.append(largest)
 
 
-def article_path(wrapper: Wrapper, wrong: list[str]) -> str:
-    """The innermost element that holds nearly all text of slots not marked as aside."""
-    weights: dict[str, int] = {}
-    slots = [s for s in wrapper if set(marked(s[0])) <= set(wrong)]
-    for path, _, _, size in slots:
-        steps = path.split("/")
-        for depth in range(len(steps) + 1):
-            key = "/".join(steps[:depth])
-            weights[key] = weights.get(key, 0) + size
-    total = sum(s[3] for s in slots)
-    # Paragraphs and headings are parts of an article, not its frame.
-    frames = [p for p, w in weights.items() if w >= 0.9 * total and not re.search(r"(^|/)(p|h\d|li|ul|ol|blockquote|pre|td|tr)\b[^/]*$", p)]
-    return max(frames, key=lambda p: p.count("/") + bool(p), default="")
-
-
-def article_text(html: str, frame: str, wrong: list[str]) -> str:
-    """All text inside the frame, or, where the page has no such element, all that is not marked as aside."""
-    blocks = [(path, text) for path, text in text_blocks(html) if set(marked(path)) <= set(wrong)]
-    inside = [text for path, text in blocks if path == frame or path.startswith(f"{frame}/") or not frame]
-    return " ".join(inside or [text for _, text in blocks])
+def article_text(html: str, template: list[str], wrong: list[str]) -> str:
+    """All text of a page that is neither marked as aside nor part of its host's template."""
+    fixed = set(template)
+    return " ".join(text for path, text in text_blocks(html)
+                    if set(marked(path)) <= set(wrong) and not (fixed and f"{path} {text_name(text)}" in fixed))
 
 
-def main_texts(pages: DataFrame) -> DataFrame:
+def main_texts(pages: DataFrame, template_pages: int = 5) -> DataFrame:
     """Extract the main text of every page.
 
     A host's pages are aligned one after another into a wrapper: a sequence of text slots, some
     optional, some repeated.  Every task does so for its own pages first, so even a host with most
-    of all pages sends one small wrapper per task to where they are merged.  The wrapper tells which
-    element frames the host's articles.
+    of all pages sends one small wrapper per task to where they are merged.  Text that is the same wherever its
+    slot occurs, on at least ``template_pages`` pages, belongs to the host's template and is left out where it stands
+    outside the articles, as are elements marked as menus, notices and the like.
 
     Returns one row per page: ``page_id``, ``url`` and ``text``, empty if there is none.  A NULL page is
     empty; pages without a ``url`` count as one host.  Rows are handled one by one, also when they repeat a
@@ -165,7 +188,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
         wrappers: dict[str, Wrapper] = {}
         for batch in batches:
             for name, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                page = fold([[path, False, False, len(text)] for path, text in text_blocks(html.as_py())])
+                page = page_wrapper(html.as_py())
                 wrappers[name] = align(wrappers[name], page) if name in wrappers else page
         yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array(map(json.dumps, wrappers.values()), pa.string())],
                                          names=["host", "wrapper"])
@@ -175,13 +198,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
         for n, part in enumerate(sorted(parts["wrapper"])):
             wrapper = align(wrapper, json.loads(part)) if n else json.loads(part)
         wrong = wrongly_marked(wrapper)
-        return pd.DataFrame({"host": parts["host"][:1], "frame": [article_path(wrapper, wrong)], "wrong": [wrong]})
+        return pd.DataFrame({"host": parts["host"][:1], "template": [template_texts(wrapper, wrong, template_pages)], "wrong": [wrong]})
 
     partial = rows.select("host", "html").mapInArrow(infer, "host string, wrapper string")
-    wrappers = saved(partial.groupBy("host").applyInPandas(merge, "host string, frame string, wrong array<string>"), "wrappers")
+    wrappers = saved(partial.groupBy("host").applyInPandas(merge, "host string, template array<string>, wrong array<string>"), "wrappers")
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, frame: pd.Series, wrong: pd.Series) -> pd.Series:
-        return pd.Series([article_text(h, f, list(w)) for h, f, w in zip(html, frame, wrong)], dtype=object)
+    def extract(html: pd.Series, template: pd.Series, wrong: pd.Series) -> pd.Series:
+        return pd.Series([article_text(h, list(t), list(w)) for h, t, w in zip(html, template, wrong)], dtype=object)
 
-    return rows.join(wrappers, "host").select("page_id", "url", extract("html", "frame", "wrong").alias("text"))
+    return rows.join(wrappers, "host").select("page_id", "url", extract("html", "template", "wrong").alias("text"))
