@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.tables import saved, text_or_empty
@@ -15,6 +15,7 @@ GRAM = 16  # bytes hashed to choose anchors
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 PLACE = np.uint64((1 << 28) - 1)
+PART = 1 << 22  # bytes of a text whose anchors are chosen at once
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -35,110 +36,146 @@ class RangeHash:
         return _mix((self.sums[end] - self.sums[start]) * self.back[start])
 
 
-def anchors(hashes: RangeHash, size: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions chosen by content: every ``least`` bytes in a row hold one at a place that only they decide.
+def anchors(hashes: RangeHash, first: int, last: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions between ``first`` and ``last`` chosen by content: every ``least`` bytes in a row hold one at a place that only they decide.
 
     It is the first of the smallest 16-byte hashes among them, so equal passages share their anchors.
     """
-    if size < least:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at = np.arange(size - GRAM + 1)
+    at = np.arange(first, last - GRAM + 1)
     grams = hashes(at, at + GRAM)
-    smallest, width, span = (grams & ~PLACE) | at.astype(np.uint64), 1, least - GRAM + 1
+    smallest, width, span = (grams & ~PLACE) | np.arange(len(at), dtype=np.uint64), 1, least - GRAM + 1
     while 2 * width <= span:
         smallest = np.minimum(smallest[:-width], smallest[width:])
         width *= 2
     if span > width:
         smallest = np.minimum(smallest[:width - span], smallest[span - width:])
     chosen = np.unique(smallest & PLACE).astype(np.int64)
-    return chosen, grams[chosen].view(np.int64)
+    return at[chosen], grams[chosen].view(np.int64)
+
+
+def surroundings(data: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchors of a text with their places, a hash of the bytes around each, and how many of these follow its start.
+
+    A long text is read in parts that overlap, which choose the same anchors as the whole text would.
+    """
+    before = -1
+    for start in range(0, len(data) - least + 1, PART):
+        low, end = max(start - least, 0), min(start + PART + least - 1, len(data))
+        hashes = RangeHash(data[low:end + least])
+        at, names = anchors(hashes, start - low, end - low, least)
+        new = at + low > before
+        at, names = at[new], names[new]
+        if not len(at):
+            continue
+        before = at[-1] + low
+        left, right = np.minimum(at + low, least - GRAM), np.minimum(len(data) - low - at, least)
+        around = hashes(at - left, at + right) + left.astype(np.uint64) * np.uint64(1_000_003) + right.astype(np.uint64)
+        yield names, around.view(np.int64), at + low, right
 
 
 def _table(columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], names=list(columns))
 
 
-def remove_repeats(docs: DataFrame, least: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = 200, together: int = 4_000) -> DataFrame:
     """Remove every byte covered by a ``least``-byte string that also starts anywhere else.
 
     Texts are compared as UTF-8.  Anchors, chosen by content, name the places where texts may
     agree.  Places with the same surroundings (``least`` bytes to each side) are settled by
     counting them, so a group of copies costs one row for each; of the others with the same anchor
     one for each surrounding is compared, by the hashes of all ``least``-byte strings around it.
+    One task compares the surroundings of an anchor with up to ``together`` places.  The strings around
+    more frequent anchors become rows that Spark counts, so no task holds all of them.
 
     Returns one row per document: ``doc_id``, ``n_bytes``, ``spans`` (removed runs: ``first`` byte and
     ``last`` + 1) and ``kept`` (the other bytes).  Bytes and not characters are removed, so ``kept`` need not be
     valid UTF-8.  NULL texts are empty.  Rows are handled one by one, also when they repeat a ``doc_id`` or
-    have none.  Texts may have up to 256 MB.  Other columns are ignored; an empty table gives an empty result.
+    have none.  Texts may be as long as Spark holds them.  Other columns are ignored; an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", text_or_empty("text").alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    texts = docs.select("doc_id", text_or_empty("text").alias("text")).withColumns(
+        {"id": F.coalesce("doc_id", F.lit(-1)).cast("long"), "row": F.xxhash64("doc_id", "text")})
+    found_at = {"anchor": pa.int64(), "around": pa.int64(), "id": pa.int64(), "row": pa.int64(), "at": pa.int64(), "right": pa.int64()}
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 data = np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8)
-                if len(data) >= least:
-                    hashes = RangeHash(data)
-                    at, names = anchors(hashes, len(data), least)
-                    start, end = np.maximum(at + GRAM - least, 0), np.minimum(at + least, len(data))
-                    around = hashes(start, end) + (at - start).astype(np.uint64) * np.uint64(1_000_003) + (end - at).astype(np.uint64)
-                    yield _table({"anchor": (names, pa.int64()), "around": (around.view(np.int64), pa.int64()),
-                                  "row": (np.full(len(at), row), pa.int64()), "at": (at, pa.int64()),
-                                  "left": (at - start, pa.int64()), "right": (end - at, pa.int64())})
-
-    places = saved(texts.select("row", "text").mapInArrow(
-        choose, "anchor long, around long, row long, at long, left long, right long"), "anchors")
+                for names, around, at, right in surroundings(data, least):
+                    columns = names, around, np.full(len(at), doc), np.full(len(at), row), at, right
+                    yield _table({name: (v, t) for (name, t), v in zip(found_at.items(), columns)})
+
+    places = saved(texts.select("id", "row", "text").mapInArrow(choose, ", ".join(f"{c} long" for c in found_at)), "anchors")
     # Most anchors have one place in the whole corpus; they are left out before anything is written.
-    kinds = saved(
-        places.groupBy("anchor", "around").agg(
-            F.count("*").alias("places"), *(F.first(c).alias(c) for c in ("row", "at", "left", "right")))
-        .withColumn("kinds", F.count("*").over(Window.partitionBy("anchor"))).where("places > 1 or kinds > 1"), "surroundings")
-    wanted = kinds.where("kinds > 1").groupBy("row").agg(
-        F.collect_list(F.struct("anchor", "around", "at", "left", "right")).alias("wanted"))
-    pieces = texts.select("row", F.encode("text", "utf-8").alias("data")).join(wanted, "row").select(
-        F.explode("wanted").alias("w"), "data").select(
-        "w.anchor", "w.around", "w.left", F.expr("substring(data, int(w.at - w.left + 1), int(w.left + w.right))").alias("data"))
+    frequent = places.groupBy("anchor").agg(
+        F.count("*").alias("uses"), (F.min("around") < F.max("around")).alias("differ")).where("uses > 1")
+    shared = saved(places.join(frequent, "anchor"), "shared-anchors")
+    kinds = saved(shared.groupBy("anchor", "around", "uses", "differ").agg(
+        F.count("*").alias("places"), F.min(F.struct("id", "row", "at", "right")).alias("one")).select(
+        "anchor", "around", "uses", "differ", "places", "one.*").withColumn("left", F.least("at", F.lit(least - GRAM))), "surroundings")
+
+    def pieces(of: DataFrame) -> DataFrame:
+        """The bytes around one place of each surrounding."""
+        wanted = of.groupBy("id", "row").agg(F.collect_list(F.struct("anchor", "around", "at", "left", "right")).alias("wanted"))
+        return texts.select("id", "row", F.encode("text", "utf-8").alias("data")).join(wanted, ["id", "row"]).select(
+            F.explode("wanted").alias("w"), "data").select(
+            "w.anchor", "w.around", "w.left", F.expr("substring(data, int(w.at - w.left + 1), int(w.left + w.right))").alias("data"))
+
+    def strings(held: list[tuple]) -> tuple[np.ndarray, ...]:
+        """All strings in some surroundings: which one each is in, its start from the anchor, and a hash of anchor, start and bytes."""
+        names, _, left, data = zip(*held)
+        sizes = np.array([len(d) for d in data])
+        first = np.cumsum(sizes) - sizes
+        hashes = RangeHash(np.frombuffer(b"".join(data), np.uint8))
+        count = sizes - least + 1
+        of = np.repeat(np.arange(len(held)), count)
+        start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)  # within the piece
+        place = start - np.array(left)[of]
+        key = hashes(first[of] + start, first[of] + start + least) ^ _mix(np.array(names).view(np.uint64)[of] + place.view(np.uint64))
+        return of, place, key
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
         def compared() -> pa.RecordBatch:
-            names, around, left, data = zip(*held)
-            sizes = np.array([len(d) for d in data])
-            first = np.cumsum(sizes) - sizes
-            hashes = RangeHash(np.frombuffer(b"".join(data), np.uint8))
-            count = sizes - least + 1
-            of = np.repeat(np.arange(len(held)), count)
-            start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)  # within the piece
-            place = (start - np.array(left)[of]).view(np.uint64)
-            key = hashes(first[of] + start, first[of] + start + least) ^ _mix(np.array(names).view(np.uint64)[of] + place)
+            of, place, key = strings(held)
             order = np.argsort(key)
             same = key[order][1:] == key[order][:-1]
             again = np.zeros(len(key), bool)
             again[order[1:][same]] = again[order[:-1][same]] = True
-            low, high = np.full(len(held), 1 << 40), np.full(len(held), -1)
-            np.minimum.at(low, of[again], start[again])
-            np.maximum.at(high, of[again], start[again])
-            found = np.flatnonzero(high >= 0)  # strings around one anchor overlap, so they cover one run
-            shift = np.array(left)[found]
-            return _table({"anchor": (np.array(names)[found], pa.int64()), "around": (np.array(around)[found], pa.int64()),
-                           "low": (low[found] - shift, pa.int64()), "high": (high[found] + least - shift, pa.int64())})
+            low, high = np.full(len(held), 1 << 40), np.full(len(held), -1 << 40)
+            np.minimum.at(low, of[again], place[again])
+            np.maximum.at(high, of[again], place[again])
+            found = np.flatnonzero(low <= high)  # strings around one anchor overlap, so they cover one run
+            return _table({"anchor": ([held[i][0] for i in found], pa.int64()), "around": ([held[i][1] for i in found], pa.int64()),
+                           "low": (low[found], pa.int64()), "high": (high[found] + least, pa.int64())})
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if len(held) >= 4_000 and row[0] != held[-1][0]:
+                if len(held) >= together and row[0] != held[-1][0]:
                     yield compared()
                     held.clear()
                 held.append(row)
         if held:
             yield compared()
 
-    partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        compare, "anchor long, around long, low long, high long")
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                held = list(zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)))
+                of, place, key = strings(held)
+                yield _table({"anchor": (np.array([h[0] for h in held])[of], pa.int64()), "around": (np.array([h[1] for h in held])[of], pa.int64()),
+                              "place": (place, pa.int64()), "key": (key.view(np.int64), pa.int64())})
+
+    partly = pieces(kinds.where(F.col("differ") & (F.col("uses") <= together))).repartition("anchor").sortWithinPartitions(
+        "anchor").mapInArrow(compare, "anchor long, around long, low long, high long")
+    spelled = saved(pieces(kinds.where(F.col("differ") & (F.col("uses") > together))).mapInArrow(
+        spell, "anchor long, around long, place long, key long"), "frequent-strings")
+    counted = spelled.join(spelled.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key").select(
+        "anchor", "around", F.col("place").alias("low"), (F.col("place") + least).alias("high"))
     whole = kinds.where("places > 1").select("anchor", "around", (-F.col("left")).alias("low"), F.col("right").alias("high"))
-    covered = saved(whole.unionByName(partly).groupBy("anchor", "around").agg(F.min("low").alias("low"), F.max("high").alias("high")),
-                    "repeated-surroundings")
-    runs = saved(places.join(covered, ["anchor", "around"]).groupBy("row").agg(
+    covered = saved(whole.unionByName(partly).unionByName(counted).groupBy("anchor", "around").agg(
+        F.min("low").alias("low"), F.max("high").alias("high")), "repeated-surroundings")
+    runs = saved(shared.join(covered, ["anchor", "around"]).groupBy("id", "row").agg(
         F.array_distinct(F.collect_list(F.struct((F.col("at") + F.col("low")).alias("first"), (F.col("at") + F.col("high")).alias("last")))
                          ).alias("runs")), "repeated-runs")
 
@@ -162,5 +199,5 @@ def remove_repeats(docs: DataFrame, least: int = 200) -> DataFrame:
                 yield _table({"doc_id": (part.column(0), None), "n_bytes": (sizes, pa.int64()), "spans": (spans, span),
                               "kept": (kept, pa.binary())})
 
-    return texts.join(runs, "row", "left").select("doc_id", "text", "runs").mapInArrow(
+    return texts.join(runs, ["id", "row"], "left").select("doc_id", "text", "runs").mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<first: long, last: long>>, kept binary")
