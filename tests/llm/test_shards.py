@@ -40,7 +40,7 @@ def test_whole_table(spark, request, folder):
         assert (r.size, r.text_crc32) == (len(text.encode()) + 1, zlib.crc32(text.encode()))
         assert home.setdefault(text, r.shard) == r.shard
         sizes[r.shard] += r.size
-    assert max(sizes) - sum(sizes) / 16 <= max(r.size for r in rows) * 2
+    assert max(abs(size - sum(sizes) / 16) for size in sizes) <= max(r.size for r in rows) * 2
 
 
 def test_odd_rows(spark):

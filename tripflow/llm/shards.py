@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,8 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     """End positions of ``shards`` contiguous runs of ``sizes`` whose largest sum is as small as possible.
 
     Binary search over the capacity; a capacity is feasible if filling shards
-    greedily up to it uses no more than ``shards`` of them.
+    greedily up to it uses no more than ``shards`` of them.  Within the smallest one, each
+    run ends as near as it can to an equal share of what is left.
     """
     ends = list(accumulate(sizes, initial=0))
 
@@ -31,7 +32,18 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     while low < high:
         middle = (low + high) // 2
         low, high = (low, middle) if cuts(middle)[-1] == len(sizes) else (middle + 1, high)
-    return cuts(low)
+    earliest = [len(sizes)]  # where the runs after each cut can still hold the rest
+    for _ in range(shards - 1):
+        earliest.append(max(bisect_left(ends, ends[earliest[-1]] - low), 0))
+    out, at = [], 0
+    for left, least in zip(range(shards, 0, -1), reversed(earliest)):
+        share = ends[at] + (ends[-1] - ends[at]) / left
+        near = bisect_left(ends, share)
+        if near and share - ends[near - 1] < ends[near] - share:
+            near -= 1
+        at = min(max(near, least, at), bisect_right(ends, ends[at] + low) - 1)
+        out.append(at)
+    return out
 
 
 def contiguous_shards(docs: DataFrame, shards: int = 16, group_bits: int = 16, salts: int = 256) -> DataFrame:
