@@ -46,7 +46,8 @@ def test_frequent_anchors_give_the_same_cuts(spark, sf_dir):
     texts = texts_of(spark, sf_dir)
     phrase = "a phrase that many texts hold in different places, "
     texts |= {10**9 + n: f"{n * 7919} " * (n % 40) + phrase * (n % 3 + 1) + f"{n % 5} and so on " * 9 for n in range(60)}
-    assert digests(remove_repeats(documents(spark, texts), 100, together=3)) == sorted(expected(list(texts.values()), 100))
+    for least in (100, 33):
+        assert digests(remove_repeats(documents(spark, texts), least, together=1)) == sorted(expected(list(texts.values()), least))
 
 
 def test_long_texts_choose_the_same_anchors_in_parts(monkeypatch):

@@ -15,6 +15,7 @@ GRAM = 16  # bytes hashed to choose anchors
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 PLACE = np.uint64((1 << 28) - 1)
+STARTS = 16  # neighbouring strings around a frequent anchor that are settled at once
 PART = 1 << 22  # bytes of a text whose anchors are chosen at once
 
 
@@ -85,7 +86,9 @@ def remove_repeats(docs: DataFrame, least: int = 200, together: int = 4_000) ->
     counting them, so a group of copies costs one row for each; of the others with the same anchor
     one for each surrounding is compared, by the hashes of all ``least``-byte strings around it.
     One task compares the surroundings of an anchor with up to ``together`` places.  The strings around
-    more frequent anchors become rows that Spark counts, so no task holds all of them.
+    more frequent anchors become rows that Spark counts, so no task holds all of them: first the bytes that 16
+    neighbouring strings have in common, and those that they cover.  If the first are unique, so are all 16, and if the
+    second are repeated, so are all 16.  Only the strings of the other runs, and of one surrounding for each repeated run, are counted one by one.
 
     Returns one row per document: ``doc_id``, ``n_bytes``, ``spans`` (removed runs: ``first`` byte and
     ``last`` + 1) and ``kept`` (the other bytes).  Bytes and not characters are removed, so ``kept`` need not be
@@ -158,6 +161,24 @@ def remove_repeats(docs: DataFrame, least: int = 200, together: int = 4_000) ->
         if held:
             yield compared()
 
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hashes of what each run of neighbouring strings has in common and, where all of them are there, of what it covers."""
+        low = np.arange(GRAM - least, 1, STARTS)
+        high = np.minimum(low + STARTS - 1, 0)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                names, around, left, data = (c.to_pylist() for c in batch.slice(at, 500).columns)
+                names, around, left, sizes = np.array(names), np.array(around), np.array(left), np.array([len(d) for d in data])
+                anchor_at, last = np.cumsum(sizes) - sizes + left, sizes - left - least
+                hashes = RangeHash(np.frombuffer(b"".join(data), np.uint8))
+                for whole in (False, True):
+                    first_in, last_in = (low, high) if whole else (high, low)
+                    of, run = np.nonzero((first_in >= -left[:, None]) & (last_in <= last[:, None]))
+                    start, end = anchor_at[of] + first_in[run], anchor_at[of] + last_in[run] + least
+                    key = hashes(start, end) ^ _mix((names[of] + 2 * low[run] + whole).view(np.uint64))
+                    yield _table({"anchor": (names[of], pa.int64()), "around": (around[of], pa.int64()), "place": (low[run], pa.int64()),
+                                  "whole": (np.full(len(of), whole), pa.bool_()), "key": (key.view(np.int64), pa.int64())})
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -166,12 +187,21 @@ def remove_repeats(docs: DataFrame, least: int = 200, together: int = 4_000) ->
                 yield _table({"anchor": (np.array([h[0] for h in held])[of], pa.int64()), "around": (np.array([h[1] for h in held])[of], pa.int64()),
                               "place": (place, pa.int64()), "key": (key.view(np.int64), pa.int64())})
 
+    def repeated(found: DataFrame) -> DataFrame:
+        return found.join(found.groupBy("key").agg(F.count("*").alias("n"), F.min("around").alias("one")).where("n > 1"), "key")
+
     partly = pieces(kinds.where(F.col("differ") & (F.col("uses") <= together))).repartition("anchor").sortWithinPartitions(
         "anchor").mapInArrow(compare, "anchor long, around long, low long, high long")
-    spelled = saved(pieces(kinds.where(F.col("differ") & (F.col("uses") > together))).mapInArrow(
-        spell, "anchor long, around long, place long, key long"), "frequent-strings")
-    counted = spelled.join(spelled.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key").select(
-        "anchor", "around", F.col("place").alias("low"), (F.col("place") + least).alias("high"))
+    hot = saved(pieces(kinds.where(F.col("differ") & (F.col("uses") > together))), "frequent-surroundings")
+    outlined = repeated(hot.mapInArrow(outline, "anchor long, around long, place long, whole boolean, key long"))
+    met = saved(outlined.groupBy("anchor", "around", "place").agg(
+        F.max("whole").alias("settled"), F.max(F.expr("whole and around = one")).alias("speaks")), "frequent-runs")
+    settled = met.where("settled").select("anchor", "around", F.col("place").alias("low"), F.least(F.col("place") + STARTS - 1, F.lit(0)) + least)
+    first, last = F.greatest("place", -F.col("left")), F.least(F.col("place") + STARTS - 1, F.lit(0), F.length("data") - F.col("left") - least)
+    trimmed = hot.join(met.where("speaks or not settled"), ["anchor", "around"]).withColumns({"first": first, "last": last}).select(
+        "anchor", "around", (-F.col("first")).alias("left"), F.expr(f"substring(data, int(first + left + 1), int(last - first + {least}))").alias("data"))
+    spelled = saved(trimmed.mapInArrow(spell, "anchor long, around long, place long, key long"), "frequent-strings")
+    counted = repeated(spelled).select("anchor", "around", F.col("place").alias("low"), (F.col("place") + least).alias("high")).union(settled)
     whole = kinds.where("places > 1").select("anchor", "around", (-F.col("left")).alias("low"), F.col("right").alias("high"))
     covered = saved(whole.unionByName(partly).unionByName(counted).groupBy("anchor", "around").agg(
         F.min("low").alias("low"), F.max("high").alias("high")), "repeated-surroundings")
