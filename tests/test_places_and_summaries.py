@@ -71,6 +71,14 @@ def test_nearest_places_equal_an_all_pairs_search(spark):
     assert zones.nearest_places(point_table, place_table.where("false"), "lon", "lat").count() == 0
 
 
+def test_points_among_many_places_compare_few_of_them(spark):
+    cells = [(x, y, (x + 0.5) * 0.001, (y + 0.5) * 0.001) for x in range(-74_000, -73_950) for y in range(40_700, 40_750)]
+    places = spark.createDataFrame(cells, "cell_x long, cell_y long, longitude double, latitude double")
+    areas = places.select(F.col("cell_x").alias("area_x"), F.col("cell_y").alias("area_y"))
+    sizes = [r.n for r in zones.places_by_area(areas, places.toPandas(), 3, 0.001).select(F.size("near").alias("n")).collect()]
+    assert len(sizes) == len(cells) and 3 <= min(sizes) and max(sizes) <= 40
+
+
 def test_nearest_places_of_all_dropoffs(spark, odd_dir):
     rows = trip_tables.next_pickup_places(spark, odd_dir)
     trips = spark.read.parquet(f"{odd_dir}/trips.parquet")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -84,13 +83,52 @@ def _valid_point(lon: Column, lat: Column) -> Column:
     return lon.between(-180, 180) & lat.between(-90, 90)
 
 
-def nearest_places(points: DataFrame, places: DataFrame, lon: str, lat: str, count: int = 3, area_degrees: float = 0.01,
+#: Small areas along each side of a wide one.
+WIDE = 16
+
+
+def places_by_area(areas: DataFrame, places: pd.DataFrame, count: int, area_degrees: float) -> DataFrame:
+    """For every area (``area_x``, ``area_y``) the places that can be among the ``count`` nearest of a point in it, as the list ``near``.
+
+    A place can only be that if it is at most the area's width farther from the middle than the nearest ``count`` are.  This is
+    asked of wide areas first, so that the small areas in one compare only the places that it has left.
+    """
+    vectors = _unit_vectors(places.longitude.to_numpy(), places.latitude.to_numpy())
+
+    def within_reach(x: np.ndarray, y: np.ndarray, degrees: float, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        middle = _unit_vectors((x + 0.5) * degrees, (y + 0.5) * degrees)
+        # The chord keeps its precision where the angle's cosine is flat.
+        chord = np.sqrt(((middle[:, None, :] - vectors[chosen][None]) ** 2).sum(axis=2))
+        angle = 2 * np.arcsin(np.minimum(1, chord / 2))
+        last = min(count, len(chosen)) - 1
+        # Twice the distance from an area's middle to its corner, and what rounding distances to floats can hide.
+        slack = 2 * math.radians(degrees * math.sqrt(0.5)) + 0.01 / EARTH_RADIUS_KM
+        row, place = np.nonzero(angle <= np.partition(angle, last, axis=1)[:, last, None] + slack)
+        return row, chosen[place]
+
+    def near(key: tuple, small: pd.DataFrame) -> pd.DataFrame:
+        wide_x, wide_y = (np.array([k]) for k in key)
+        _, chosen = within_reach(wide_x, wide_y, WIDE * area_degrees, np.arange(len(places)))
+        row, place = within_reach(small.area_x.to_numpy(), small.area_y.to_numpy(), area_degrees, chosen)
+        found = places.iloc[place]
+        return pd.DataFrame({"area_x": small.area_x.to_numpy()[row], "area_y": small.area_y.to_numpy()[row],
+                             **{c: found[c].to_numpy() for c in ("cell_x", "cell_y", "longitude", "latitude")}})
+
+    columns = "area_x long, area_y long, cell_x long, cell_y long, longitude double, latitude double"
+    if places.empty:
+        found = areas.sparkSession.createDataFrame([], columns)
+    else:
+        wide = [F.floor(F.col(c) / WIDE) for c in ("area_x", "area_y")]
+        found = areas.select("area_x", "area_y").distinct().groupBy(*wide).applyInPandas(near, columns)
+    return found.groupBy("area_x", "area_y").agg(F.collect_list(F.struct("cell_x", "cell_y", "longitude", "latitude")).alias("near"))
+
+
+def nearest_places(points: DataFrame, places: DataFrame, lon: str, lat: str, count: int = 3, area_degrees: float = 0.001,
                    most_places: int = HOT_PARTS) -> DataFrame:
     """For every point its ``count`` nearest places, as ``rank``, ``cell_x``, ``cell_y`` and ``distance_km``.
 
     ``places`` (``cell_x``, ``cell_y``, ``longitude``, ``latitude``) number at most ``most_places`` and are sent to all tasks.
-    The points are gathered into small areas.  A place can only be among the nearest of some point of an area if it is at most the
-    area's width farther from the middle than the nearest ``count`` are; each area learns these few places, and its points
+    The points are gathered into small areas.  Each area learns the few places that can be nearest there, and its points
     compare only them.  Distances are measured on the sphere, so the date line and the poles need no care.
     Points and places without a valid coordinate are left out; ties go by ``cell_x``, then ``cell_y``.
     """
@@ -99,30 +137,7 @@ def nearest_places(points: DataFrame, places: DataFrame, lon: str, lat: str, cou
         raise ValueError(f"more than {most_places} places")
     area = [grid_cell(F.col(c), area_degrees).alias(name) for c, name in ((lon, "area_x"), (lat, "area_y"))]
     points = points.where(_valid_point(F.col(lon), F.col(lat))).select("*", *area)
-    vectors = _unit_vectors(known.longitude.to_numpy(), known.latitude.to_numpy())
-    # Twice the distance from an area's middle to its corner, and what rounding distances to floats can hide.
-    slack = 2 * math.radians(area_degrees * math.sqrt(0.5)) + 0.01 / EARTH_RADIUS_KM
-
-    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                areas = batch.iloc[start:start + 256]
-                middle = _unit_vectors((areas.area_x.to_numpy() + 0.5) * area_degrees, (areas.area_y.to_numpy() + 0.5) * area_degrees)
-                # The chord keeps its precision where the angle's cosine is flat.
-                chord = np.sqrt(np.maximum(0, ((middle[:, None, :] - vectors[None]) ** 2).sum(axis=2)))
-                angle = 2 * np.arcsin(np.minimum(1, chord / 2))
-                reach = np.partition(angle, min(count, len(known)) - 1, axis=1)[:, min(count, len(known)) - 1] + slack
-                row, place = np.nonzero(angle <= reach[:, None])
-                chosen = known.iloc[place]
-                yield pd.DataFrame({"area_x": areas.area_x.to_numpy()[row], "area_y": areas.area_y.to_numpy()[row],
-                                    **{c: chosen[c].to_numpy() for c in ("cell_x", "cell_y", "longitude", "latitude")}})
-
-    columns = "area_x long, area_y long, cell_x long, cell_y long, longitude double, latitude double"
-    if known.empty:
-        near = points.sparkSession.createDataFrame([], columns)
-    else:
-        near = points.select("area_x", "area_y").distinct().mapInPandas(candidates, columns)
-    near = near.groupBy("area_x", "area_y").agg(F.collect_list(F.struct("cell_x", "cell_y", "longitude", "latitude")).alias("near"))
+    near = places_by_area(points, known, count, area_degrees)
 
     def measured(place: Column) -> Column:
         km = haversine_km(F.col(lon), F.col(lat), place["longitude"], place["latitude"])
