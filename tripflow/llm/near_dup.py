@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.tables import saved
 
 WINDOW = 5  # words
+BINS = 256
 
 # Lower-cased ASCII letters, digits and all bytes of non-ASCII characters make words; the rest separates them.
 WORD_BYTES = np.array([b + 32 * (65 <= b <= 90) if b > 127 or chr(b).isalnum() else 0 for b in range(256)], np.uint64)
@@ -144,39 +146,56 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = saved(star(star(edges, both=True), both=False), "links")
 
 
-def neighbours(members: DataFrame, reach: int) -> DataFrame:
-    """Pairs of texts at most ``reach`` places apart within their bucket but of different classes, at least one of them ``waiting``.
+def word_counts(words: np.ndarray) -> bytes:
+    """How many words of a text fall into each of ``BINS`` bins, at most 255."""
+    return np.minimum(np.bincount((words >> np.uint64(20)).astype(np.int64) % BINS, minlength=BINS), 255).astype(np.uint8).tobytes()
 
-    ``members`` has ``key``, ``next``, ``node``, ``root``, ``size`` and ``waiting``.  A bucket is ordered by its texts' next sketch, so those that
-    agree in that too stand side by side.  The order is cut into ranges, so a bucket of any size is spread over many tasks.
-    """
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            key, node, root, waiting = (rows[c].to_numpy() for c in ("key", "node", "root", "waiting"))
-            old = 0 if last is None else len(last)
-            for step in range(1, reach + 1):
-                met = (key[step:] == key[:-step]) & (root[step:] != root[:-step]) & (waiting[step:] | waiting[:-step])
-                met &= np.arange(step, len(key)) >= old
-                a, b = node[:-step][met], node[step:][met]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-            last = rows.slice(max(0, len(rows) - reach)).to_batches()[0]
 
-    ordered = members.select("key", "next", "size", "node", "root", "waiting").repartitionByRange("key", "next", "size", "node")
-    return ordered.sortWithinPartitions("key", "next", "size", "node").mapInArrow(pairs, "a long, b long").distinct()
+def possible_links(members: DataFrame, similarity: float, most: int | None = None, block: int = 2_000) -> DataFrame:
+    """Pairs of texts of one bucket but of different classes, at least one of them ``waiting``, that may have enough words in common.
 
-
-def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, sketches: int = 16, minima: int = 2, reach: int = 8) -> DataFrame:
+    ``members`` has ``key``, ``node``, ``root``, ``size``, ``words`` and ``waiting``.  Two texts have at most as many words in common as
+    their :func:`word_counts` have, so no similar pair is left out.  With ``most``, a text is only paired with that many of the likeliest texts
+    before it, which ties most groups of similar texts together.  Large buckets are cut into blocks, and each task
+    looks at two of them.
+    """
+    def pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("node")
+        node, root, size, waiting, part = (rows[c].to_numpy() for c in ("node", "root", "size", "waiting", "part"))
+        counts = np.frombuffer(b"".join(rows.words), np.uint8).reshape(-1, BINS)
+        uncounted = size - counts.sum(axis=1, dtype=np.int64)
+        a, b = [node[:0]], [node[:0]]
+        for at in np.flatnonzero(waiting):
+            other = (root != root[at]) & (np.minimum(size, size[at]) >= similarity * np.maximum(size, size[at]) - 1e-6)
+            other[at:] &= ~waiting[at:]
+            if key[1] != key[2]:
+                other &= part != part[at]
+            other = np.flatnonzero(other)
+            common = np.minimum(counts[other], counts[at]).sum(axis=1, dtype=np.int64) + np.minimum(uncounted[other], uncounted[at])
+            share = common / (size[other] + size[at])
+            other, share = (x[share >= similarity / (1 + similarity) - 1e-9] for x in (other, share))
+            if most:
+                other = other[np.argsort(-share, kind="stable")[:most]]
+            a.append(np.minimum(node[other], node[at]))
+            b.append(np.maximum(node[other], node[at]))
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    parts = members.groupBy("key").agg(F.ceil(F.count("*") / block).alias("parts"))
+    tiles = members.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn(
+        "with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return tiles.groupBy("key", F.least("part", "with"), F.greatest("part", "with")).applyInPandas(pairs, "a long, b long").distinct()
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, sketches: int = 16, minima: int = 2) -> DataFrame:
     """Put documents into classes of near-duplicates: equal, or linked by an alignment that keeps ``similarity`` of their words.
 
     Texts with the same words are taken together first.  Every other text gets ``sketches``
     keys, each made of the ``minima`` least of its five-word windows in text order; texts that share a key are
     compared with the key's leader, the member that shares keys with most other texts, which in a group of edited
     copies is their common origin.  So a group of copies costs about as many comparisons as it has members,
-    whatever its size.  Members that the leader doesn't match are compared with those of the ``reach`` members
-    before and after them that are not yet in their class, ordered by the next sketch: that is every member of a small bucket, and the most
-    similar ones of a large one.  All matches are verified by aligning the texts, and classes are
+    whatever its size.  Members that the leader doesn't match are then paired with all members of other classes whose words
+    may be enough alike: first with the likeliest ones, and once those links have merged classes, with all others.  So all similar texts
+    that share a key are linked.  All matches are verified by aligning the texts, and classes are
     the connected components of the links.
 
     Returns ``doc_id``, ``class_id`` (the smallest ``doc_id`` of the class) and ``kept`` (true for
@@ -187,26 +206,30 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, sketches: i
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, sizes, keys = [], [], []
+            prints, sizes, counts, keys = [], [], [], []
             for text in batch.column(1):
                 text = text.as_py() or ""
                 words = word_hashes(text)
                 prints.append(hashlib.blake2b(words.tobytes() or text.encode("utf-8", "replace"), digest_size=16,
                                               person=b"words" if len(words) else b"text").digest())
                 sizes.append(len(words))
+                counts.append(word_counts(words))
                 keys.append(sketch_keys(windows(words), sketches, minima) if len(words) else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints, pa.binary()), pa.array(sizes, pa.int32()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "print", "size", "keys"])
+                [batch.column(0), pa.array(prints, pa.binary()), pa.array(sizes, pa.int32()), pa.array(counts, pa.binary()),
+                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "print", "size", "words", "keys"])
 
-    rows = saved(docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, print binary, size int, keys array<long>"), "sketches")
-    texts = saved(rows.groupBy("print", "size", "keys").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "distinct-texts")
+    rows = saved(docs.select("doc_id", "text").mapInArrow(
+        sketch, "doc_id long, print binary, size int, words binary, keys array<long>"), "sketches")
+    texts = saved(rows.groupBy("print", "size", "words", "keys").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "distinct-texts")
 
-    keyed = texts.where("node is not null").select("node", "size", "keys", F.posexplode("keys").alias("at", "key")).select(
-        "node", "size", "key", F.expr("keys[(at + 1) % size(keys)]").alias("next"))
+    keyed = texts.where("node is not null").select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = saved(keyed.join(shared, "key"), "shared-keys")
     central = members.groupBy("node").agg(F.sum("members").alias("weight"))
+    # All later comparisons read their texts from here.  Joins with texts are shuffled at every size, as no task could hold a large corpus' ids.
+    content = saved(docs.select(F.col("doc_id").alias("node"), "text").join(
+        central.select("node").hint("shuffle_hash"), "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,10 +243,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, sketches: i
         """The similar ones of the pairs; texts whose lengths alone rule that out are not read."""
         close = saved(pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b").where(
             F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b") - 1e-6).select("a", "b"), "pairs")
-        content = docs.select(F.col("doc_id").alias("node"), "text").join(
-            close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").dropDuplicates(["node"])
-        content = saved(content, "candidate-texts")
-        with_texts = close.join(content.toDF("a", "text_a"), "a").join(content.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+        with_texts = close.join(content.toDF("a", "text_a").hint("merge"), "a").join(
+            content.toDF("b", "text_b").hint("merge"), "b").select("a", "b", "text_a", "text_b")
         return saved(with_texts.mapInArrow(compare, "a long, b long, same boolean"), "compared").where("same").select("a", "b")
 
     leaders = members.join(central, "node").groupBy("key").agg(
@@ -233,15 +254,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, sketches: i
     matched = verified(tried)
 
     linked = connected_components(matched)
-    judged = saved(led.join(matched.withColumn("same", F.lit(True)), ["a", "b"], "left").join(linked, "node", "left").select(
-        "key", "next", "size", "node", F.coalesce("root", "node").alias("root"),
-        (F.col("same").isNull() & (F.col("a") < F.col("b"))).alias("waiting")), "judged")
-    mixed = judged.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.max("waiting").alias("any")).where(
-        "any and least < most")
-    undecided = saved(judged.join(mixed.select("key"), "key", "left_semi"), "undecided")
-    found = verified(neighbours(undecided, reach).join(tried, ["a", "b"], "left_anti"))
-    linked = connected_components(found.unionByName(
-        linked.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    judged = saved(led.join(matched.withColumn("same", F.lit(True)), ["a", "b"], "left").select(
+        "key", "node", (F.col("same").isNull() & (F.col("a") < F.col("b"))).alias("waiting")), "judged")
+    for most in (8, None):
+        classed = judged.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed = classed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.max("waiting").alias("any")).where(
+            "any and least < most")
+        undecided = saved(classed.join(mixed.select("key"), "key", "left_semi").join(
+            texts.select("node", "size", "words"), "node"), "undecided")
+        new = saved(possible_links(undecided, similarity, most).join(tried, ["a", "b"], "left_anti"), "possible-links")
+        tried = tried.unionByName(new)
+        linked = connected_components(verified(new).unionByName(
+            linked.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))))
     classes = saved(
         texts.join(linked, "node", "left").where("copies > 1 or root is not null")
         .select("print", F.coalesce("root", "node").alias("class_id")), "near-classes")
