@@ -151,39 +151,62 @@ def word_counts(words: np.ndarray) -> bytes:
     return np.minimum(np.bincount((words >> np.uint64(20)).astype(np.int64) % BINS, minlength=BINS), 255).astype(np.uint8).tobytes()
 
 
-def possible_links(members: DataFrame, similarity: float, most: int | None = None, block: int = 2_000) -> DataFrame:
-    """Pairs of texts of one bucket but of different classes, at least one of them ``waiting``, that may have enough words in common.
+def possible_partners(key: tuple, rows: pd.DataFrame, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text of a tile outside its largest class, the places of texts of other classes that may be similar, likeliest first.
 
-    ``members`` has ``key``, ``node``, ``root``, ``size``, ``words`` and ``waiting``.  Two texts have at most as many words in common as
-    their :func:`word_counts` have, so no similar pair is left out.  With ``most``, a text is only paired with that many of the likeliest texts
-    before it, which ties most groups of similar texts together.  Large buckets are cut into blocks, and each task
-    looks at two of them.
+    Two texts have at most as many words in common as their :func:`word_counts` have, so no similar pair is left out.
+    A pair that meets in several buckets only counts in that of its first common key.
     """
-    def pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node")
-        node, root, size, waiting, part = (rows[c].to_numpy() for c in ("node", "root", "size", "waiting", "part"))
-        counts = np.frombuffer(b"".join(rows.words), np.uint8).reshape(-1, BINS)
-        uncounted = size - counts.sum(axis=1, dtype=np.int64)
-        a, b = [node[:0]], [node[:0]]
-        for at in np.flatnonzero(waiting):
-            other = (root != root[at]) & (np.minimum(size, size[at]) >= similarity * np.maximum(size, size[at]) - 1e-6)
-            other[at:] &= ~waiting[at:]
-            if key[1] != key[2]:
-                other &= part != part[at]
-            other = np.flatnonzero(other)
-            common = np.minimum(counts[other], counts[at]).sum(axis=1, dtype=np.int64) + np.minimum(uncounted[other], uncounted[at])
-            share = common / (size[other] + size[at])
-            other, share = (x[share >= similarity / (1 + similarity) - 1e-9] for x in (other, share))
-            if most:
-                other = other[np.argsort(-share, kind="stable")[:most]]
-            a.append(np.minimum(node[other], node[at]))
-            b.append(np.maximum(node[other], node[at]))
-        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+    root, size, part = (rows[c].to_numpy() for c in ("root", "size", "part"))
+    keys = np.stack(rows["keys"].to_numpy())
+    counts = np.frombuffer(b"".join(rows.words), np.uint8).reshape(-1, BINS)
+    uncounted = size - counts.sum(axis=1, dtype=np.int64)
+    classes, sizes = np.unique(root, return_counts=True)
+    apart = root != classes[sizes.argmax()]
+    for at in np.flatnonzero(apart):
+        other = (root != root[at]) & (np.minimum(size, size[at]) >= similarity * np.maximum(size, size[at]) - 1e-6)
+        other[at:] &= ~apart[at:]
+        if key[1] != key[2]:
+            other &= part != part[at]
+        other = np.flatnonzero(other)
+        other = other[keys[at][(keys[other] == keys[at]).argmax(axis=1)] == key[0]]
+        common = np.minimum(counts[other], counts[at]).sum(axis=1, dtype=np.int64) + np.minimum(uncounted[other], uncounted[at])
+        share = common / (size[other] + size[at])
+        likeliest = np.argsort(-share, kind="stable")
+        yield at, other[likeliest[share[likeliest] >= similarity / (1 + similarity) - 1e-9]]
+
+
+def links_between_classes(members: DataFrame, content: DataFrame, similarity: float, block: int = 1_000) -> DataFrame:
+    """Links ``a``, ``b`` that join all classes with similar texts in one bucket.
+
+    ``members`` has ``key``, ``node``, ``root`` (its class), ``size``, ``words`` and ``keys`` (all keys of the text), and ``content`` has
+    ``node`` and ``text``.  Large buckets are cut into blocks, and each task looks at a tile of two of them.  Only texts with a possible partner
+    are read.  They are aligned where they meet, and a pair whose classes are already joined there is passed over, so a tile
+    gives fewer links than it has texts, however many of them are similar.
+    """
+    def with_partners(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros(len(rows), bool)
+        for at, others in possible_partners(key, rows, similarity):
+            found[others] = True
+            found[at] |= len(others) > 0
+        return rows[found]
+
+    def joined(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        node, root, hashed = rows.node.to_numpy(), rows.root.to_numpy(copy=True), [word_hashes(text or "") for text in rows.text]
+        links = []
+        for at, others in possible_partners(key, rows.assign(root=root.copy()), similarity):
+            for other in others:
+                if root[at] != root[other] and similar(hashed[at], hashed[other], similarity):
+                    root[root == root[other]] = root[at]
+                    links.append((node[at], node[other]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     parts = members.groupBy("key").agg(F.ceil(F.count("*") / block).alias("parts"))
     tiles = members.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn(
         "with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    return tiles.groupBy("key", F.least("part", "with"), F.greatest("part", "with")).applyInPandas(pairs, "a long, b long").distinct()
+    tile = ["key", F.least("part", "with"), F.greatest("part", "with")]
+    likely = saved(tiles.groupBy(*tile).applyInPandas(with_partners, tiles.schema), "possible-partners")
+    return saved(likely.join(content.hint("merge"), "node").groupBy(*tile).applyInPandas(joined, "a long, b long"), "class-links")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, sketches: int = 16, minima: int = 2) -> DataFrame:
@@ -193,10 +216,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, sketches: i
     keys, each made of the ``minima`` least of its five-word windows in text order; texts that share a key are
     compared with the key's leader, the member that shares keys with most other texts, which in a group of edited
     copies is their common origin.  So a group of copies costs about as many comparisons as it has members,
-    whatever its size.  Members that the leader doesn't match are then paired with all members of other classes whose words
-    may be enough alike: first with the likeliest ones, and once those links have merged classes, with all others.  So all similar texts
-    that share a key are linked.  All matches are verified by aligning the texts, and classes are
-    the connected components of the links.
+    whatever its size.  Members still in different classes are then compared with each other wherever their words may be
+    enough alike, until no two classes of a key have similar texts.  All matches are verified by aligning the texts, and
+    classes are the connected components of the links.
 
     Returns ``doc_id``, ``class_id`` (the smallest ``doc_id`` of the class) and ``kept`` (true for
     that document).  NULL texts count as empty.  Texts without words are near-duplicates only if
@@ -237,35 +259,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, sketches: i
                     for a, b in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(same, pa.bool_())], names=["a", "b", "same"])
 
-    sizes = texts.select("node", "size")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The similar ones of the pairs; texts whose lengths alone rule that out are not read."""
-        close = saved(pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b").where(
-            F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b") - 1e-6).select("a", "b"), "pairs")
-        with_texts = close.join(content.toDF("a", "text_a").hint("merge"), "a").join(
-            content.toDF("b", "text_b").hint("merge"), "b").select("a", "b", "text_a", "text_b")
-        return saved(with_texts.mapInArrow(compare, "a long, b long, same boolean"), "compared").where("same").select("a", "b")
-
     leaders = members.join(central, "node").groupBy("key").agg(
         F.max(F.struct("weight", (-F.col("node")).alias("least"))).alias("leader")).select("key", (-F.col("leader.least")).alias("leader"))
-    led = saved(members.join(leaders, "key").withColumns({"a": F.least("node", "leader"), "b": F.greatest("node", "leader")}), "led")
-    tried = led.where("a < b").select("a", "b").distinct()
-    matched = verified(tried)
+    led = members.join(leaders, "key").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).where("a < b").distinct()
+    sizes = texts.select("node", "size")
+    # Texts whose lengths alone rule out that they are similar are not read.
+    close = saved(led.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b").where(
+        F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b") - 1e-6).select("a", "b"), "pairs")
+    with_texts = close.join(content.toDF("a", "text_a").hint("merge"), "a").join(
+        content.toDF("b", "text_b").hint("merge"), "b").select("a", "b", "text_a", "text_b")
+    matched = saved(with_texts.mapInArrow(compare, "a long, b long, same boolean"), "compared").where("same").select("a", "b")
 
     linked = connected_components(matched)
-    judged = saved(led.join(matched.withColumn("same", F.lit(True)), ["a", "b"], "left").select(
-        "key", "node", (F.col("same").isNull() & (F.col("a") < F.col("b"))).alias("waiting")), "judged")
-    for most in (8, None):
-        classed = judged.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = classed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.max("waiting").alias("any")).where(
-            "any and least < most")
-        undecided = saved(classed.join(mixed.select("key"), "key", "left_semi").join(
-            texts.select("node", "size", "words"), "node"), "undecided")
-        new = saved(possible_links(undecided, similarity, most).join(tried, ["a", "b"], "left_anti"), "possible-links")
-        tried = tried.unionByName(new)
-        linked = connected_components(verified(new).unionByName(
-            linked.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    classed = members.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = classed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    undecided = saved(classed.join(mixed.select("key"), "key", "left_semi").select("key", "node", "root").join(
+        texts.select("node", "size", "words", "keys"), "node"), "undecided")
+    linked = connected_components(links_between_classes(undecided, content, similarity).unionByName(
+        linked.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))))
     classes = saved(
         texts.join(linked, "node", "left").where("copies > 1 or root is not null")
         .select("print", F.coalesce("root", "node").alias("class_id")), "near-classes")
