@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows
 from tests.test_streaming_jobs import _landing_with_three_files, landed
 from tripflow.models import duration
-from tripflow.models.ranges import duration_ranges, fit_leaf_durations, load_ranges, save_ranges
+from tripflow.models.ranges import duration_ranges, fit_leaf_durations, load_ranges, row_quantiles, save_ranges
 from tripflow.operators.enrich import trip_features
 from tripflow.plans import models, streams
 from tripflow.schemas import LABELLED_TOPIC
@@ -73,6 +73,16 @@ def test_one_tree_equals_its_leaves(spark, small_dir):
         assert any(abs((labels <= low).mean() - 0.1) <= near and abs((labels <= high).mean() - 0.9) <= near for low, high in ranges)
 
 
+def test_quantiles_of_many_rows():
+    values = np.random.default_rng(3).integers(0, 900, (500, 40)).astype(float)
+    values[::3, 10:20], values[7] = np.nan, np.nan
+    values[8, 1:] = np.nan
+    places = [0.0, 0.1, 0.5, 0.9, 1.0]
+    known = np.arange(500) != 7
+    assert np.allclose(row_quantiles(values, places)[known], np.nanquantile(values[known], places, axis=1).T, rtol=1e-12)
+    assert np.isnan(row_quantiles(values, places)[7]).all()
+
+
 def test_four_fifths_of_later_trips_lie_in_their_range(spark, sf_dir):
     rows = models.trip_duration_ranges(spark, sf_dir).persist()
     held = rows.where("part = 'held_out'")

@@ -49,6 +49,16 @@ def fit_leaf_durations(train: DataFrame, points: int = POINTS, **forest_params)
     return LeafDurations(forest, np.where(filled[:, :, None], quantiles, np.nan))
 
 
+def row_quantiles(values: np.ndarray, places: list[float]) -> np.ndarray:
+    """The quantiles of each row without its NaNs, as ``np.nanquantile`` gives them, but for all rows at once."""
+    ordered = np.sort(values, axis=1)  # NaNs come last
+    last = np.count_nonzero(~np.isnan(values), axis=1)[:, None] - 1
+    at = np.maximum(last, 0) * np.array(places)
+    below = at.astype(int)
+    low, high = (np.take_along_axis(ordered, i, axis=1) for i in (below, np.minimum(below + 1, np.maximum(last, 0))))
+    return low + (high - low) * (at - below)
+
+
 def duration_ranges(model: LeafDurations, rows: DataFrame, quantiles: dict[str, float]) -> DataFrame:
     """Add, for each name in ``quantiles``, the duration that a trip stays below with that probability."""
     known, places = model.quantiles, list(quantiles.values())
@@ -60,7 +70,7 @@ def duration_ranges(model: LeafDurations, rows: DataFrame, quantiles: dict[str,
         # Few different combinations of leaves occur, so each is worked out once a batch.
         leaf, back = np.unique(np.stack(leaves.to_numpy()).astype(int), axis=0, return_inverse=True)
         together = known[np.arange(leaf.shape[1]), leaf].reshape(len(leaf), -1)
-        return pd.Series(list(np.nanquantile(together, places, axis=1).T[back.reshape(-1)]))
+        return pd.Series(list(row_quantiles(together, places)[back.reshape(-1)]))
 
     found = model.forest.transform(rows).withColumn("mixed", mixed(vector_to_array(LEAF)))
     return found.select(*rows.columns, *(F.col("mixed")[i].alias(name) for i, name in enumerate(quantiles)))
