@@ -2,8 +2,10 @@
 
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,19 +16,28 @@ from tripflow.llm.packing import balanced_groups, pack_documents, pack_tiers
 from tripflow.llm.queries import pack_corpus, store_corpus_ids
 from tripflow.llm.token_files import (canonical_codes, code_lengths, decode_ids, decode_table, encode_ids,
                                       read_token_files, write_token_files)
-from tripflow.llm.tokens import text_encoder, tokenizer_path
+from tripflow.llm.tokens import TextEncoder, text_encoder, tokenizer_path
 from tripflow.session import run_dir
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 ODD = {1: None, 2: "", 3: "  a \n b\n\n\nC. d\t", 4: "It's <|endoftext|> ß É. don't", 5: "long text, " * 20_000, 6: "x" * 5_000}
 
 
+@lru_cache
 def plain(name: str):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+class CountingEncoder(TextEncoder):
+    looked_up = 0
+
+    def __getitem__(self, word: str) -> bytes:
+        self.looked_up += 1
+        return super().__getitem__(word)
+
+
 def crc(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
@@ -38,6 +49,22 @@ def test_remembered_words_give_the_same_ids(name, text):
     assert text_encoder(tokenizer_path(name)).encode(text).tolist() == plain(name)(text)
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.none() | st.text(st.sampled_from("abTé ß1.,'s\n\t \x1c\xa0 ́|<>世"), max_size=30)
+                      | st.text(st.sampled_from("aB.1 \n"), max_size=20), max_size=8))
+def test_texts_encoded_together_have_the_ids_of_each(name, texts):
+    encoder = text_encoder(tokenizer_path(name))
+    got = encoder.encode_all(pa.array(texts, pa.string()))
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in got] == [plain(name)(t) for t in texts]
+
+
+def test_texts_encoded_together_look_up_each_word_once():
+    encoder = CountingEncoder(tokenizer_path(BYTES))
+    encoder.encode_all(pa.array(["the same words the same words"] * 100))
+    assert encoder.looked_up == len(["first the", "same", "words", "the"])
+
+
 @given(lengths=st.lists(st.integers(1, 5_000), max_size=60))
 @settings(deadline=None)
 def test_tiers_hold_every_id_once(lengths):

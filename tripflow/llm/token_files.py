@@ -83,20 +83,20 @@ def encode_ids(ids: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, codes: n
     return packed[:-1].astype(">u4").tobytes(), np.append(0, word_ends) * 4, within
 
 
-def decode_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """For every bit string as long as the longest code: the symbol it starts with and its length."""
+def decode_table(lengths: np.ndarray) -> tuple[np.ndarray, int]:
+    """For every bit string as long as the longest code: 32 times the symbol it starts with, plus its length."""
     width = int(lengths.max(initial=1))
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
-    symbols = np.zeros(1 << width, np.uint32)
-    filled = np.repeat(order, 1 << (width - lengths[order].astype(np.int64)))
-    symbols[: len(filled)] = filled
-    return symbols, lengths[symbols].astype(np.int64), width
+    found = np.zeros(1 << width, np.uint32)
+    filled = np.repeat(order << 5 | lengths[order], 1 << (width - lengths[order].astype(np.int64)))
+    found[: len(filled)] = filled
+    return found, width
 
 
 def decode_ids(data: bytes, bit_offsets: np.ndarray, counts: np.ndarray, table: tuple) -> np.ndarray:
     """Decode ``counts[i]`` ids from each ``bit_offsets[i]`` on; all runs advance together."""
-    symbols, bits, width = table
+    entries, width = table
     words = np.frombuffer(data + bytes(8), ">u4").astype(np.uint64)
     pairs = words[:-1] << np.uint64(32) | words[1:]
     out = np.empty(int(counts.sum()), np.uint32)
@@ -107,8 +107,9 @@ def decode_ids(data: bytes, bit_offsets: np.ndarray, counts: np.ndarray, table:
             live = int(np.searchsorted(-counts, -step))
             at, put, counts = at[:live], put[:live], counts[:live]
         peek = (pairs[at >> 5] >> (64 - width - (at & 31)).astype(np.uint64)).astype(np.int64) & ((1 << width) - 1)
-        out[put + step] = symbols[peek]
-        at = at + bits[peek]
+        entry = entries[peek]
+        out[put + step] = entry >> 5
+        at = at + (entry & 31)
     return out
 
 
@@ -136,7 +137,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         for batch in batches:
             for at in range(0, len(batch), 1_000):
                 part = batch.slice(at, 1_000)
-                ids = [encoder.encode(t.as_py() or "").tobytes() + end for t in part.column(1)]
+                ids = [x + end for x in encoder.encode_all(part.column(1))]
                 found = np.bincount(np.frombuffer(b"".join(ids), encoder.dtype), minlength=len(total))
                 found[: len(total)] += total
                 total = found
@@ -194,8 +195,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     (
         # Encoding comes after the ordering, which reads its input twice.
         tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        .mapInArrow(encode, "doc_id long, n_tokens long, bits binary, marks binary")
-        .mapInArrow(blocks, "first long, doc_ids array<long>, sizes array<long>, bits binary, bytes array<long>, marks binary")
+        .mapInArrow(lambda batches: blocks(encode(batches)), "first long, doc_ids array<long>, sizes array<long>, bits binary, bytes array<long>, marks binary")
         .select(F.spark_partition_id().alias("part"), "*").write.option("compression", "none").parquet(f"{path}/blocks")
     )
 
